@@ -57,15 +57,18 @@ def _reversed(col: Column, dtype: T.DataType) -> Column | None:
     return None
 
 
-def _sort_key(df: DataFrame, order: list[Order]) -> list[Column] | None:
+def _sort_key(df: DataFrame, order: list[Order], maximise: bool) -> list[Column] | None:
+    """Fields whose struct order (ascending if not ``maximise``) is the wanted row order."""
     types = dict((f.name, f.dataType) for f in df.schema.fields)
     fields = []
     for i, o in enumerate(order):
         c = F.col(o.column)
         # The NULL marker puts NULLs where wanted; struct comparison then sees NULLs only
         # against NULLs.
-        marker = c.isNotNull() if o.nulls_go_first else c.isNull()
-        value = _reversed(c, types[o.column]) if o.descending else c
+        nulls_win = o.nulls_go_first
+        marker = (c.isNull() if nulls_win else c.isNotNull()) if maximise else (
+            c.isNotNull() if nulls_win else c.isNull())
+        value = c if o.descending == maximise else _reversed(c, types[o.column])
         if value is None:
             return None
         fields += [marker.alias(f"_n{i}"), value.alias(f"_v{i}")]
@@ -76,15 +79,20 @@ def first_per_group(df: DataFrame, keys: list[str], order: list[Order]) -> DataF
     """Each group's first row under ``order`` (all columns of ``df``, in their order).
 
     Rows that tie on every order column are broken by the remaining columns, so the result is
-    deterministic.  Falls back to a ``row_number`` window only when an order column cannot be
-    reversed (a descending string).
+    deterministic.  The row is picked by ``min`` (or, when only that works for the column
+    types, ``max``) of a struct; a ``row_number`` window is the fallback when neither works
+    (text ordered both ways).
     """
     payload = [c for c in df.columns if c not in keys]
-    sort_key = _sort_key(df, order)
-    if sort_key is None:
+    for maximise in (False, True):
+        sort_key = _sort_key(df, order, maximise)
+        if sort_key is not None:
+            break
+    else:
         return _first_per_group_window(df, keys, order)
-    best = F.min(F.struct(F.struct(*sort_key).alias("k"),
-                          F.struct(*[F.col(c) for c in payload]).alias("p"))).alias("_best")
+    pick = F.max if maximise else F.min
+    best = pick(F.struct(F.struct(*sort_key).alias("k"),
+                         F.struct(*[F.col(c) for c in payload]).alias("p"))).alias("_best")
     picked = df.groupBy(*keys).agg(best)
     return picked.select(*[F.col(c) if c in keys else F.col(f"_best.p.{c}").alias(c)
                            for c in df.columns])
