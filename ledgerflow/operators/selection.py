@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+_EPOCH_NTZ = "1970-01-01 00:00:00"
 
 
 @dataclass(frozen=True)
@@ -51,7 +51,7 @@ def _reversed(col: Column, dtype: T.DataType) -> Column | None:
     if isinstance(dtype, T.DateType):
         return -F.unix_date(col)
     if isinstance(dtype, T.TimestampNTZType):
-        return -F.timestamp_diff("MICROSECOND", _EPOCH_NTZ, col)
+        return -F.timestamp_diff("MICROSECOND", F.lit(_EPOCH_NTZ).cast("timestamp_ntz"), col)
     if isinstance(dtype, T.TimestampType):
         return -F.unix_micros(col)
     return None

@@ -48,3 +48,17 @@ def sequencefile_roundtrip(spark: SparkSession, text_folder: str, seq_folder: st
     lines = files.text_scan(spark, text_folder)
     files.sequencefile_sink(lines, "value", seq_folder)
     return files.sequencefile_scan(spark, seq_folder)
+
+
+# Reference SQL (DuckDB) for tests: a round trip gives back exactly its input.
+ORDER_SNAPSHOT_ROUND_TRIP_SQL = "SELECT * FROM order_snapshot"
+ADDRESS_HISTORY_ROUND_TRIP_SQL = "SELECT * FROM address_history"
+SINGLE_FILE_EXPORT_SQL = """
+SELECT count(*) AS n_rows, CAST(1 AS BIGINT) AS n_files FROM purchase_orders
+"""
+CONTACT_COUNTS_TEXT_EXPORT_SQL = """
+SELECT coalesce(contactname, '\\N') || ',' || CAST(count(d.orderid) AS VARCHAR) AS value
+FROM order_details d JOIN purchase_orders o ON d.orderid = o.orderid
+JOIN customer_accounts c ON o.customerid = c.customerid
+GROUP BY contactname
+"""

@@ -18,13 +18,18 @@ from ledgerflow.sources.schemas import HOLD_SCHEMA, LANDING_SCHEMA, column_names
 
 LANDING_COLUMNS = column_names(LANDING_SCHEMA)
 HOLD_COLUMNS = column_names(HOLD_SCHEMA)
-# Hold reasons, in the order they are listed.
-HOLD_RULES = [
-    ("missing_quantity", F.col("Quantity_Sold").isNull()),
-    ("missing_vendor", F.col("Vendor_ID").isNull() | (F.trim(F.col("Vendor_ID")) == "")),
-    ("missing_date", F.col("Sale_Date").isNull()),
-    ("missing_amount", F.col("Sale_Amount").isNull()),
-]
+
+
+def hold_rules():
+    """Hold reasons and their conditions on typed rows, in the order reasons are listed."""
+    return [
+        ("missing_quantity", F.col("Quantity_Sold").isNull()),
+        ("missing_vendor", F.col("Vendor_ID").isNull() | (F.trim(F.col("Vendor_ID")) == "")),
+        ("missing_date", F.col("Sale_Date").isNull()),
+        ("missing_amount", F.col("Sale_Amount").isNull()),
+    ]
+
+
 # Largest catalog the unknown-product check broadcasts; beyond it, a shuffle join is used.
 CATALOG_BROADCAST_ROWS = 1_000_000
 
@@ -42,8 +47,9 @@ def type_landing(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def hold_reason(rules=HOLD_RULES):
+def hold_reason(rules=None):
     """Every applying reason joined by ';', NULL when none applies (the row is accepted)."""
+    rules = rules if rules is not None else hold_rules()
     joined = F.concat_ws(";", *[F.when(cond, F.lit(name)) for name, cond in rules])
     return F.when(joined != "", joined)
 

@@ -86,3 +86,7 @@ def column_null_profile_sql(tables: dict[str, list[str]]) -> str:
                 f"count(*) - count(\"{c}\") AS n_null, count(DISTINCT \"{c}\") AS n_distinct "
                 f"FROM {t}")
     return "\nUNION ALL\n".join(parts)
+
+
+COLUMN_NULL_PROFILE_SQL = column_null_profile_sql(
+    {t: [part.strip().split(" ", 1)[0] for part in ddl.split(",")] for t, ddl in TABLES.items()})

@@ -39,6 +39,7 @@ BEFORE_CLOSED_END = "before_end_of_closed_version"
 class Scd2Result:
     dimension: DataFrame
     rejected: DataFrame
+    new_versions: DataFrame
 
 
 def with_current_flag(dim: DataFrame) -> DataFrame:
@@ -48,22 +49,24 @@ def with_current_flag(dim: DataFrame) -> DataFrame:
 def scd2_merge(dim: DataFrame, updates: DataFrame) -> Scd2Result:
     """Apply ``updates`` (customerId, address, effectiveDate) to ``dim`` as type 2 history.
 
-    Only customers with updates pass through the per-customer ordering; the rest of the
-    dimension is carried over by a join on their latest version.
+    The updates are partitioned once by customer; the same-day check, the join to each
+    customer's latest version and both chain windows then run on that partitioning without
+    further shuffles.  Only customers with updates pass through the chain; the rest of the
+    dimension is carried over unchanged except for the closed versions.
     """
     d = dim.select(*UNION_COLUMNS).distinct()
-    u = updates.select(*UPDATE_COLUMNS).distinct()
-
     latest = first_per_group(d, [KEY], [desc("effectiveDate", nulls_first=False),
                                         desc("endDate", nulls_first=True),
                                         asc("address", nulls_first=True)])
     latest = latest.select(KEY, F.col("address").alias("l_address"),
-                           F.col("effectiveDate").alias("l_start"), F.col("endDate").alias("l_end"))
-
-    # Distinct updates per (customer, date): more than one means conflicting addresses.
-    per_day = u.groupBy(KEY, "effectiveDate").agg(F.count(F.lit(1)).alias("_n_same_day"))
-    checked = (u.join(per_day, [KEY, "effectiveDate"], "left")
-               .join(latest, KEY, "left"))
+                           F.col("effectiveDate").alias("l_start"), F.col("endDate").alias("l_end"),
+                           F.lit(True).alias("l_exists"))
+
+    u = updates.select(*UPDATE_COLUMNS).repartition(KEY).distinct()
+    # Distinct updates sharing a customer and date: more than one means conflicting addresses.
+    u = u.withColumn("_n_same_day",
+                     F.count(F.lit(1)).over(Window.partitionBy(KEY, "effectiveDate")))
+    checked = u.join(latest, KEY, "left")
     reason = (
         F.when(F.col("effectiveDate").isNull(), MISSING_DATE)
         .when(F.col("_n_same_day") > 1, SAME_DATE_CONFLICT)
@@ -77,53 +80,61 @@ def scd2_merge(dim: DataFrame, updates: DataFrame) -> Scd2Result:
     accepted = checked.where(F.col("reason").isNull())
 
     # Chain per customer: the open latest version (if any) heads the accepted updates in date
-    # order; an update equal to its predecessor's address changes nothing.
-    heads = (latest.where(F.col("l_end").isNull())
-             .join(accepted.select(KEY), KEY, "left_semi")
+    # order.  An update equal to its predecessor's address changes nothing and drops out; each
+    # remaining link ends where the next one starts, so the head's new end is the start of the
+    # first new version.
+    heads = (accepted.where(F.col("l_exists") & F.col("l_end").isNull())
              .select(KEY, F.col("l_address").alias("address"),
-                     F.col("l_start").alias("effectiveDate"), F.lit(1).alias("_head")))
+                     F.col("l_start").alias("effectiveDate"), F.lit(1).alias("_head"))
+             .dropDuplicates([KEY]))
     chain = accepted.select(*UPDATE_COLUMNS, F.lit(0).alias("_head")).unionByName(heads)
     by_date = Window.partitionBy(KEY).orderBy(F.col("effectiveDate").asc_nulls_first(),
                                               F.col("_head").desc())
     chain = chain.withColumn("_prev", F.lag("address").over(by_date)).withColumn(
         "_has_prev", F.lag("_head").over(by_date).isNotNull())
-    kept = chain.where((F.col("_head") == 0)
-                       & ~(F.col("_has_prev") & F.col("address").eqNullSafe(F.col("_prev"))))
-    by_kept_date = Window.partitionBy(KEY).orderBy("effectiveDate")
-    new_versions = kept.select(*UPDATE_COLUMNS,
-                               F.lead("effectiveDate").over(by_kept_date).alias("endDate"))
-
-    # Close each customer's open latest version on its first new version's start.
-    first_new = kept.groupBy(KEY).agg(F.min("effectiveDate").alias("_close_on"))
-    closing = latest.where(F.col("l_end").isNull()).join(first_new, KEY, "inner").alias("c")
+    kept = chain.where((F.col("_head") == 1)
+                       | ~(F.col("_has_prev") & F.col("address").eqNullSafe(F.col("_prev"))))
+    kept = kept.withColumn("_next", F.lead("effectiveDate").over(by_date))
+    new_versions = kept.where(F.col("_head") == 0).select(
+        *UPDATE_COLUMNS, F.col("_next").alias("endDate"))
+    closing = kept.where((F.col("_head") == 1) & F.col("_next").isNotNull()).select(
+        KEY, F.col("address").alias("c_address"), F.col("effectiveDate").alias("c_start"),
+        F.col("_next").alias("c_close_on")).alias("c")
+
     dd = d.alias("d")
     cond = ((F.col(f"d.{KEY}") == F.col(f"c.{KEY}"))
-            & F.col("d.address").eqNullSafe(F.col("c.l_address"))
-            & F.col("d.effectiveDate").eqNullSafe(F.col("c.l_start"))
+            & F.col("d.address").eqNullSafe(F.col("c.c_address"))
+            & F.col("d.effectiveDate").eqNullSafe(F.col("c.c_start"))
             & F.col("d.endDate").isNull())
     carried = dd.join(closing, cond, "left").select(
         *[F.col(f"d.{c}") for c in UNION_COLUMNS if c != "endDate"],
-        F.coalesce(F.col("c._close_on"), F.col("d.endDate")).alias("endDate"))
+        F.coalesce(F.col("c.c_close_on"), F.col("d.endDate")).alias("endDate"))
     carried = carried.select(*UNION_COLUMNS)
     result = with_current_flag(carried.unionByName(new_versions))
-    return Scd2Result(dimension=result, rejected=rejected)
+    return Scd2Result(dimension=result, rejected=rejected, new_versions=new_versions)
 
 
-def run_scd2(spark: SparkSession, store_root: str, dim: DataFrame, updates: DataFrame,
-             batch_id: str, rejects_root: str) -> int:
+def run_scd2(spark: SparkSession, store_root: str | SnapshotStore, dim: DataFrame,
+             updates: DataFrame, batch_id: str, rejects_root: str,
+             version_unchanged: bool = False) -> int:
     """Apply an update batch to the stored dimension and commit the result as a new version.
 
     The store starts from ``dim`` as version 0.  Rejected updates are written with their
     reasons under ``rejects_root/<batch_id>``.  A stopped run leaves the previous version
-    current; rerunning a committed batch writes nothing.  Returns the version number.
+    current; rerunning a committed batch writes nothing, and neither does a batch that
+    changes nothing (every update rejected or equal to the address in force) -- unless
+    ``version_unchanged`` asks for a version per batch, which then shares the previous
+    version's files.  Returns the version holding the result.
     """
-    store = SnapshotStore(spark, store_root)
+    store = store_root if isinstance(store_root, SnapshotStore) else SnapshotStore(spark, store_root)
     store.initialize(with_current_flag(dim.select(*UNION_COLUMNS)))
     done = store.version_of_batch(batch_id)
     if done is not None:
         return done
     merged = scd2_merge(store.read(), updates)
     merged.rejected.write.mode("overwrite").parquet(f"{rejects_root}/{_safe(batch_id)}")
+    if merged.new_versions.isEmpty():
+        return store.commit_unchanged(batch_id) if version_unchanged else store.current_version()
     return store.write(merged.dimension, batch_id=batch_id)
 
 
@@ -145,13 +156,14 @@ def replay_monthly(spark: SparkSession, store_root: str, dim: DataFrame, updates
     version, with that month's rejected updates in a side output.  Updates without a date form
     one batch applied first.  Reruns skip months already committed.  Returns the last version.
     """
-    version = SnapshotStore(spark, store_root).initialize(
-        with_current_flag(dim.select(*UNION_COLUMNS)))
+    store = SnapshotStore(spark, store_root)
+    version = store.initialize(with_current_flag(dim.select(*UNION_COLUMNS)))
     month_col = F.trunc("effectiveDate", "month")
     for month in month_batches(updates):
         batch = updates.where(month_col.isNull() if month is None else month_col == F.lit(month))
         label = "undated" if month is None else month.strftime("%Y-%m")
-        version = run_scd2(spark, store_root, dim, batch, f"{batch_prefix}-{label}", rejects_root)
+        version = run_scd2(spark, store, dim, batch, f"{batch_prefix}-{label}", rejects_root,
+                           version_unchanged=True)
     return version
 
 

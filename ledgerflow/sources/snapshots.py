@@ -14,7 +14,8 @@ which later runs never reuse, so the previous version stays current and intact.
 Each manifest records the batch that produced the version.  Writing a batch that is already
 committed returns the existing version instead of writing a new one, which makes reruns and
 replays of a finished batch no-ops.  Versions are never overwritten: writing an existing
-version number fails.
+version number fails.  A batch that leaves the table unchanged can be committed as a version
+that shares the files of the version before it (``commit_unchanged``), so no data is copied.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ class SnapshotStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._manifests: dict[int, dict] | None = None
 
     def _version_path(self, version: int) -> str:
         return f"{self.root}/v{version:08d}"
@@ -41,14 +43,18 @@ class SnapshotStore:
     def _manifest_path(self, version: int) -> str:
         return f"{self.root}/_manifests/v{version:08d}.json"
 
-    def manifests(self) -> dict[int, dict]:
-        out = {}
-        for name in fs.list_names(self.spark, f"{self.root}/_manifests"):
-            m = _MANIFEST.match(name)
-            if m:
-                v = int(m.group(1))
-                out[v] = json.loads(fs.read_text(self.spark, self._manifest_path(v)))
-        return out
+    def manifests(self, refresh: bool = False) -> dict[int, dict]:
+        """Commit records by version.  Read once per store object; versions committed by other
+        writers appear after ``refresh=True``."""
+        if self._manifests is None or refresh:
+            out = {}
+            for name in fs.list_names(self.spark, f"{self.root}/_manifests"):
+                m = _MANIFEST.match(name)
+                if m:
+                    v = int(m.group(1))
+                    out[v] = json.loads(fs.read_text(self.spark, self._manifest_path(v)))
+            self._manifests = out
+        return self._manifests
 
     def committed_versions(self) -> list[int]:
         return sorted(self.manifests())
@@ -75,9 +81,25 @@ class SnapshotStore:
             version = self.current_version()
             if version is None:
                 raise FileNotFoundError(f"no committed version under {self.root}")
-        elif not fs.exists(self.spark, self._manifest_path(version)):
+        elif version not in self.manifests() and version not in self.manifests(refresh=True):
             raise FileNotFoundError(f"version {version} of {self.root} is not committed")
-        return self.spark.read.parquet(self._version_path(version))
+        data = self.manifests()[version].get("data_version", version)
+        return self.spark.read.parquet(self._version_path(data))
+
+    def commit_unchanged(self, batch_id: str) -> int:
+        """Commit ``batch_id`` as a new version equal to the current one, sharing its files."""
+        done = self.version_of_batch(batch_id)
+        if done is not None:
+            return done
+        parent = self.current_version()
+        if parent is None:
+            raise FileNotFoundError(f"no committed version under {self.root}")
+        version = self._next_free_version()
+        manifest = {"version": version, "batch_id": batch_id, "parent": parent,
+                    "data_version": self.manifests()[parent].get("data_version", parent)}
+        fs.write_text_atomically(self.spark, self._manifest_path(version), json.dumps(manifest))
+        self.manifests()[version] = manifest
+        return version
 
     def write(self, df: DataFrame, batch_id: str, version: int | None = None) -> int:
         """Commit ``df`` as a new version produced by ``batch_id`` and return its number.
@@ -95,6 +117,7 @@ class SnapshotStore:
         manifest = {"version": version, "batch_id": batch_id,
                     "parent": self.current_version()}
         fs.write_text_atomically(self.spark, self._manifest_path(version), json.dumps(manifest))
+        self.manifests()[version] = manifest
         return version
 
     def initialize(self, df: DataFrame, batch_id: str = "initial") -> int:
