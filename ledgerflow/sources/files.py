@@ -2,8 +2,8 @@
 
 Writers take the save mode as an argument; ``compact_output`` controls how many files a write
 produces.  CSV options are chosen so that a write followed by a read gives back the same values:
-NULL is written as an unquoted empty field and the empty string as ``""``, blanks are kept, and
-quotes inside values are doubled.
+the empty string is written as ``""``, blanks are kept, and quotes inside values are doubled.  NULL is written as the token ``\\N`` (see
+``NULL_TOKEN``).
 """
 
 from __future__ import annotations
@@ -11,15 +11,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Options that make CSV lossless in both directions (see module docstring).
+# Options that make CSV lossless in both directions (see module docstring).  NULL is written as
+# the token \N (Spark reads a quoted empty field as NULL when the NULL token is empty, so the
+# token must not be empty); the empty string is written quoted ("") and read back as empty
+# text.  The one value that cannot round-trip is the literal text \N itself.
+NULL_TOKEN = "\\N"
 CSV_ROUND_TRIP_OPTIONS = {
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
-    "emptyValue": '""',
+    "nullValue": NULL_TOKEN,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+CSV_WRITE_OPTIONS = {**CSV_ROUND_TRIP_OPTIONS, "emptyValue": '""'}
+CSV_READ_OPTIONS = {**CSV_ROUND_TRIP_OPTIONS, "emptyValue": ""}
 
 SAVE_MODES = ("overwrite", "append", "errorifexists", "ignore")
 
@@ -59,7 +64,7 @@ def csv_scan_typed(spark: SparkSession, path: str, schema: str, header: bool = F
                    **options: str) -> DataFrame:
     """CSV files under a declared schema (Spark DDL); values that do not fit become NULL."""
     reader = spark.read.schema(schema).option("header", header).option("mode", "PERMISSIVE")
-    for k, v in {**CSV_ROUND_TRIP_OPTIONS, **options}.items():
+    for k, v in {**CSV_READ_OPTIONS, **options}.items():
         reader = reader.option(k, v)
     return reader.csv(path)
 
@@ -68,7 +73,7 @@ def csv_sink(df: DataFrame, path: str, header: bool = True, mode: str = "overwri
              single_file: bool = False, **options: str) -> None:
     """Write ``df`` as CSV; values read back unchanged with ``csv_scan_typed``."""
     writer = compact_output(df, 1 if single_file else None, shuffle=True).write.mode(mode)
-    for k, v in {**CSV_ROUND_TRIP_OPTIONS, **options}.items():
+    for k, v in {**CSV_WRITE_OPTIONS, **options}.items():
         writer = writer.option(k, v)
     writer.option("header", header).csv(path)
 

@@ -11,6 +11,20 @@ from ledgerflow.plans.landing import HOLD_COLUMNS, LANDING_COLUMNS, accepted, ro
 from ledgerflow.sources.schemas import SALE_LANDING_RAW
 
 BATCH_COLUMN = "batch_id"
+_MICROS_PER_DAY = 86_400_000_000
+
+
+def event_time(ntz: F.Column) -> F.Column:
+    """A zoned timestamp for a wall-clock time without zone, taking the wall clock as UTC.
+    Event-time watermarks need zoned timestamps; going through epoch microseconds keeps the
+    session time zone out of it, so windows of one day are the calendar days of the input."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, ntz))
+
+
+def calendar_day(ts: F.Column) -> F.Column:
+    """The calendar day (UTC) of a zoned timestamp, independent of the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_DAY)).cast("int"))
 
 
 def landing_stream(spark: SparkSession, input_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -70,10 +84,11 @@ def start_daily_totals_stream(spark: SparkSession, input_dir: str, output_dir: s
     own folder; ``read_daily_totals`` takes each key's newest value.
     """
     acc = accepted(route_landing(landing_stream(spark, input_dir, max_files_per_trigger)))
-    totals = (acc.withWatermark("Sale_Date", lateness)
-              .groupBy(F.window("Sale_Date", "1 day").alias("day"), "Sale_Currency")
+    totals = (acc.withColumn("sale_time", event_time(F.col("Sale_Date")))
+              .withWatermark("sale_time", lateness)
+              .groupBy(F.window("sale_time", "1 day").alias("day"), "Sale_Currency")
               .agg(F.count(F.lit(1)).alias("n_sales"), F.sum("Sale_Amount").alias("total_amount"))
-              .select(F.to_date(F.col("day.start")).alias("sale_day"), "Sale_Currency",
+              .select(calendar_day(F.col("day.start")).alias("sale_day"), "Sale_Currency",
                       "n_sales", "total_amount"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
