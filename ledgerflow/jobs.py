@@ -229,6 +229,10 @@ def address_dimension_validation(spark: SparkSession, root: str) -> DataFrame:
     return ah.address_dimension_validation(read_table(spark, root, "address_history"))
 
 
+def address_version_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return ah.address_version_gaps(read_table(spark, root, "address_history"))
+
+
 def address_history_review(spark: SparkSession, root: str) -> DataFrame:
     """Store the dimension as CSV, list the combined history in date order, reconcile updates
     with history, and return the newest rows of every customer and address."""
@@ -280,6 +284,10 @@ def address_word_masking(spark: SparkSession, root: str) -> DataFrame:
     return qc.address_word_masking(read_table(spark, root, "customer_accounts"))
 
 
+def customer_namesakes(spark: SparkSession, root: str) -> DataFrame:
+    return qc.customer_namesakes(read_table(spark, root, "customer_accounts"))
+
+
 def column_null_profile(spark: SparkSession, root: str) -> DataFrame:
     return qc.column_null_profile(spark, root)
 
@@ -324,6 +332,10 @@ def landing_late_rows(spark: SparkSession, root: str) -> DataFrame:
     return landing.landing_late_rows(read_table(spark, root, "sale_landing"))
 
 
+def landing_file_summary(spark: SparkSession, root: str) -> DataFrame:
+    return landing.landing_file_summary(read_table(spark, root, "sale_landing"))
+
+
 def sale_day_parse(spark: SparkSession, root: str) -> DataFrame:
     return landing.sale_day_parse(read_table(spark, root, "sale_landing"))
 

@@ -196,7 +196,33 @@ def address_dimension_validation(history: DataFrame) -> DataFrame:
                         | (F.col("inverted_versions") > 0) | (F.col("flag_mismatches") > 0))
 
 
+def address_version_gaps(history: DataFrame) -> DataFrame:
+    """Days without a valid address between a customer's consecutive versions: a closed
+    version whose end is before the next version's start.  Versions are the distinct rows
+    ordered by start (NULL first), then end (NULL last), then address."""
+    d = history.select(*UNION_COLUMNS).distinct()
+    w = Window.partitionBy(KEY).orderBy(F.col("effectiveDate").asc_nulls_first(),
+                                        F.col("endDate").asc_nulls_last(),
+                                        F.col("address").asc_nulls_first())
+    nxt = d.withColumn("next_start", F.lead("effectiveDate").over(w))
+    gaps = nxt.where(F.col("endDate").isNotNull() & (F.col("endDate") < F.col("next_start")))
+    return gaps.select(KEY, F.col("endDate").alias("gap_start"), F.col("next_start").alias("gap_end"),
+                       F.datediff("next_start", "endDate").alias("gap_days"))
+
+
 # Reference SQL (DuckDB) for tests.
+ADDRESS_VERSION_GAPS_SQL = """
+WITH d AS (SELECT DISTINCT customerId, address, effectiveDate, endDate FROM address_history),
+n AS (
+  SELECT *, lead(effectiveDate) OVER (PARTITION BY customerId
+      ORDER BY effectiveDate ASC NULLS FIRST, endDate ASC NULLS LAST, address ASC NULLS FIRST)
+      AS next_start
+  FROM d)
+SELECT customerId, endDate AS gap_start, next_start AS gap_end,
+       CAST(datediff('day', endDate, next_start) AS INTEGER) AS gap_days
+FROM n WHERE endDate IS NOT NULL AND endDate < next_start
+"""
+
 ADDRESS_UNION_SQL = """
 SELECT customerId, address, effectiveDate, endDate FROM address_history
 UNION ALL

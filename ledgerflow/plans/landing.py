@@ -150,6 +150,24 @@ def landing_late_rows(raw: DataFrame, late_after_seconds: int = 24 * 3600) -> Da
                     seconds.alias("lag_seconds")))
 
 
+def landing_file_summary(raw: DataFrame) -> DataFrame:
+    """Per landing file: when it landed, rows, accepted and held rows, distinct sales, the
+    range of readable sale times, and rows dated more than a day before landing or after it."""
+    routed = route_landing(raw, keep=("source_file", "landed_at"))
+    lag_us = F.timestamp_diff("MICROSECOND", F.col("Sale_Date"), F.col("landed_at"))
+    return routed.groupBy("source_file").agg(
+        F.min("landed_at").alias("landed_at"),
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(F.col("Hold_Reason").isNull()).alias("n_accepted"),
+        F.count_if(F.col("Hold_Reason").isNotNull()).alias("n_held"),
+        F.count_distinct("Sale_ID").alias("n_sales"),
+        F.min("Sale_Date").alias("first_sale"),
+        F.max("Sale_Date").alias("last_sale"),
+        F.count_if(lag_us > 86_400_000_000).alias("n_late"),
+        F.count_if(lag_us < 0).alias("n_future"),
+    )
+
+
 def sale_day_parse(raw: DataFrame, strict: bool = False) -> DataFrame:
     """The day written at the start of each Sale_Date as a date (NULL when unreadable).  In
     strict mode the job fails on the first non-NULL Sale_Date without a readable day, naming
@@ -257,6 +275,16 @@ SELECT Sale_ID, source_file, sale_ts, landed_at,
 FROM t WHERE lag_us > 86400000000 OR lag_us < 0
 """
 
+LANDING_FILE_SUMMARY_SQL = f"""
+SELECT source_file, min(landed_at) AS landed_at, count(*) AS n_rows,
+       count(*) FILTER (WHERE Hold_Reason IS NULL) AS n_accepted,
+       count(*) FILTER (WHERE Hold_Reason IS NOT NULL) AS n_held,
+       count(DISTINCT Sale_ID) AS n_sales, min(Sale_Date) AS first_sale, max(Sale_Date) AS last_sale,
+       count(*) FILTER (WHERE epoch_us(landed_at) - epoch_us(Sale_Date) > 86400000000) AS n_late,
+       count(*) FILTER (WHERE epoch_us(landed_at) - epoch_us(Sale_Date) < 0) AS n_future
+FROM ({_ROUTED_LANDING_SQL}) r GROUP BY source_file
+"""
+
 SALE_DAY_PARSE_SQL = """
 SELECT Sale_ID, Sale_Date,
   CASE WHEN regexp_matches(Sale_Date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}($| |T)')

@@ -42,6 +42,14 @@ def address_word_masking(customers: DataFrame) -> DataFrame:
     return customers.select("customerid", "address", mask_words(F.col("address")).alias("newcol"))
 
 
+def customer_namesakes(customers: DataFrame) -> DataFrame:
+    """Contact names (exact text) held by more than one customer account, with the number of
+    accounts.  The per-contact order report merges these accounts into one row."""
+    return (customers.where(F.col("contactname").isNotNull()).groupBy("contactname")
+            .agg(F.count_distinct("customerid").alias("n_customers"))
+            .where(F.col("n_customers") > 1))
+
+
 def column_null_profile(spark: SparkSession, root: str,
                         tables: list[str] | None = None) -> DataFrame:
     """Rows, NULLs and distinct non-NULL values of every column of every source table, as one
@@ -70,6 +78,11 @@ SELECT customerid, contactname, country FROM (
 WHERE rn = 1
 """
 
+CUSTOMER_NAMESAKES_SQL = """
+SELECT contactname, count(DISTINCT customerid) AS n_customers FROM customer_accounts
+WHERE contactname IS NOT NULL GROUP BY contactname HAVING count(DISTINCT customerid) > 1
+"""
+
 ADDRESS_WORD_MASKING_SQL = """
 SELECT customerid, address, regexp_replace(address, '[A-Za-z0-9_]+', '.', 'g') AS newcol
 FROM customer_accounts
