@@ -13,3 +13,26 @@ def window_rank(df: DataFrame, keys: list[str], order: list[Order], out: str) ->
     rank and leave gaps."""
     w = Window.partitionBy(*keys).orderBy(*_window_order(order))
     return df.withColumn(out, F.rank().over(w))
+
+
+def rank_by_counts(df: DataFrame, keys: list[str], order_col: str, out: str) -> DataFrame:
+    """Same as ``window_rank`` with one ascending, NULL-first order column, but safe for groups
+    that hold a large share of the rows (including many exact copies).
+
+    Rows are first counted per (group, value), which combines copies map-side; the rank of a
+    value is 1 plus the rows of its group with a smaller value (NULL smallest), a running sum
+    over the group's distinct values only; the ranks are joined back null-safely.  The joined
+    side has one row per (group, value), so the join adds no rows, and a hot group on the
+    other side is split by adaptive skew handling.
+    """
+    counts = df.groupBy(*keys, order_col).agg(F.count(F.lit(1)).alias("_n"))
+    before = (Window.partitionBy(*keys).orderBy(F.col(order_col).asc_nulls_first())
+              .rowsBetween(Window.unboundedPreceding, -1))
+    ranks = counts.select(*keys, order_col,
+                          (F.coalesce(F.sum("_n").over(before), F.lit(0)) + 1).cast("int").alias(out))
+    left, right = df.alias("l"), ranks.alias("r")
+    cond = None
+    for c in [*keys, order_col]:
+        eq = F.col(f"l.{c}").eqNullSafe(F.col(f"r.{c}"))
+        cond = eq if cond is None else cond & eq
+    return left.join(right, cond, "inner").select("l.*", F.col(f"r.{out}"))

@@ -14,7 +14,7 @@ from ledgerflow.operators.aggregates import group_max
 from ledgerflow.operators.joins import join_changed_current, join_composite_key
 from ledgerflow.operators.selection import asc, desc, first_per_group, sort_rows
 from ledgerflow.operators.setops import union_all
-from ledgerflow.operators.windows import window_rank
+from ledgerflow.operators.windows import rank_by_counts
 
 KEY = "customerId"
 DIM_COLUMNS = ["customerId", "address", "effectiveDate", "endDate", "is_current"]
@@ -74,9 +74,10 @@ def address_outer_reconcile(history: DataFrame, updates: DataFrame) -> DataFrame
 
 def address_version_rank(history: DataFrame, updates: DataFrame) -> DataFrame:
     """Every union row with ``rank_by_name``: its rank by effective date (NULL first) within
-    its (customer, address) group; ties share a rank."""
-    return window_rank(address_union(history, updates), [KEY, "address"],
-                       [asc("effectiveDate", nulls_first=True)], "rank_by_name")
+    its (customer, address) group; ties share a rank and leave gaps.  Ranked over the distinct
+    dates of each group, so repeated rows and very large groups stay cheap."""
+    return rank_by_counts(address_union(history, updates), [KEY, "address"], "effectiveDate",
+                          "rank_by_name")
 
 
 def address_update_matches(updates: DataFrame, history: DataFrame) -> DataFrame:
