@@ -151,7 +151,8 @@ def address_dimension_validation(history: DataFrame) -> DataFrame:
     customer, all n(n-1)/2 pairs overlap except the ordered pairs (j, i) where j ends no later
     than i starts, and those are counted by one sorted sweep over the start and end days.  An
     inverted version can only overlap a proper version that spans it, found by a range join
-    restricted to the (rare) inverted versions.
+    between the distinct intervals of the (rare) inverted versions and of the proper ones.  The sweep window holds at most two rows per
+    distinct day of a customer, so its size is bounded by the calendar, not by the data.
     """
     d = history.select(*DIM_COLUMNS).distinct()
     d = d.withColumn("_s", _day("effectiveDate", _MINUS_INFINITY)).withColumn(
@@ -170,21 +171,27 @@ def address_dimension_validation(history: DataFrame) -> DataFrame:
 
     # Sweep: for each proper start, the number of proper ends at or before it.  Ends sort
     # before starts on the same day because an interval ending on day d does not overlap one
-    # starting on day d.
+    # starting on day d.  Events are counted per (customer, day, kind) first, so the window
+    # covers at most two rows per distinct day of a customer, however many versions it has.
     events = proper.select(KEY, F.col("_e").alias("_day"), F.lit(0).alias("_kind")).unionByName(
         proper.select(KEY, F.col("_s").alias("_day"), F.lit(1).alias("_kind")))
+    per_day = events.groupBy(KEY, "_day", "_kind").agg(F.count(F.lit(1)).alias("_n"))
     w = (Window.partitionBy(KEY).orderBy("_day", "_kind")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    swept = events.withColumn("_ends_before", F.sum(1 - F.col("_kind")).over(w))
+    ends = F.when(F.col("_kind") == 0, F.col("_n")).otherwise(F.lit(0))
+    swept = per_day.withColumn("_ends_before", F.sum(ends).over(w))
     disjoint = swept.where(F.col("_kind") == 1).groupBy(KEY).agg(
-        F.sum("_ends_before").alias("_disjoint"))
-
-    i = inverted.select(KEY, F.col("_s").alias("_is"), F.col("_e").alias("_ie")).alias("i")
-    p = proper.select(F.col(KEY).alias("_pk"), F.col("_s").alias("_ps"),
-                      F.col("_e").alias("_pe")).alias("p")
+        F.sum(F.col("_n") * F.col("_ends_before")).alias("_disjoint"))
+
+    # Inverted versions against the proper versions that span them: both sides are reduced to
+    # distinct (start, end) intervals with their multiplicity before the range join.
+    i = inverted.groupBy(KEY, F.col("_s").alias("_is"), F.col("_e").alias("_ie")).agg(
+        F.count(F.lit(1)).alias("_ni")).alias("i")
+    p = proper.groupBy(F.col(KEY).alias("_pk"), F.col("_s").alias("_ps"),
+                       F.col("_e").alias("_pe")).agg(F.count(F.lit(1)).alias("_np")).alias("p")
     spanning = i.join(p, (F.col(f"i.{KEY}") == F.col("p._pk")) & (F.col("p._ps") < F.col("i._ie"))
                       & (F.col("i._is") < F.col("p._pe")), "inner")
-    inverted_pairs = spanning.groupBy(KEY).agg(F.count(F.lit(1)).alias("_inv_pairs"))
+    inverted_pairs = spanning.groupBy(KEY).agg(F.sum(F.col("_ni") * F.col("_np")).alias("_inv_pairs"))
 
     n = F.col("_n_proper")
     result = (counts.join(disjoint, KEY, "left").join(inverted_pairs, KEY, "left")
