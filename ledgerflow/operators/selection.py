@@ -98,7 +98,7 @@ def first_per_group(df: DataFrame, keys: list[str], order: list[Order]) -> DataF
                            for c in df.columns])
 
 
-def _window_order(order: list[Order]) -> list[Column]:
+def order_columns(order: list[Order]) -> list[Column]:
     out = []
     for o in order:
         c = F.col(o.column)
@@ -111,7 +111,7 @@ def _window_order(order: list[Order]) -> list[Column]:
 
 def _first_per_group_window(df: DataFrame, keys: list[str], order: list[Order]) -> DataFrame:
     rest = [F.col(c).asc_nulls_first() for c in df.columns if c not in keys]
-    w = Window.partitionBy(*keys).orderBy(*_window_order(order), *rest)
+    w = Window.partitionBy(*keys).orderBy(*order_columns(order), *rest)
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
@@ -125,7 +125,7 @@ def dedup_by_columns(df: DataFrame, keys: list[str], order: list[Order] | None =
 
 def sort_rows(df: DataFrame, order: list[Order]) -> DataFrame:
     """Total sort with explicit NULL placement (range-partitioned, so it scales out)."""
-    return df.orderBy(*_window_order(order))
+    return df.orderBy(*order_columns(order))
 
 
 def top_n(df: DataFrame, n: int, order: list[Order] | None = None) -> DataFrame:
@@ -133,4 +133,4 @@ def top_n(df: DataFrame, n: int, order: list[Order] | None = None) -> DataFrame:
     merged, so no full sort or shuffle of the input happens."""
     if order is None:
         return df.limit(n)
-    return df.orderBy(*_window_order(order)).limit(n)
+    return df.orderBy(*order_columns(order)).limit(n)

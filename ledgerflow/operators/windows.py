@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.selection import Order, _window_order
+from ledgerflow.operators.selection import Order, order_columns
 
 
 def window_rank(df: DataFrame, keys: list[str], order: list[Order], out: str) -> DataFrame:
     """Adds ``out`` = rank within the group: 1 + rows ordered strictly before; ties share a
     rank and leave gaps."""
-    w = Window.partitionBy(*keys).orderBy(*_window_order(order))
+    w = Window.partitionBy(*keys).orderBy(*order_columns(order))
     return df.withColumn(out, F.rank().over(w))
 
 
