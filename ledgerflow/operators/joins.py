@@ -10,17 +10,38 @@ row count.
 
 from __future__ import annotations
 
+import itertools
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+_join_tags = itertools.count()
+
+
 def broadcast_if_bounded(df: DataFrame, max_rows: int) -> DataFrame:
     """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows, else leave it to a
     shuffle join.  The check reads at most ``max_rows + 1`` rows."""
+    return F.broadcast(df) if bounded_row_count(df, max_rows) is not None else df
+
+
+def bounded_row_count(df: DataFrame, max_rows: int) -> int | None:
+    """Rows of ``df`` if at most ``max_rows``, else None (reads at most ``max_rows + 1``)."""
     n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return n if n <= max_rows else None
+
+
+def split_by_keys(df: DataFrame, keys_df: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Rows of ``df`` whose ``keys`` occur in ``keys_df`` (null-safe), and the other rows.
+
+    ``keys_df`` is broadcast, so neither side is shuffled; call it only for a key set whose
+    size has been checked (``bounded_row_count``).
+    """
+    tag = f"_k{next(_join_tags)}_"
+    k = F.broadcast(keys_df.select(*[F.col(c).alias(tag + c) for c in keys]))
+    cond = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(tag + c)) for c in keys])
+    return df.join(k, cond, "left_semi"), df.join(k, cond, "left_anti")
 
 
 def join_inner_using(left: DataFrame, right: DataFrame, key: str | list[str]) -> DataFrame:
@@ -47,17 +68,32 @@ def join_self_aggregate(agg: DataFrame, key: str, suffix: str = "_right") -> Dat
     return agg.join(renamed, [key], "inner")
 
 
-def null_safe_equal(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
+def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str],
+                   how: str = "inner") -> DataFrame:
+    """Join on ``keys`` with NULL equal to NULL.
+
+    The right side's columns get a tag unique to this call while joining, so the condition
+    never depends on DataFrame aliases (which become ambiguous when a plan contains the same
+    alias twice).  The result has the left columns followed by the right side's non-key
+    columns under their own names (semi and anti joins: the left columns only).
+    """
+    tag = f"_j{next(_join_tags)}_"
+    r = right.select(*[F.col(c).alias(tag + c) for c in right.columns])
+    cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(tag + k)) for k in keys])
+    joined = left.join(r, cond, how)
+    if how in ("left_semi", "semi", "left_anti", "anti"):
+        return joined
+    return joined.select(*[F.col(c) for c in left.columns],
+                         *[F.col(tag + c).alias(c) for c in right.columns if c not in keys])
+
 
 
 def join_changed_current(updates: DataFrame, dim: DataFrame, key: str, tracked: str,
                          current_flag: str = "is_current") -> DataFrame:
     """Updates paired with each current dimension row of the same key whose ``tracked`` value
     differs, compared null-safely.  Returns the update's columns, once per such pair."""
-    u = updates.alias("u")
-    current = dim.where(F.col(current_flag) == F.lit(True)).select(key, tracked).alias("d")
-    cond = (F.col(f"u.{key}") == F.col(f"d.{key}")) & ~F.col(f"u.{tracked}").eqNullSafe(
-        F.col(f"d.{tracked}")
-    )
-    return u.join(current, cond, "inner").select([F.col(f"u.{c}") for c in updates.columns])
+    current = dim.where(F.col(current_flag) == F.lit(True)).select(
+        F.col(key).alias("_current_key"), F.col(tracked).alias("_current_value"))
+    cond = (F.col(key) == F.col("_current_key")) & ~F.col(tracked).eqNullSafe(
+        F.col("_current_value"))
+    return updates.join(current, cond, "inner").select(*updates.columns)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.joins import null_safe_join
 from ledgerflow.operators.selection import Order, order_columns
 
 
@@ -30,9 +31,4 @@ def rank_by_counts(df: DataFrame, keys: list[str], order_col: str, out: str) ->
               .rowsBetween(Window.unboundedPreceding, -1))
     ranks = counts.select(*keys, order_col,
                           (F.coalesce(F.sum("_n").over(before), F.lit(0)) + 1).cast("int").alias(out))
-    left, right = df.alias("l"), ranks.alias("r")
-    cond = None
-    for c in [*keys, order_col]:
-        eq = F.col(f"l.{c}").eqNullSafe(F.col(f"r.{c}"))
-        cond = eq if cond is None else cond & eq
-    return left.join(right, cond, "inner").select("l.*", F.col(f"r.{out}"))
+    return null_safe_join(df, ranks, [*keys, order_col], "inner")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.aggregates import group_max
-from ledgerflow.operators.joins import join_changed_current, join_composite_key
+from ledgerflow.operators.joins import join_changed_current, join_composite_key, null_safe_join
 from ledgerflow.operators.selection import asc, desc, first_per_group, sort_rows
 from ledgerflow.operators.setops import union_all
 from ledgerflow.operators.windows import rank_by_counts
@@ -48,12 +48,8 @@ def address_history_latest_rows(history: DataFrame, updates: DataFrame) -> DataF
     aggregated side has one row per key, so the join adds no rows.
     """
     union = address_union(history, updates)
-    latest = group_max(union, [KEY, "address"], "effectiveDate", "_max").alias("m")
-    u = union.alias("u")
-    cond = ((F.col(f"u.{KEY}") == F.col(f"m.{KEY}"))
-            & F.col("u.address").eqNullSafe(F.col("m.address"))
-            & F.col("u.effectiveDate").eqNullSafe(F.col("m._max")))
-    return u.join(latest, cond, "left_semi").select(*UNION_COLUMNS)
+    latest = group_max(union, [KEY, "address"], "effectiveDate")
+    return null_safe_join(union, latest, [KEY, "address", "effectiveDate"], "left_semi")
 
 
 def address_outer_reconcile(history: DataFrame, updates: DataFrame) -> DataFrame:
@@ -128,16 +124,15 @@ def point_in_time_order_address(orders: DataFrame, history: DataFrame) -> DataFr
     after d (or is open).  Several valid versions: the latest start wins, then the smallest
     address.  No valid version, or no customer or date on the order: NULL.
     """
-    o = orders.select("orderid", "customerid", "orderdate").alias("o")
+    o = orders.select("orderid", "customerid", "orderdate")
     h = history.select(F.col(KEY).alias("h_customer"), F.col("address"),
-                       F.col("effectiveDate").alias("h_start"),
-                       F.col("endDate").alias("h_end")).alias("h")
-    valid = ((F.col("o.customerid") == F.col("h.h_customer"))
-             & F.col("o.orderdate").isNotNull()
-             & (F.col("h.h_start").isNull() | (F.col("h.h_start") <= F.col("o.orderdate")))
-             & (F.col("h.h_end").isNull() | (F.col("h.h_end") > F.col("o.orderdate"))))
+                       F.col("effectiveDate").alias("h_start"), F.col("endDate").alias("h_end"))
+    valid = ((F.col("customerid") == F.col("h_customer"))
+             & F.col("orderdate").isNotNull()
+             & (F.col("h_start").isNull() | (F.col("h_start") <= F.col("orderdate")))
+             & (F.col("h_end").isNull() | (F.col("h_end") > F.col("orderdate"))))
     candidates = o.join(h, valid, "left").select(
-        "o.orderid", "o.customerid", "o.orderdate", "h.address", "h.h_start")
+        "orderid", "customerid", "orderdate", "address", "h_start")
     best = first_per_group(candidates, ["orderid"],
                            [desc("h_start", nulls_first=False), asc("address", nulls_first=True)])
     return best.select("orderid", "customerid", "orderdate", "address")
@@ -192,11 +187,11 @@ def address_dimension_validation(history: DataFrame) -> DataFrame:
     # Inverted versions against the proper versions that span them: both sides are reduced to
     # distinct (start, end) intervals with their multiplicity before the range join.
     i = inverted.groupBy(KEY, F.col("_s").alias("_is"), F.col("_e").alias("_ie")).agg(
-        F.count(F.lit(1)).alias("_ni")).alias("i")
+        F.count(F.lit(1)).alias("_ni"))
     p = proper.groupBy(F.col(KEY).alias("_pk"), F.col("_s").alias("_ps"),
-                       F.col("_e").alias("_pe")).agg(F.count(F.lit(1)).alias("_np")).alias("p")
-    spanning = i.join(p, (F.col(f"i.{KEY}") == F.col("p._pk")) & (F.col("p._ps") < F.col("i._ie"))
-                      & (F.col("i._is") < F.col("p._pe")), "inner")
+                       F.col("_e").alias("_pe")).agg(F.count(F.lit(1)).alias("_np"))
+    spanning = i.join(p, (F.col(KEY) == F.col("_pk")) & (F.col("_ps") < F.col("_ie"))
+                      & (F.col("_is") < F.col("_pe")), "inner")
     inverted_pairs = spanning.groupBy(KEY).agg(F.sum(F.col("_ni") * F.col("_np")).alias("_inv_pairs"))
 
     n = F.col("_n_proper")

@@ -8,11 +8,10 @@ any split into micro-batches gives the same state as merging it at once.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.joins import bounded_row_count, null_safe_join, split_by_keys
 from ledgerflow.operators.selection import asc, desc, first_per_group, sort_rows
 from ledgerflow.operators.setops import except_distinct
 from ledgerflow.sources.snapshots import SnapshotStore
@@ -25,6 +24,9 @@ FROM_UPDATE = "_from_update"
 # (NULL lowest each time).
 UPSERT_ORDER = [desc(FROM_UPDATE), desc("last_updated_date"), desc("quantity"), desc("cost"),
                 desc("order_date")]
+# Largest number of distinct keys in an update batch for which the stored state is split by a
+# broadcast of those keys instead of being shuffled whole.
+INCREMENTAL_KEY_LIMIT = 2_000_000
 
 
 def order_update_except(updates: DataFrame, snapshot: DataFrame) -> DataFrame:
@@ -47,11 +49,9 @@ def changed_rows_report(snapshot: DataFrame, updates: DataFrame,
 def _flag_join(left: DataFrame, right: DataFrame, cols: list[str], flag: str) -> DataFrame:
     """``left`` plus a boolean ``flag``: whether ``right`` (distinct on ``cols``) holds a row
     equal to it on ``cols``, NULL equal to NULL.  Adds no rows."""
-    r = right.select(*cols).distinct().withColumn(flag, F.lit(True)).alias("r")
-    l = left.alias("l")
-    cond = reduce(lambda a, b: a & b, [F.col(f"l.{c}").eqNullSafe(F.col(f"r.{c}")) for c in cols])
-    out = l.join(r, cond, "left").select("l.*", F.coalesce(F.col(f"r.{flag}"), F.lit(False)).alias(flag))
-    return out
+    r = right.select(*cols).distinct().withColumn(flag, F.lit(True))
+    joined = null_safe_join(left, r, cols, "left")
+    return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
 def order_update_classification(updates: DataFrame, snapshot: DataFrame) -> DataFrame:
@@ -68,15 +68,26 @@ def order_update_classification(updates: DataFrame, snapshot: DataFrame) -> Data
     return flagged.select(*ORDER_COLUMNS, change.alias("change_type"))
 
 
-def merge_candidates(state: DataFrame, updates: DataFrame) -> DataFrame:
+def merge_candidates(state: DataFrame, updates: DataFrame, state_unique: bool = False,
+                     key_limit: int = INCREMENTAL_KEY_LIMIT) -> DataFrame:
     """The winner per key among stored rows and update rows (see ``UPSERT_ORDER``), keeping the
-    source marker so the result can be merged again with later updates."""
+    source marker so the result can be merged again with later updates.
+
+    When ``state`` is known to hold one row per key and the batch has at most ``key_limit``
+    distinct keys, only the stored rows of the batch's keys take part in the aggregation; the
+    rest pass through a broadcast anti join, so the stored state is read but never shuffled.
+    """
     if FROM_UPDATE not in state.columns:
         state = state.select(*ORDER_COLUMNS, F.lit(False).alias(FROM_UPDATE))
-    cands = state.select(*ORDER_COLUMNS, FROM_UPDATE).unionByName(
-        updates.select(*ORDER_COLUMNS, F.lit(True).alias(FROM_UPDATE))
-    )
-    return first_per_group(cands, ORDER_KEY, UPSERT_ORDER)
+    state = state.select(*ORDER_COLUMNS, FROM_UPDATE)
+    upd = updates.select(*ORDER_COLUMNS, F.lit(True).alias(FROM_UPDATE))
+    if state_unique:
+        batch_keys = upd.select(*ORDER_KEY).distinct()
+        if bounded_row_count(batch_keys, key_limit) is not None:
+            touched, untouched = split_by_keys(state, batch_keys, ORDER_KEY)
+            merged = first_per_group(touched.unionByName(upd), ORDER_KEY, UPSERT_ORDER)
+            return merged.unionByName(untouched)
+    return first_per_group(state.unionByName(upd), ORDER_KEY, UPSERT_ORDER)
 
 
 def upsert_by_key(snapshot: DataFrame, updates: DataFrame) -> DataFrame:
@@ -98,8 +109,9 @@ def run_order_upsert(spark: SparkSession, store_root: str, snapshot: DataFrame,
     done = store.version_of_batch(batch_id)
     if done is not None:
         return done
-    merged = merge_candidates(store.read(), updates)
-    return store.write(merged, batch_id=batch_id)
+    unique = store.properties().get("unique_on") == ORDER_KEY
+    merged = merge_candidates(store.read(), updates, state_unique=unique)
+    return store.write(merged, batch_id=batch_id, properties={"unique_on": ORDER_KEY})
 
 
 def read_order_state(spark: SparkSession, store_root: str, version: int | None = None) -> DataFrame:

@@ -23,11 +23,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.joins import bounded_row_count, null_safe_join, split_by_keys
 from ledgerflow.operators.selection import asc, desc, first_per_group
 from ledgerflow.plans.address_history import DIM_COLUMNS, KEY, UNION_COLUMNS, UPDATE_COLUMNS
 from ledgerflow.sources.snapshots import SnapshotStore
 
 REJECT_COLUMNS = UPDATE_COLUMNS + ["reason"]
+# Largest number of customers in a batch for which the dimension is split by a broadcast of
+# those customers instead of being merged whole.
+INCREMENTAL_KEY_LIMIT = 2_000_000
+# Recorded with every dimension version this job writes: its rows are distinct.
+DISTINCT_VERSION = {"distinct": True}
 # Rejection reasons, in the order they are checked.
 MISSING_DATE = "missing_effective_date"
 SAME_DATE_CONFLICT = "conflicting_update_same_date"
@@ -46,15 +52,33 @@ def with_current_flag(dim: DataFrame) -> DataFrame:
     return dim.select(*UNION_COLUMNS, F.col("endDate").isNull().alias("is_current"))
 
 
-def scd2_merge(dim: DataFrame, updates: DataFrame) -> Scd2Result:
+def scd2_merge(dim: DataFrame, updates: DataFrame, dim_distinct: bool = False,
+               key_limit: int = INCREMENTAL_KEY_LIMIT) -> Scd2Result:
     """Apply ``updates`` (customerId, address, effectiveDate) to ``dim`` as type 2 history.
 
+    When ``dim`` is known to hold no repeated rows (every version this job writes) and the
+    batch names at most ``key_limit`` customers, the dimension is split by a broadcast of
+    those customers: only their versions go through the merge, and all other versions are
+    carried over without any shuffle.  Otherwise the whole dimension is deduplicated and merged.
+    """
+    if dim_distinct:
+        customers = updates.select(KEY).distinct()
+        if bounded_row_count(customers, key_limit) is not None:
+            touched, untouched = split_by_keys(dim.select(*UNION_COLUMNS), customers, [KEY])
+            part = _merge(touched, updates)
+            return Scd2Result(dimension=part.dimension.unionByName(with_current_flag(untouched)),
+                              rejected=part.rejected, new_versions=part.new_versions)
+    return _merge(dim.select(*UNION_COLUMNS).distinct(), updates)
+
+
+def _merge(d: DataFrame, updates: DataFrame) -> Scd2Result:
+    """The merge over distinct dimension rows ``d`` (the four version columns).
+
     The updates are partitioned once by customer; the same-day check, the join to each
     customer's latest version and both chain windows then run on that partitioning without
     further shuffles.  Only customers with updates pass through the chain; the rest of the
     dimension is carried over unchanged except for the closed versions.
     """
-    d = dim.select(*UNION_COLUMNS).distinct()
     latest = first_per_group(d, [KEY], [desc("effectiveDate", nulls_first=False),
                                         desc("endDate", nulls_first=True),
                                         asc("address", nulls_first=True)])
@@ -98,18 +122,14 @@ def scd2_merge(dim: DataFrame, updates: DataFrame) -> Scd2Result:
     new_versions = kept.where(F.col("_head") == 0).select(
         *UPDATE_COLUMNS, F.col("_next").alias("endDate"))
     closing = kept.where((F.col("_head") == 1) & F.col("_next").isNotNull()).select(
-        KEY, F.col("address").alias("c_address"), F.col("effectiveDate").alias("c_start"),
-        F.col("_next").alias("c_close_on")).alias("c")
-
-    dd = d.alias("d")
-    cond = ((F.col(f"d.{KEY}") == F.col(f"c.{KEY}"))
-            & F.col("d.address").eqNullSafe(F.col("c.c_address"))
-            & F.col("d.effectiveDate").eqNullSafe(F.col("c.c_start"))
-            & F.col("d.endDate").isNull())
-    carried = dd.join(closing, cond, "left").select(
-        *[F.col(f"d.{c}") for c in UNION_COLUMNS if c != "endDate"],
-        F.coalesce(F.col("c.c_close_on"), F.col("d.endDate")).alias("endDate"))
-    carried = carried.select(*UNION_COLUMNS)
+        KEY, "address", "effectiveDate", F.col("_next").alias("_close_on"))
+
+    # Close the open latest version of each such customer; the closing side has one row per
+    # customer, so the join adds no rows.
+    carried = null_safe_join(d, closing, [KEY, "address", "effectiveDate"], "left").select(
+        KEY, "address", "effectiveDate",
+        F.when(F.col("endDate").isNull(), F.col("_close_on")).otherwise(F.col("endDate"))
+        .alias("endDate"))
     result = with_current_flag(carried.unionByName(new_versions))
     return Scd2Result(dimension=result, rejected=rejected, new_versions=new_versions)
 
@@ -131,11 +151,12 @@ def run_scd2(spark: SparkSession, store_root: str | SnapshotStore, dim: DataFram
     done = store.version_of_batch(batch_id)
     if done is not None:
         return done
-    merged = scd2_merge(store.read(), updates)
+    distinct = store.properties().get("distinct", False)
+    merged = scd2_merge(store.read(), updates, dim_distinct=distinct)
     merged.rejected.write.mode("overwrite").parquet(f"{rejects_root}/{_safe(batch_id)}")
     if merged.new_versions.isEmpty():
         return store.commit_unchanged(batch_id) if version_unchanged else store.current_version()
-    return store.write(merged.dimension, batch_id=batch_id)
+    return store.write(merged.dimension, batch_id=batch_id, properties=DISTINCT_VERSION)
 
 
 def _safe(batch_id: str) -> str:

@@ -96,16 +96,26 @@ class SnapshotStore:
             raise FileNotFoundError(f"no committed version under {self.root}")
         version = self._next_free_version()
         manifest = {"version": version, "batch_id": batch_id, "parent": parent,
-                    "data_version": self.manifests()[parent].get("data_version", parent)}
+                    "data_version": self.manifests()[parent].get("data_version", parent),
+                    "properties": self.manifests()[parent].get("properties", {})}
         fs.write_text_atomically(self.spark, self._manifest_path(version), json.dumps(manifest))
         self.manifests()[version] = manifest
         return version
 
-    def write(self, df: DataFrame, batch_id: str, version: int | None = None) -> int:
+    def properties(self, version: int | None = None) -> dict:
+        """Properties recorded with a committed version (for instance ``unique_on``)."""
+        if version is None:
+            version = self.current_version()
+        return dict(self.manifests().get(version, {}).get("properties", {}))
+
+    def write(self, df: DataFrame, batch_id: str, version: int | None = None,
+              properties: dict | None = None) -> int:
         """Commit ``df`` as a new version produced by ``batch_id`` and return its number.
 
         If ``batch_id`` is already committed, nothing is written and its version is returned.
         An explicit ``version`` that already exists (committed or not) raises an error.
+        ``properties`` are recorded with the version, e.g. ``{"unique_on": [...]}`` when the
+        rows are known to be unique on those columns.
         """
         done = self.version_of_batch(batch_id)
         if done is not None:
@@ -115,7 +125,7 @@ class SnapshotStore:
         # errorifexists: a version folder is written once and never replaced.
         df.write.mode("errorifexists").parquet(self._version_path(version))
         manifest = {"version": version, "batch_id": batch_id,
-                    "parent": self.current_version()}
+                    "parent": self.current_version(), "properties": properties or {}}
         fs.write_text_atomically(self.spark, self._manifest_path(version), json.dumps(manifest))
         self.manifests()[version] = manifest
         return version

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.plans.address_history import UNION_COLUMNS
-from ledgerflow.plans.scd2 import scd2_merge, with_current_flag
+from ledgerflow.plans.scd2 import DISTINCT_VERSION, scd2_merge, with_current_flag
 from ledgerflow.sources.schemas import ADDRESS_UPDATES
 from ledgerflow.sources.snapshots import SnapshotStore
 
@@ -31,10 +31,11 @@ def start_address_scd2_stream(spark: SparkSession, updates_dir: str, store_root:
         tag = f"stream-batch-{batch_id}"
         if store.version_of_batch(tag) is not None:
             return
-        merged = scd2_merge(store.read(), batch)
+        merged = scd2_merge(store.read(), batch,
+                            dim_distinct=store.properties().get("distinct", False))
         merged.rejected.write.mode("overwrite").parquet(f"{rejects_dir}/batch_id={batch_id:08d}")
         if not merged.new_versions.isEmpty():
-            store.write(merged.dimension, batch_id=tag)
+            store.write(merged.dimension, batch_id=tag, properties=DISTINCT_VERSION)
 
     writer = updates.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(

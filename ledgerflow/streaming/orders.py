@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerflow.plans.order_changes import FROM_UPDATE, ORDER_COLUMNS, merge_candidates
+from ledgerflow.plans.order_changes import FROM_UPDATE, ORDER_COLUMNS, ORDER_KEY, merge_candidates
 from ledgerflow.sources.schemas import ORDER_STATE
 from ledgerflow.sources.snapshots import SnapshotStore
 
@@ -34,7 +34,9 @@ def start_order_upsert_stream(spark: SparkSession, updates_dir: str, store_root:
         tag = f"stream-batch-{batch_id}"
         if store.version_of_batch(tag) is not None:
             return
-        store.write(merge_candidates(store.read(), batch), batch_id=tag)
+        unique = store.properties().get("unique_on") == ORDER_KEY
+        store.write(merge_candidates(store.read(), batch, state_unique=unique), batch_id=tag,
+                    properties={"unique_on": ORDER_KEY})
 
     writer = updates.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(

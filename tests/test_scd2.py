@@ -111,3 +111,14 @@ def test_monthly_replay_equals_whole_batch(spark, sf001, tmp_path):
         map(tuple, whole.collect()), key=repr)
     # the dimension before the replay is still readable as version 0
     assert scd2.read_dimension(spark, store, 0).count() == history.count()
+
+
+def test_incremental_merge_equals_full_merge(spark, sf001):
+    history = read_table(spark, sf001, "address_history")
+    updates = read_table(spark, sf001, "address_updates")
+    first = scd2.scd2_merge(history, updates.where("month(effectiveDate) <= 8")).dimension
+    rest = updates.where("month(effectiveDate) > 8 OR effectiveDate IS NULL")
+    full = scd2.scd2_merge(first, rest).dimension
+    incremental = scd2.scd2_merge(first, rest, dim_distinct=True).dimension
+    assert sorted(map(tuple, incremental.collect()), key=repr) == sorted(
+        map(tuple, full.collect()), key=repr)

@@ -200,3 +200,14 @@ def test_overlap_counting_matches_pairs(spark):
         if opened > 1 or pairs or inverted or flags:
             expected[c] = (opened, pairs, inverted, flags)
     assert got == expected
+
+
+def test_incremental_upsert_equals_full(spark, sf001):
+    from ledgerflow.sources.tables import read_table
+    snapshot = read_table(spark, sf001, "order_snapshot")
+    updates = read_table(spark, sf001, "order_updates")
+    first = oc.merge_candidates(snapshot, updates.where("quantity % 2 = 0"))
+    rest = updates.where("quantity IS NULL OR quantity % 2 <> 0")
+    full = oc.merge_candidates(first, rest).collect()
+    incremental = oc.merge_candidates(first, rest, state_unique=True).collect()
+    assert sorted(map(tuple, incremental), key=repr) == sorted(map(tuple, full), key=repr)
