@@ -29,9 +29,21 @@ UPSERT_ORDER = [desc(FROM_UPDATE), desc("last_updated_date"), desc("quantity"),
 INCREMENTAL_KEY_LIMIT = 2_000_000
 
 
+def snapshot_rows_of_batch(snapshot: DataFrame, updates: DataFrame,
+                           key_limit: int = INCREMENTAL_KEY_LIMIT) -> DataFrame:
+    """The snapshot rows whose key occurs in ``updates`` -- the only rows a comparison with the
+    batch can match.  Taken with a broadcast of the batch keys (no shuffle of the snapshot)
+    when their count passes the check; otherwise the whole snapshot."""
+    keys = updates.select(*ORDER_KEY).distinct()
+    if bounded_row_count(keys, key_limit) is None:
+        return snapshot
+    return split_by_keys(snapshot, keys, ORDER_KEY)[0]
+
+
 def order_update_except(updates: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Distinct update rows that occur in the snapshot with no row equal in all six columns."""
-    return except_distinct(updates.select(*ORDER_COLUMNS), snapshot.select(*ORDER_COLUMNS))
+    candidates = snapshot_rows_of_batch(snapshot.select(*ORDER_COLUMNS), updates)
+    return except_distinct(updates.select(*ORDER_COLUMNS), candidates)
 
 
 def changed_rows_report(snapshot: DataFrame, updates: DataFrame,
@@ -59,6 +71,7 @@ def order_update_classification(updates: DataFrame, snapshot: DataFrame) -> Data
     ``new`` (no such row), ``unchanged`` (one equal in all columns), ``date_only`` (one equal in
     all but last_updated_date) or ``changed``."""
     u = updates.select(*ORDER_COLUMNS).distinct()
+    snapshot = snapshot_rows_of_batch(snapshot.select(*ORDER_COLUMNS), updates)
     five = ORDER_COLUMNS[:-1]
     flagged = _flag_join(u, snapshot, ORDER_KEY, "_known")
     flagged = _flag_join(flagged, snapshot, five, "_same_but_date")
