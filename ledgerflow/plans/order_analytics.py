@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.text import array_to_text
-from ledgerflow.operators.aggregates import rollup_sum, table_shape
+from ledgerflow.operators.aggregates import group_collect_set, rollup_sum, table_shape
 from ledgerflow.operators.joins import join_inner_using, join_self_aggregate
 from ledgerflow.operators.quality import all_null
 from ledgerflow.operators.selection import asc, desc, top_n
@@ -84,9 +84,7 @@ def contact_line_counts(lines: DataFrame, orders: DataFrame, customers: DataFram
 
 def contact_order_sets(lines: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
     per_order = enriched_orders(lines, orders, customers, ["contactname"])
-    return per_order.groupBy("contactname").agg(
-        F.array_sort(F.collect_set("orderid")).alias("list_orders")
-    )
+    return group_collect_set(per_order, ["contactname"], "orderid", "list_orders")
 
 
 def contact_order_sets_text(lines: DataFrame, orders: DataFrame,

@@ -224,3 +224,20 @@ def test_incremental_paths_fall_back_when_keys_exceed_limit(spark, orders):
     base, upd = orders
     merged = oc.merge_candidates(base, upd, state_unique=True, key_limit=1)
     assert sorted(tuple(r)[:6] for r in merged.collect()) == sorted([BASE[0], BASE[5]] + UPDATES)
+
+
+def test_grouped_operators(spark):
+    from ledgerflow.operators.aggregates import group_collect_set, group_count, group_max, rollup_sum
+    df = spark.createDataFrame([("a", 3), ("a", 1), ("a", 3), ("a", None), (None, 2), ("b", None)],
+                               "k STRING, v INT")
+    sets = {r[0]: r[1] for r in group_collect_set(df, ["k"], "v", "s").collect()}
+    assert sets == {"a": [1, 3], None: [2], "b": []}
+    counts = {r[0]: r[1] for r in group_count(df, ["k"], "v", "n").collect()}
+    assert counts == {"a": 3, None: 1, "b": 0}
+    distinct = {r[0]: r[1] for r in group_count(df, ["k"], "v", "n", distinct=True).collect()}
+    assert distinct == {"a": 2, None: 1, "b": 0}
+    maxima = {r[0]: r[1] for r in group_max(df, ["k"], "v").collect()}
+    assert maxima == {"a": 3, None: 2, "b": None}
+    rolled = {(r[0], r[2]): r[1] for r in rollup_sum(df, ["k"], "v", "total").collect()}
+    # level 0 holds the real NULL key; level 1 is the grand total
+    assert rolled == {("a", 0): 7, (None, 0): 2, ("b", 0): None, (None, 1): 9}
