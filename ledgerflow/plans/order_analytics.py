@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.text import array_to_text
 from ledgerflow.operators.aggregates import group_collect_set, rollup_sum, table_shape
 from ledgerflow.operators.joins import join_inner_using, join_self_aggregate
-from ledgerflow.operators.quality import all_null
+from ledgerflow.operators.quality import filter_all_null
 from ledgerflow.operators.selection import asc, desc, top_n
 from ledgerflow.sources.tables import read_table
 
@@ -148,8 +148,8 @@ def run_order_analytics(spark: SparkSession, source_root: str, output_root: str)
     """The order analytics job end to end.
 
     Reads accounts, orders and lines under their declared schemas; reports the shape of the
-    accounts and of the enriched lines and the number of enriched rows whose every column is
-    NULL (one pass over the joins for both); writes the order/product quantity rollup; and
+    accounts and of the enriched lines (counted from the per-order reduction) and the number of
+    enriched rows whose every column is NULL; writes the order/product quantity rollup; and
     writes the per-contact report (order lists as text, so any table format takes them).
     Returns the figures and the report as read back from ``output_root``.
     """
@@ -158,11 +158,11 @@ def run_order_analytics(spark: SparkSession, source_root: str, output_root: str)
     lines = read_table(spark, source_root, "order_details")
 
     acc = table_shape(customers).first()
+    shape = enriched_shape(lines, orders, customers).first()
+    # The all-NULL predicate reaches the scans (the join keys cannot be NULL in a match), so
+    # this count filters rows away before any join work.
     enriched = enrich_order_lines(lines, orders, customers)
-    stats = enriched.agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(all_null(enriched.columns)).alias("n_all_null"),
-    ).first()
+    all_null_rows = filter_all_null(enriched).count()
 
     rollup_path = f"{output_root}/order_product_rollup"
     report_path = f"{output_root}/contact_report"
@@ -170,8 +170,8 @@ def run_order_analytics(spark: SparkSession, source_root: str, output_root: str)
     order_analytics_report(lines, orders, customers).write.mode("overwrite").parquet(report_path)
     return OrderAnalyticsRun(
         accounts_rows=acc["n_rows"], accounts_cols=acc["n_cols"],
-        enriched_rows=stats["n_rows"], enriched_cols=len(enriched.columns),
-        enriched_all_null_rows=stats["n_all_null"],
+        enriched_rows=shape["n_rows"], enriched_cols=shape["n_cols"],
+        enriched_all_null_rows=all_null_rows,
         rollup_path=rollup_path, report_path=report_path,
         report=spark.read.parquet(report_path),
     )
