@@ -106,3 +106,37 @@ def test_snapshot_versions(spark, tmp_path):
 def test_range_split_is_plain_options():
     split = RangeSplit("customerid", 1, 1000, 8)
     assert (split.column, split.lower, split.upper, split.num_partitions) == ("customerid", 1, 1000, 8)
+
+
+def test_cancelled_write_leaves_previous_version_current(spark, tmp_path):
+    import threading
+    import time
+
+    from pyspark.sql import functions as F
+
+    store = SnapshotStore(spark, str(tmp_path / "store"))
+    store.initialize(spark.createDataFrame([(1, "a")], "id INT, v STRING"))
+    slow = spark.range(0, 200_000_000, numPartitions=64).select(
+        F.col("id").cast("int").alias("id"), F.sha2(F.col("id").cast("string"), 256).alias("v"))
+    sc = spark.sparkContext
+    failure = []
+
+    def run():
+        sc.setJobGroup("stoppable-write", "write to be stopped", interruptOnCancel=True)
+        try:
+            store.write(slow, batch_id="big")
+        except Exception as e:  # the cancelled job surfaces as an error in this thread
+            failure.append(e)
+
+    t = threading.Thread(target=run)
+    t.start()
+    time.sleep(3)
+    sc.cancelJobGroup("stoppable-write")
+    t.join()
+    assert failure, "the write should have been stopped"
+    fresh = SnapshotStore(spark, str(tmp_path / "store"))
+    assert fresh.current_version() == 0
+    assert rows(fresh.read()) == [(1, "a")]
+    small = spark.createDataFrame([(2, "b")], "id INT, v STRING")
+    assert fresh.write(small, batch_id="big") == 2      # the stopped folder 1 is never reused
+    assert rows(fresh.read()) == [(2, "b")]
