@@ -53,17 +53,21 @@ def with_current_flag(dim: DataFrame) -> DataFrame:
 
 
 def scd2_merge(dim: DataFrame, updates: DataFrame, dim_distinct: bool = False,
-               key_limit: int = INCREMENTAL_KEY_LIMIT) -> Scd2Result:
+               key_limit: int = INCREMENTAL_KEY_LIMIT,
+               batch_customers: int | None = None) -> Scd2Result:
     """Apply ``updates`` (customerId, address, effectiveDate) to ``dim`` as type 2 history.
 
     When ``dim`` is known to hold no repeated rows (every version this job writes) and the
     batch names at most ``key_limit`` customers, the dimension is split by a broadcast of
     those customers: only their versions go through the merge, and all other versions are
     carried over without any shuffle.  Otherwise the whole dimension is deduplicated and merged.
+    ``batch_customers``, when the caller already knows it, saves counting the batch's customers.
     """
     if dim_distinct:
         customers = updates.select(KEY).distinct()
-        if bounded_row_count(customers, key_limit) is not None:
+        known = batch_customers if batch_customers is not None else bounded_row_count(
+            customers, key_limit)
+        if known is not None and known <= key_limit:
             touched, untouched = split_by_keys(dim.select(*UNION_COLUMNS), customers, [KEY])
             part = _merge(touched, updates)
             return Scd2Result(dimension=part.dimension.unionByName(with_current_flag(untouched)),
@@ -136,7 +140,7 @@ def _merge(d: DataFrame, updates: DataFrame) -> Scd2Result:
 
 def run_scd2(spark: SparkSession, store_root: str | SnapshotStore, dim: DataFrame,
              updates: DataFrame, batch_id: str, rejects_root: str,
-             version_unchanged: bool = False) -> int:
+             version_unchanged: bool = False, batch_customers: int | None = None) -> int:
     """Apply an update batch to the stored dimension and commit the result as a new version.
 
     The store starts from ``dim`` as version 0.  Rejected updates are written with their
@@ -152,7 +156,8 @@ def run_scd2(spark: SparkSession, store_root: str | SnapshotStore, dim: DataFram
     if done is not None:
         return done
     distinct = store.properties().get("distinct", False)
-    merged = scd2_merge(store.read(), updates, dim_distinct=distinct)
+    merged = scd2_merge(store.read(), updates, dim_distinct=distinct,
+                        batch_customers=batch_customers)
     merged.rejected.write.mode("overwrite").parquet(f"{rejects_root}/{_safe(batch_id)}")
     if merged.new_versions.isEmpty():
         return store.commit_unchanged(batch_id) if version_unchanged else store.current_version()
@@ -164,10 +169,12 @@ def _safe(batch_id: str) -> str:
 
 
 def month_batches(updates: DataFrame) -> list:
-    """The calendar months (first days) of the updates' effective dates, NULL first, ascending.
-    Only the distinct months reach the driver."""
-    months = updates.select(F.trunc("effectiveDate", "month").alias("m")).distinct()
-    return [r["m"] for r in months.orderBy(F.col("m").asc_nulls_first()).collect()]
+    """(month, customers) of the updates: the calendar months (first days) of their effective
+    dates, NULL first, ascending, with the number of distinct customers updated in each.  One
+    aggregation; only one row per month reaches the driver."""
+    months = updates.groupBy(F.trunc("effectiveDate", "month").alias("m")).agg(
+        F.count_distinct(KEY).alias("n"))
+    return [(r["m"], r["n"]) for r in months.orderBy(F.col("m").asc_nulls_first()).collect()]
 
 
 def replay_monthly(spark: SparkSession, store_root: str, dim: DataFrame, updates: DataFrame,
@@ -180,11 +187,11 @@ def replay_monthly(spark: SparkSession, store_root: str, dim: DataFrame, updates
     store = SnapshotStore(spark, store_root)
     version = store.initialize(with_current_flag(dim.select(*UNION_COLUMNS)))
     month_col = F.trunc("effectiveDate", "month")
-    for month in month_batches(updates):
+    for month, customers in month_batches(updates):
         batch = updates.where(month_col.isNull() if month is None else month_col == F.lit(month))
         label = "undated" if month is None else month.strftime("%Y-%m")
         version = run_scd2(spark, store, dim, batch, f"{batch_prefix}-{label}", rejects_root,
-                           version_unchanged=True)
+                           version_unchanged=True, batch_customers=customers)
     return version
 
 
