@@ -34,3 +34,26 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder path under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{purpose}/{uuid.uuid4().hex}"
+
+
+def recommended_conf(total_cores: int, input_bytes: int | None = None) -> dict[str, str]:
+    """Session settings for running these jobs at scale.
+
+    Shuffle partitions start at the larger of three per core and one per 128 MiB of input
+    (adaptive execution then merges small ones), scans split files at 256 MiB, and skewed
+    join partitions are split at runtime.  Broadcasts stay with Spark's measured-size
+    threshold; the jobs broadcast explicitly only after a size check.
+    """
+    partitions = 3 * total_cores
+    if input_bytes:
+        partitions = max(partitions, input_bytes // (128 * 1024 * 1024))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.shuffle.partitions": str(int(partitions)),
+        "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+        "spark.sql.session.timeZone": "UTC",
+    }
