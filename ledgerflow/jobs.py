@@ -125,6 +125,11 @@ def orders_without_lines(spark: SparkSession, root: str) -> DataFrame:
     return orp.orders_without_lines(lines, orders)
 
 
+def order_line_issues(spark: SparkSession, root: str) -> DataFrame:
+    lines, orders, _ = _order_tables(spark, root)
+    return orp.order_line_issues(lines, orders, read_table(spark, root, "product_catalog"))
+
+
 def approx_distinct_customers_per_product(spark: SparkSession, root: str) -> DataFrame:
     lines, orders, _ = _order_tables(spark, root)
     return orp.approx_distinct_customers_per_product(lines, orders)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.joins import broadcast_if_bounded
 from ledgerflow.operators.selection import asc, desc, top_n
 from ledgerflow.plans.order_analytics import enriched_orders, lines_per_order
 
@@ -98,7 +99,52 @@ def approx_quantity_quantiles(lines: DataFrame, accuracy: int = QUANTILE_ACCURAC
                       F.col("q")[1].alias("q95"))
 
 
+# Largest catalog the line check broadcasts; beyond it, a shuffle join is used.
+CATALOG_BROADCAST_ROWS = 1_000_000
+
+
+def order_line_issues(lines: DataFrame, orders: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Order lines that the analytics would drop or miscount, each with every issue that
+    applies, joined by ';' in this order: missing_product, unknown_product (no catalog row),
+    missing_quantity, negative_quantity, unknown_order (no order header).  Repeated lines are
+    listed each time.  The catalog is broadcast after a size check; the order ids are reduced
+    to distinct values before the join."""
+    known_products = broadcast_if_bounded(
+        catalog.select(F.col("productid").alias("_known_product")).distinct(),
+        CATALOG_BROADCAST_ROWS)
+    known_orders = orders.select(F.col("orderid").alias("_known_order")).distinct()
+    flagged = (lines.select("orderid", "productid", "quantity")
+               .join(known_products, F.col("productid") == F.col("_known_product"), "left")
+               .join(known_orders, F.col("orderid") == F.col("_known_order"), "left"))
+    rules = [
+        ("missing_product", F.col("productid").isNull()),
+        ("unknown_product", F.col("productid").isNotNull() & F.col("_known_product").isNull()),
+        ("missing_quantity", F.col("quantity").isNull()),
+        ("negative_quantity", F.col("quantity") < 0),
+        ("unknown_order", F.col("_known_order").isNull()),
+    ]
+    issues = F.concat_ws(";", *[F.when(cond, F.lit(name)) for name, cond in rules])
+    return (flagged.select("orderid", "productid", "quantity", issues.alias("issues"))
+            .where(F.col("issues") != ""))
+
+
 # Reference SQL (DuckDB) for tests.
+ORDER_LINE_ISSUES_SQL = """
+SELECT * FROM (
+  SELECT d.orderid, d.productid, d.quantity,
+    concat_ws(';',
+      CASE WHEN d.productid IS NULL THEN 'missing_product' END,
+      CASE WHEN d.productid IS NOT NULL AND NOT EXISTS
+             (SELECT 1 FROM product_catalog p WHERE p.productid = d.productid)
+           THEN 'unknown_product' END,
+      CASE WHEN d.quantity IS NULL THEN 'missing_quantity' END,
+      CASE WHEN d.quantity < 0 THEN 'negative_quantity' END,
+      CASE WHEN NOT EXISTS (SELECT 1 FROM purchase_orders o WHERE o.orderid = d.orderid)
+           THEN 'unknown_order' END) AS issues
+  FROM order_details d) t
+WHERE issues <> ''
+"""
+
 _ENRICHED = """
 SELECT o.customerid, c.contactname, d.orderid, d.quantity, o.orderdate, c.country
 FROM order_details d JOIN purchase_orders o ON d.orderid = o.orderid
