@@ -91,7 +91,8 @@ def order_analytics_report(spark: SparkSession, root: str) -> DataFrame:
 
 def contact_counts_text_export(spark: SparkSession, root: str) -> DataFrame:
     counts = oa.contact_line_counts(*_order_tables(spark, root))
-    return exports.text_export(spark, counts, scratch_path(spark, "contact_counts_text"))
+    return exports.text_export(spark, counts, scratch_path(spark, "contact_counts_text"),
+                               mode="overwrite")
 
 
 # --- order reports ---------------------------------------------------------------------------
@@ -243,7 +244,7 @@ def address_history_review(spark: SparkSession, root: str) -> DataFrame:
     with history, and return the newest rows of every customer and address."""
     history, updates = _address_tables(spark, root)
     out = scratch_path(spark, "address_review")
-    exports.dimension_csv_export(spark, history, f"{out}/dimension_csv")
+    exports.dimension_csv_export(spark, history, f"{out}/dimension_csv", mode="overwrite")
     for row in ah.sort_rows_preview(history, updates):
         log.info("combined history: %s", row)
     ah.address_outer_reconcile(history, updates).write.parquet(f"{out}/reconciled")
@@ -268,7 +269,8 @@ def address_monthly_replay(spark: SparkSession, root: str) -> DataFrame:
 
 def dimension_csv_export(spark: SparkSession, root: str) -> DataFrame:
     history = read_table(spark, root, "address_history")
-    return exports.dimension_csv_export(spark, history, scratch_path(spark, "dimension_csv"))
+    return exports.dimension_csv_export(spark, history, scratch_path(spark, "dimension_csv"),
+                                        mode="overwrite")
 
 
 # --- data quality ----------------------------------------------------------------------------

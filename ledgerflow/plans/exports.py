@@ -10,11 +10,11 @@ from ledgerflow.sources.schemas import ADDRESS_HISTORY
 
 
 def dimension_csv_export(spark: SparkSession, dim: DataFrame, folder: str,
-                         single_file: bool = False) -> DataFrame:
-    """Write the address dimension as CSV with a header (overwriting ``folder``) and read it
-    back under the declared types.  NULL and empty text, blanks, quotes, commas and non-ASCII
-    text survive; ``single_file`` writes exactly one data file."""
-    files.csv_sink(dim, folder, header=True, mode="overwrite", single_file=single_file)
+                         single_file: bool = False, mode: str = "errorifexists") -> DataFrame:
+    """Write the address dimension as CSV with a header (save ``mode``; ``overwrite`` replaces
+    the folder) and read it back under the declared types.  NULL and empty text, blanks,
+    quotes, commas and non-ASCII text survive; ``single_file`` writes exactly one data file."""
+    files.csv_sink(dim, folder, header=True, mode=mode, single_file=single_file)
     return files.csv_scan_typed(spark, folder, ADDRESS_HISTORY, header=True)
 
 
@@ -35,10 +35,10 @@ def single_file_export(spark: SparkSession, df: DataFrame, folder: str) -> DataF
 
 
 def text_export(spark: SparkSession, df: DataFrame, folder: str, sep: str = ",",
-                null_token: str = "\\N") -> DataFrame:
-    """Write each row as one text line (NULL as ``null_token``), overwriting ``folder``, and
-    read the lines back."""
-    files.text_sink(df, folder, sep=sep, null_token=null_token, mode="overwrite")
+                null_token: str = "\\N", mode: str = "errorifexists") -> DataFrame:
+    """Write each row as one text line (NULL as ``null_token``) in save ``mode`` and read the
+    lines back."""
+    files.text_sink(df, folder, sep=sep, null_token=null_token, mode=mode)
     return files.text_scan(spark, folder)
 
 

@@ -166,8 +166,8 @@ def run_order_analytics(spark: SparkSession, source_root: str, output_root: str)
 
     rollup_path = f"{output_root}/order_product_rollup"
     report_path = f"{output_root}/contact_report"
-    order_product_rollup(lines).write.mode("overwrite").parquet(rollup_path)
-    order_analytics_report(lines, orders, customers).write.mode("overwrite").parquet(report_path)
+    order_product_rollup(lines).write.mode("errorifexists").parquet(rollup_path)
+    order_analytics_report(lines, orders, customers).write.mode("errorifexists").parquet(report_path)
     return OrderAnalyticsRun(
         accounts_rows=acc["n_rows"], accounts_cols=acc["n_cols"],
         enriched_rows=shape["n_rows"], enriched_cols=shape["n_cols"],

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from ledgerflow.operators.joins import bounded_row_count, null_safe_join, split_by_keys
 from ledgerflow.operators.selection import asc, desc, first_per_group
 from ledgerflow.plans.address_history import DIM_COLUMNS, KEY, UNION_COLUMNS, UPDATE_COLUMNS
+from ledgerflow.sources.files import attempt_folder
 from ledgerflow.sources.snapshots import SnapshotStore
 
 REJECT_COLUMNS = UPDATE_COLUMNS + ["reason"]
@@ -144,7 +145,7 @@ def run_scd2(spark: SparkSession, store_root: str | SnapshotStore, dim: DataFram
     """Apply an update batch to the stored dimension and commit the result as a new version.
 
     The store starts from ``dim`` as version 0.  Rejected updates are written with their
-    reasons under ``rejects_root/<batch_id>``.  A stopped run leaves the previous version
+    reasons under ``rejects_root/batch=<batch_id>/attempt=<id>``.  A stopped run leaves the previous version
     current; rerunning a committed batch writes nothing, and neither does a batch that
     changes nothing (every update rejected or equal to the address in force) -- unless
     ``version_unchanged`` asks for a version per batch, which then shares the previous
@@ -158,7 +159,7 @@ def run_scd2(spark: SparkSession, store_root: str | SnapshotStore, dim: DataFram
     distinct = store.properties().get("distinct", False)
     merged = scd2_merge(store.read(), updates, dim_distinct=distinct,
                         batch_customers=batch_customers)
-    merged.rejected.write.mode("overwrite").parquet(f"{rejects_root}/{_safe(batch_id)}")
+    merged.rejected.write.parquet(attempt_folder(rejects_root, f"batch={_safe(batch_id)}"))
     if merged.new_versions.isEmpty():
         return store.commit_unchanged(batch_id) if version_unchanged else store.current_version()
     return store.write(merged.dimension, batch_id=batch_id, properties=DISTINCT_VERSION)

@@ -8,6 +8,8 @@ the empty string is written as ``""``, blanks are kept, and quotes inside values
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,28 @@ CSV_READ_OPTIONS = {**CSV_ROUND_TRIP_OPTIONS, "emptyValue": ""}
 SAVE_MODES = ("overwrite", "append", "errorifexists", "ignore")
 
 
+def attempt_folder(root: str, batch: str) -> str:
+    """A new folder for one attempt at writing ``batch`` under ``root``.
+
+    Writers that may be rerun for the same batch (a replayed stream micro-batch, a restarted
+    job) write each attempt to its own folder and never replace an earlier one; readers take
+    one committed attempt per batch (``one_attempt_per_batch``).  A failed attempt leaves only
+    Spark's hidden temporary files, which readers skip.
+    """
+    # The "a" prefix keeps partition type inference from reading an id as a number.
+    return f"{root.rstrip('/')}/{batch}/attempt=a{uuid.uuid4().hex}"
+
+
+def one_attempt_per_batch(df: DataFrame, batch_column: str) -> DataFrame:
+    """Rows of ``df`` (read from attempt folders, with ``batch_column`` and ``attempt``
+    partition columns) from a single attempt per batch -- the smallest attempt id -- without
+    the ``attempt`` column.  Attempts of one batch hold the same rows."""
+    first = df.groupBy(batch_column).agg(F.min("attempt").alias("_first_attempt"))
+    kept = df.join(first, (df[batch_column] == first[batch_column])
+                   & (df["attempt"] == first["_first_attempt"]), "left_semi")
+    return kept.drop("attempt")
+
+
 def compact_output(df: DataFrame, n: int | None = None, shuffle: bool = False) -> DataFrame:
     """Set how many files a following write produces.
 
@@ -69,7 +93,7 @@ def csv_scan_typed(spark: SparkSession, path: str, schema: str, header: bool = F
     return reader.csv(path)
 
 
-def csv_sink(df: DataFrame, path: str, header: bool = True, mode: str = "overwrite",
+def csv_sink(df: DataFrame, path: str, header: bool = True, mode: str = "errorifexists",
              single_file: bool = False, **options: str) -> None:
     """Write ``df`` as CSV; values read back unchanged with ``csv_scan_typed``."""
     writer = compact_output(df, 1 if single_file else None, shuffle=True).write.mode(mode)
@@ -95,7 +119,7 @@ def render_lines(df: DataFrame, sep: str = ",", null_token: str = "\\N") -> Data
 
 
 def text_sink(df: DataFrame, path: str, sep: str = ",", null_token: str = "\\N",
-              mode: str = "overwrite") -> None:
+              mode: str = "errorifexists") -> None:
     """Write one line per row (see ``render_lines``); a single string column is written as is."""
     lines = df if df.columns == ["value"] else render_lines(df, sep, null_token)
     lines.write.mode(mode).option("lineSep", "\n").text(path)

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.plans.address_history import UNION_COLUMNS
 from ledgerflow.plans.scd2 import DISTINCT_VERSION, scd2_merge, with_current_flag
+from ledgerflow.sources.files import attempt_folder
 from ledgerflow.sources.schemas import ADDRESS_UPDATES
 from ledgerflow.sources.snapshots import SnapshotStore
 
@@ -33,7 +34,7 @@ def start_address_scd2_stream(spark: SparkSession, updates_dir: str, store_root:
             return
         merged = scd2_merge(store.read(), batch,
                             dim_distinct=store.properties().get("distinct", False))
-        merged.rejected.write.mode("overwrite").parquet(f"{rejects_dir}/batch_id={batch_id:08d}")
+        merged.rejected.write.parquet(attempt_folder(rejects_dir, f"batch_id={batch_id:08d}"))
         if not merged.new_versions.isEmpty():
             store.write(merged.dimension, batch_id=tag, properties=DISTINCT_VERSION)
 

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.operators.selection import desc, first_per_group
 from ledgerflow.plans.landing import HOLD_COLUMNS, LANDING_COLUMNS, accepted, route_landing
+from ledgerflow.sources.files import attempt_folder, one_attempt_per_batch
 from ledgerflow.sources.schemas import SALE_LANDING_RAW
 
 BATCH_COLUMN = "batch_id"
@@ -36,7 +37,7 @@ def landing_stream(spark: SparkSession, input_dir: str, max_files_per_trigger: i
 
 
 def _batch_folder(root: str, batch_id: int) -> str:
-    return f"{root}/{BATCH_COLUMN}={batch_id:08d}"
+    return attempt_folder(root, f"{BATCH_COLUMN}={batch_id:08d}")
 
 
 def start_routing_stream(spark: SparkSession, input_dir: str, accepted_dir: str, hold_dir: str,
@@ -45,16 +46,17 @@ def start_routing_stream(spark: SparkSession, input_dir: str, accepted_dir: str,
                          processing_time: str | None = None) -> StreamingQuery:
     """Route landing rows continuously: accepted rows (landing layout) under ``accepted_dir``,
     held rows (hold layout) under ``hold_dir``, one sub-folder per micro-batch.  A replayed
-    micro-batch overwrites its own folders, so each row is written exactly once."""
+    micro-batch writes a new attempt folder next to the earlier one; readers take one attempt
+    per micro-batch, so each row is read exactly once and nothing is ever deleted."""
     routed = route_landing(landing_stream(spark, input_dir, max_files_per_trigger))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            accepted(batch).select(*LANDING_COLUMNS).write.mode("overwrite").parquet(
+            accepted(batch).select(*LANDING_COLUMNS).write.parquet(
                 _batch_folder(accepted_dir, batch_id))
-            batch.where(F.col("Hold_Reason").isNotNull()).select(*HOLD_COLUMNS).write.mode(
-                "overwrite").parquet(_batch_folder(hold_dir, batch_id))
+            batch.where(F.col("Hold_Reason").isNotNull()).select(*HOLD_COLUMNS).write.parquet(
+                _batch_folder(hold_dir, batch_id))
         finally:
             batch.unpersist()
 
@@ -66,9 +68,10 @@ def start_routing_stream(spark: SparkSession, input_dir: str, accepted_dir: str,
 
 def read_routing_output(spark: SparkSession, accepted_dir: str, hold_dir: str) -> DataFrame:
     """Everything the routing stream wrote, in the hold layout (accepted rows: NULL reason)."""
-    acc = spark.read.parquet(accepted_dir).select(
+    acc = one_attempt_per_batch(spark.read.parquet(accepted_dir), BATCH_COLUMN).select(
         *LANDING_COLUMNS, F.lit(None).cast("string").alias("Hold_Reason"))
-    return acc.unionByName(spark.read.parquet(hold_dir).select(*HOLD_COLUMNS))
+    hold = one_attempt_per_batch(spark.read.parquet(hold_dir), BATCH_COLUMN)
+    return acc.unionByName(hold.select(*HOLD_COLUMNS))
 
 
 def start_daily_totals_stream(spark: SparkSession, input_dir: str, output_dir: str,
@@ -92,7 +95,7 @@ def start_daily_totals_stream(spark: SparkSession, input_dir: str, output_dir: s
                       "n_sales", "total_amount"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_folder(output_dir, batch_id))
+        batch.write.parquet(_batch_folder(output_dir, batch_id))
 
     writer = (totals.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint_dir))
@@ -103,6 +106,6 @@ def start_daily_totals_stream(spark: SparkSession, input_dir: str, output_dir: s
 
 def read_daily_totals(spark: SparkSession, output_dir: str) -> DataFrame:
     """Current totals: per (sale_day, currency) the value written by the latest micro-batch."""
-    written = spark.read.parquet(output_dir)
+    written = one_attempt_per_batch(spark.read.parquet(output_dir), BATCH_COLUMN)
     latest = first_per_group(written, ["sale_day", "Sale_Currency"], [desc(BATCH_COLUMN)])
     return latest.select("sale_day", "Sale_Currency", "n_sales", "total_amount")
