@@ -18,6 +18,7 @@ Applying a batch twice changes nothing the second time: every update is then eit
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -159,9 +160,20 @@ def run_scd2(spark: SparkSession, store_root: str | SnapshotStore, dim: DataFram
     distinct = store.properties().get("distinct", False)
     merged = scd2_merge(store.read(), updates, dim_distinct=distinct,
                         batch_customers=batch_customers)
-    merged.rejected.write.parquet(attempt_folder(rejects_root, f"batch={_safe(batch_id)}"))
-    if merged.new_versions.isEmpty():
-        return store.commit_unchanged(batch_id) if version_unchanged else store.current_version()
+    # The side output and the change check are independent jobs; run them side by side.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        side = pool.submit(merged.rejected.write.parquet,
+                           attempt_folder(rejects_root, f"batch={_safe(batch_id)}"))
+        unchanged = pool.submit(merged.new_versions.isEmpty)
+        side.result()
+        unchanged = unchanged.result()
+    if unchanged:
+        if not version_unchanged:
+            return store.current_version()
+        if distinct:
+            return store.commit_unchanged(batch_id)
+        # The parent still holds repeated rows: store the deduplicated dimension once, so the
+        # batches after it can take the incremental path.
     return store.write(merged.dimension, batch_id=batch_id, properties=DISTINCT_VERSION)
 
 
