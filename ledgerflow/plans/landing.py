@@ -8,6 +8,8 @@ NULL, and the hold rules then name every missing field of a row.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -67,10 +69,17 @@ def accepted(routed: DataFrame) -> DataFrame:
 def write_routed(routed: DataFrame, accepted_path: str, hold_path: str,
                  mode: str = "errorifexists") -> None:
     """Accepted rows to ``accepted_path`` with the seven landing columns, held rows to
-    ``hold_path`` with the eight hold columns.  Every row lands in exactly one output."""
-    accepted(routed).select(*LANDING_COLUMNS).write.mode(mode).parquet(accepted_path)
-    routed.where(F.col("Hold_Reason").isNotNull()).select(*HOLD_COLUMNS).write.mode(mode).parquet(
-        hold_path)
+    ``hold_path`` with the eight hold columns.  Every row lands in exactly one output.  The two
+    writes are independent jobs and run side by side."""
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        done = [
+            pool.submit(accepted(routed).select(*LANDING_COLUMNS).write.mode(mode).parquet,
+                        accepted_path),
+            pool.submit(routed.where(F.col("Hold_Reason").isNotNull()).select(*HOLD_COLUMNS)
+                        .write.mode(mode).parquet, hold_path),
+        ]
+        for d in done:
+            d.result()
 
 
 def read_routed(spark, accepted_path: str, hold_path: str) -> DataFrame:

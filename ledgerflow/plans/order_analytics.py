@@ -11,6 +11,7 @@ final per-contact aggregation combines map-side.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -157,17 +158,26 @@ def run_order_analytics(spark: SparkSession, source_root: str, output_root: str)
     orders = read_table(spark, source_root, "purchase_orders")
     lines = read_table(spark, source_root, "order_details")
 
-    acc = table_shape(customers).first()
-    shape = enriched_shape(lines, orders, customers).first()
-    # The all-NULL predicate reaches the scans (the join keys cannot be NULL in a match), so
-    # this count filters rows away before any join work.
     enriched = enrich_order_lines(lines, orders, customers)
-    all_null_rows = filter_all_null(enriched).count()
-
     rollup_path = f"{output_root}/order_product_rollup"
     report_path = f"{output_root}/contact_report"
-    order_product_rollup(lines).write.mode("errorifexists").parquet(rollup_path)
-    order_analytics_report(lines, orders, customers).write.mode("errorifexists").parquet(report_path)
+    # The four steps are independent Spark jobs; submitting them together lets the scheduler
+    # fill the cluster while any one of them is in a narrow stage.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        acc = pool.submit(lambda: table_shape(customers).first())
+        shape = pool.submit(lambda: enriched_shape(lines, orders, customers).first())
+        # The all-NULL predicate reaches the scans (the join keys cannot be NULL in a match),
+        # so this count filters rows away before any join work.
+        all_null_rows = pool.submit(lambda: filter_all_null(enriched).count())
+        writes = [
+            pool.submit(order_product_rollup(lines).write.mode("errorifexists").parquet,
+                        rollup_path),
+            pool.submit(order_analytics_report(lines, orders, customers).write
+                        .mode("errorifexists").parquet, report_path),
+        ]
+        acc, shape, all_null_rows = acc.result(), shape.result(), all_null_rows.result()
+        for w in writes:
+            w.result()
     return OrderAnalyticsRun(
         accounts_rows=acc["n_rows"], accounts_cols=acc["n_cols"],
         enriched_rows=shape["n_rows"], enriched_cols=shape["n_cols"],
