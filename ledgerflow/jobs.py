@@ -8,6 +8,7 @@ Jobs that write files put them in a fresh folder under the session's checkpoint
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -241,13 +242,20 @@ def address_version_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 def address_history_review(spark: SparkSession, root: str) -> DataFrame:
     """Store the dimension as CSV, list the combined history in date order, reconcile updates
-    with history, and return the newest rows of every customer and address."""
+    with history (three independent jobs, run side by side), and return the newest rows of
+    every customer and address."""
     history, updates = _address_tables(spark, root)
     out = scratch_path(spark, "address_review")
-    exports.dimension_csv_export(spark, history, f"{out}/dimension_csv", mode="overwrite")
-    for row in ah.sort_rows_preview(history, updates):
-        log.info("combined history: %s", row)
-    ah.address_outer_reconcile(history, updates).write.parquet(f"{out}/reconciled")
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        csv = pool.submit(exports.dimension_csv_export, spark, history, f"{out}/dimension_csv",
+                          mode="overwrite")
+        preview = pool.submit(ah.sort_rows_preview, history, updates)
+        reconciled = pool.submit(ah.address_outer_reconcile(history, updates).write.parquet,
+                                 f"{out}/reconciled")
+        csv.result()
+        reconciled.result()
+        for row in preview.result():
+            log.info("combined history: %s", row)
     return ah.address_history_latest_rows(history, updates)
 
 
