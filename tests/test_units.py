@@ -135,6 +135,7 @@ def test_leading_day_and_strict_dates(spark):
     df = spark.createDataFrame(rows, "v STRING")
     got = [r[0] for r in df.select(leading_day(F.col("v"))).collect()]
     assert got == [D("2024-05-01")] * 3 + [None] * 4
+    # A made-up landing record with an unreadable sale date.
     raw = spark.createDataFrame([("s1", None, None, None, "bad", None, None, "f", None)],
                                 SALE_LANDING_RAW)
     with pytest.raises(Exception, match="unreadable sale date: bad"):
@@ -151,6 +152,7 @@ def test_masking_and_array_text(spark):
 
 
 def test_hold_reasons_in_order(spark):
+    # Made-up landing records: one breaking every rule, one clean.
     rows = [("s1", "P1", "x", " ", "bad", "N/A", "EUR", "f1", dt.datetime(2024, 1, 1)),
             ("s2", "P1", "3", "V1", "2024-01-01 00:00:00", "1.5", "EUR", "f1", dt.datetime(2024, 1, 1))]
     routed = landing.route_landing(spark.createDataFrame(rows, SALE_LANDING_RAW)).collect()
