@@ -243,3 +243,19 @@ def test_grouped_operators(spark):
     rolled = {(r[0], r[2]): r[1] for r in rollup_sum(df, ["k"], "v", "total").collect()}
     # level 0 holds the real NULL key; level 1 is the grand total
     assert rolled == {("a", 0): 7, (None, 0): 2, ("b", 0): None, (None, 1): 9}
+
+
+@pytest.mark.parametrize("parts", [1, 3, 17])
+def test_results_ignore_input_partitioning(spark, sf001, parts):
+    from ledgerflow.plans import order_analytics as oa
+    from ledgerflow.sources.tables import read_table
+    snapshot = read_table(spark, sf001, "order_snapshot")
+    updates = read_table(spark, sf001, "order_updates")
+    lines = read_table(spark, sf001, "order_details")
+    base_upsert = sorted(map(tuple, oc.upsert_by_key(snapshot, updates).collect()), key=repr)
+    base_head = [tuple(r) for r in oa.rollup_sorted_head(lines).collect()]
+    got_upsert = sorted(map(tuple, oc.upsert_by_key(snapshot.repartition(parts),
+                                                     updates.repartition(parts)).collect()), key=repr)
+    got_head = [tuple(r) for r in oa.rollup_sorted_head(lines.repartition(parts)).collect()]
+    assert got_upsert == base_upsert
+    assert got_head == base_head
