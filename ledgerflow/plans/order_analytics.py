@@ -38,13 +38,15 @@ def order_line_order_join(lines: DataFrame, orders: DataFrame) -> DataFrame:
 def enrich_order_lines(lines: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
     """One row per matched order line with the order date and the customer's name and country.
 
-    Two inner joins: lines to orders on orderid, then to customers on the order's customerid.
+    Inner joins of lines to orders on orderid and of orders to customers on customerid.  The
+    orders are joined to their customers first and the lines last, so the largest table is
+    shuffled once (by orderid) and a customer with a large share of the orders skews an
+    order-sized join rather than a line-sized one.
     """
-    with_orders = join_inner_using(lines, orders.select("orderid", "customerid", "orderdate"),
-                                   "orderid")
-    enriched = join_inner_using(
-        with_orders, customers.select("customerid", "contactname", "country"), "customerid"
-    )
+    order_customers = join_inner_using(
+        orders.select("orderid", "customerid", "orderdate"),
+        customers.select("customerid", "contactname", "country"), "customerid")
+    enriched = join_inner_using(lines.select("orderid", "quantity"), order_customers, "orderid")
     return enriched.select(*ENRICHED_COLUMNS)
 
 
