@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.parsing import leading_day, strict_double, strict_int, strict_timestamp_ntz
 from ledgerflow.operators.joins import broadcast_if_bounded
 from ledgerflow.operators.selection import desc, first_per_group
+from ledgerflow.sources import files
 from ledgerflow.sources.schemas import HOLD_SCHEMA, LANDING_SCHEMA, column_names
 
 LANDING_COLUMNS = column_names(LANDING_SCHEMA)
@@ -67,26 +68,36 @@ def accepted(routed: DataFrame) -> DataFrame:
 
 
 def write_routed(routed: DataFrame, accepted_path: str, hold_path: str,
-                 mode: str = "errorifexists") -> None:
+                 mode: str = "errorifexists", file_format: str = "parquet") -> None:
     """Accepted rows to ``accepted_path`` with the seven landing columns, held rows to
     ``hold_path`` with the eight hold columns.  Every row lands in exactly one output.  The two
-    writes are independent jobs and run side by side."""
+    writes are independent jobs and run side by side.  ``file_format`` is ``parquet`` or
+    ``csv`` (with a header, read back under the declared layouts by ``read_routed``)."""
+    acc = accepted(routed).select(*LANDING_COLUMNS)
+    hold = routed.where(F.col("Hold_Reason").isNotNull()).select(*HOLD_COLUMNS)
+
+    def write(df: DataFrame, path: str) -> None:
+        if file_format == "csv":
+            files.csv_sink(df, path, header=True, mode=mode)
+        else:
+            df.write.mode(mode).parquet(path)
+
     with ThreadPoolExecutor(max_workers=2) as pool:
-        done = [
-            pool.submit(accepted(routed).select(*LANDING_COLUMNS).write.mode(mode).parquet,
-                        accepted_path),
-            pool.submit(routed.where(F.col("Hold_Reason").isNotNull()).select(*HOLD_COLUMNS)
-                        .write.mode(mode).parquet, hold_path),
-        ]
+        done = [pool.submit(write, acc, accepted_path), pool.submit(write, hold, hold_path)]
         for d in done:
             d.result()
 
 
-def read_routed(spark, accepted_path: str, hold_path: str) -> DataFrame:
+def read_routed(spark, accepted_path: str, hold_path: str,
+                file_format: str = "parquet") -> DataFrame:
     """Both outputs as one table in the hold layout (accepted rows have no reason)."""
-    acc = spark.read.parquet(accepted_path).select(
-        *LANDING_COLUMNS, F.lit(None).cast("string").alias("Hold_Reason"))
-    return acc.unionByName(spark.read.parquet(hold_path).select(*HOLD_COLUMNS))
+    if file_format == "csv":
+        acc = files.csv_scan_typed(spark, accepted_path, LANDING_SCHEMA, header=True)
+        hold = files.csv_scan_typed(spark, hold_path, HOLD_SCHEMA, header=True)
+    else:
+        acc, hold = spark.read.parquet(accepted_path), spark.read.parquet(hold_path)
+    acc = acc.select(*LANDING_COLUMNS, F.lit(None).cast("string").alias("Hold_Reason"))
+    return acc.unionByName(hold.select(*HOLD_COLUMNS))
 
 
 def hold_reason_summary(raw: DataFrame) -> DataFrame:

@@ -151,3 +151,19 @@ def test_attempt_folders_read_once(spark, tmp_path):
     back = one_attempt_per_batch(spark.read.parquet(root), "batch_id")
     assert sorted(tuple(r) for r in back.select("batch_id", "id").collect()) == [
         (1, 1), (1, 2), (2, 1), (2, 2)]
+
+
+def test_routed_landing_csv_round_trip(spark, tmp_path):
+    from ledgerflow.plans import landing
+    from ledgerflow.sources.schemas import SALE_LANDING_RAW
+    landed = dt.datetime(2024, 6, 1, 12, 0, 0)
+    # Made-up landing records: accepted, held for several reasons, text with commas and quotes.
+    raw = spark.createDataFrame([
+        ("s1", "P1", "2", "V1", "2024-06-01 10:00:00", "10.5", "EUR", "f1", landed),
+        ("s2", 'P"2', "x", " ", "bad", "N/A", "eur ", "f1", landed),
+        ("s3", "P3, big", "7", "V3", "2024-02-29 23:59:59", "1e-3", None, "f2", landed),
+    ], SALE_LANDING_RAW)
+    routed = landing.route_landing(raw)
+    acc, hold = str(tmp_path / "acc"), str(tmp_path / "hold")
+    landing.write_routed(routed, acc, hold, file_format="csv")
+    assert rows(landing.read_routed(spark, acc, hold, file_format="csv")) == rows(routed)
