@@ -22,3 +22,12 @@ def test_run_job_writes_result(spark, sf0001, tmp_path):
 
 def test_lists_jobs():
     assert "order_analytics_report" in cli.job_names()
+
+
+def test_route_landing_to_csv(spark, sf0001, tmp_path):
+    from ledgerflow.plans import landing
+    acc, hold = str(tmp_path / "acc"), str(tmp_path / "hold")
+    cli.main(["route-landing", "--source", sf0001, "--accepted", acc, "--hold", hold,
+              "--format", "csv"])
+    back = landing.read_routed(spark, acc, hold, file_format="csv")
+    assert back.count() == spark.read.parquet(f"{sf0001}/sale_landing.parquet").count()
