@@ -127,6 +127,10 @@ def orders_without_lines(spark: SparkSession, root: str) -> DataFrame:
     return orp.orders_without_lines(lines, orders)
 
 
+def orders_entered_late(spark: SparkSession, root: str) -> DataFrame:
+    return orp.orders_entered_late(read_table(spark, root, "purchase_orders"))
+
+
 def order_line_issues(spark: SparkSession, root: str) -> DataFrame:
     lines, orders, _ = _order_tables(spark, root)
     return orp.order_line_issues(lines, orders, read_table(spark, root, "product_catalog"))

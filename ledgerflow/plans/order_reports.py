@@ -128,7 +128,38 @@ def order_line_issues(lines: DataFrame, orders: DataFrame, catalog: DataFrame) -
             .where(F.col("issues") != ""))
 
 
+def orders_entered_late(orders: DataFrame, block_size: int = 1000,
+                        days_before: int = 60) -> DataFrame:
+    """Orders dated more than ``days_before`` days before the median date of their block of
+    order ids (ids ``k * block_size`` to ``(k + 1) * block_size - 1``): orders keyed in long
+    after they were placed, which shift monthly figures.  The medians come from one
+    aggregation over the blocks, so no ordering over all orders is needed."""
+    o = orders.where(F.col("orderdate").isNotNull()).select(
+        "orderid", "customerid", "orderdate",
+        F.floor(F.col("orderid") / block_size).alias("block"),
+        F.unix_date("orderdate").alias("day"))
+    medians = o.groupBy("block").agg(
+        F.percentile_approx("day", 0.5, QUANTILE_ACCURACY).alias("median_day"))
+    flagged = o.join(medians, "block").where(F.col("day") < F.col("median_day") - days_before)
+    return flagged.select(
+        "orderid", "customerid", "orderdate",
+        F.date_from_unix_date("median_day").alias("block_median_date"),
+        (F.col("median_day") - F.col("day")).alias("days_before"))
+
+
 # Reference SQL (DuckDB) for tests.
+ORDERS_ENTERED_LATE_SQL = """
+WITH o AS (
+  SELECT orderid, customerid, orderdate, floor(orderid / 1000) AS block,
+         CAST(orderdate - DATE '1970-01-01' AS INTEGER) AS day
+  FROM purchase_orders WHERE orderdate IS NOT NULL),
+m AS (SELECT block, quantile_disc(day, 0.5) AS median_day FROM o GROUP BY block)
+SELECT o.orderid, o.customerid, o.orderdate,
+       CAST(DATE '1970-01-01' + m.median_day AS DATE) AS block_median_date,
+       m.median_day - o.day AS days_before
+FROM o JOIN m USING (block) WHERE o.day < m.median_day - 60
+"""
+
 ORDER_LINE_ISSUES_SQL = """
 SELECT * FROM (
   SELECT d.orderid, d.productid, d.quantity,
