@@ -208,15 +208,37 @@ def address_dimension_validation(history: DataFrame) -> DataFrame:
 def address_version_gaps(history: DataFrame) -> DataFrame:
     """Days without a valid address between a customer's consecutive versions: a closed
     version whose end is before the next version's start.  Versions are the distinct rows
-    ordered by start (NULL first), then end (NULL last), then address."""
+    ordered by start (NULL first), then end (NULL last), then address (NULL first).
+
+    The successor of a version is either the next version with the same start, or -- for the
+    last version of a start day -- the first version of the next start day.  So the window
+    runs over a customer's distinct start days only (bounded by the calendar), and the versions
+    sharing a start day meet their group's last version through a one-row-per-group join.
+    """
     d = history.select(*UNION_COLUMNS).distinct()
-    w = Window.partitionBy(KEY).orderBy(F.col("effectiveDate").asc_nulls_first(),
-                                        F.col("endDate").asc_nulls_last(),
-                                        F.col("address").asc_nulls_first())
-    nxt = d.withColumn("next_start", F.lead("effectiveDate").over(w))
-    gaps = nxt.where(F.col("endDate").isNotNull() & (F.col("endDate") < F.col("next_start")))
-    return gaps.select(KEY, F.col("endDate").alias("gap_start"), F.col("next_start").alias("gap_end"),
-                       F.datediff("next_start", "endDate").alias("gap_days"))
+    # Per start day: the last version's end (NULL if any version of the day is open, since
+    # NULL ends sort last) and its address (the greatest among versions with that end).
+    last = (d.groupBy(KEY, "effectiveDate")
+            .agg(F.max(F.struct(F.col("endDate").isNull().alias("open"),
+                                F.col("endDate").alias("end"),
+                                F.col("address").isNotNull().alias("has_address"),
+                                F.col("address").alias("address"))).alias("_last")))
+    days = Window.partitionBy(KEY).orderBy(F.col("effectiveDate").asc_nulls_first())
+    last = last.select(KEY, "effectiveDate", F.col("_last.end").alias("_last_end"),
+                       F.col("_last.address").alias("_last_address"),
+                       F.lead("effectiveDate").over(days).alias("_next_day"))
+    # The last version of each day is followed by the next day's first version.
+    after_day = last.where(F.col("_last_end") < F.col("_next_day")).select(
+        KEY, F.col("_last_end").alias("gap_start"), F.col("_next_day").alias("gap_end"))
+    # Any other version is followed by one with the same start.
+    within_day = (null_safe_join(d.where(F.col("endDate") < F.col("effectiveDate")), last,
+                                 [KEY, "effectiveDate"], "inner")
+                  .where(~(F.col("endDate").eqNullSafe(F.col("_last_end"))
+                           & F.col("address").eqNullSafe(F.col("_last_address"))))
+                  .select(KEY, F.col("endDate").alias("gap_start"),
+                          F.col("effectiveDate").alias("gap_end")))
+    gaps = after_day.unionByName(within_day)
+    return gaps.withColumn("gap_days", F.datediff("gap_end", "gap_start"))
 
 
 # Reference SQL (DuckDB) for tests.

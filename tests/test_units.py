@@ -259,3 +259,24 @@ def test_results_ignore_input_partitioning(spark, sf001, parts):
     got_head = [tuple(r) for r in oa.rollup_sorted_head(lines.repartition(parts)).collect()]
     assert got_upsert == base_upsert
     assert got_head == base_head
+
+
+def test_version_gaps_match_sorted_pairs(spark):
+    rnd = random.Random(5)
+    days = [None] + [D(f"2020-01-{d:02d}") for d in range(1, 12)]
+    rows = [(c, rnd.choice(["A", "B", "C", None]), rnd.choice(days), rnd.choice(days), None)
+            for c in range(30) for _ in range(rnd.randint(1, 7))]
+    df = spark.createDataFrame(rows, ADDRESS_HISTORY)
+    got = sorted(tuple(r) for r in ah.address_version_gaps(df).collect())
+
+    def order(r):
+        return (r[2] is not None, r[2] or dt.date.min, r[3] is None, r[3] or dt.date.min,
+                r[1] is not None, r[1] or "")
+
+    expected = []
+    for c in range(30):
+        vs = sorted({r[:4] for r in rows if r[0] == c}, key=order)
+        for a, b in zip(vs, vs[1:]):
+            if a[3] is not None and b[2] is not None and a[3] < b[2]:
+                expected.append((c, a[3], b[2], (b[2] - a[3]).days))
+    assert got == sorted(expected)
