@@ -41,43 +41,53 @@ def _order_state_tables(spark: SparkSession, root: str):
 # --- order analytics -------------------------------------------------------------------------
 
 def enriched_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every matched order line with its order date and customer name and country."""
     return oa.enrich_order_lines(*_order_tables(spark, root))
 
 
 def enriched_shape(spark: SparkSession, root: str) -> DataFrame:
+    """Row and column count of the enriched order lines."""
     return oa.enriched_shape(*_order_tables(spark, root))
 
 
 def order_line_order_join(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines joined to their order headers on order id."""
     lines, orders, _ = _order_tables(spark, root)
     return oa.order_line_order_join(lines, orders)
 
 
 def order_product_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Quantity per order and product, per order and overall, with the grouping level."""
     return oa.order_product_rollup(read_table(spark, root, "order_details"))
 
 
 def rollup_sorted_head(spark: SparkSession, root: str) -> DataFrame:
+    """First twenty rollup rows: grand total first, each subtotal after its products."""
     return oa.rollup_sorted_head(read_table(spark, root, "order_details"))
 
 
 def contact_order_sets(spark: SparkSession, root: str) -> DataFrame:
+    """Each contact name's distinct order ids, sorted."""
     return oa.contact_order_sets(*_order_tables(spark, root))
 
 
 def contact_order_sets_text(spark: SparkSession, root: str) -> DataFrame:
+    """Each contact name's distinct order ids as '[id,id,...]' text."""
     return oa.contact_order_sets_text(*_order_tables(spark, root))
 
 
 def contact_line_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Each contact name's number of order lines."""
     return oa.contact_line_counts(*_order_tables(spark, root))
 
 
 def contact_count_self_join(spark: SparkSession, root: str) -> DataFrame:
+    """Per-contact line counts joined to themselves on contact name."""
     return oa.contact_count_self_join(*_order_tables(spark, root))
 
 
 def top_contacts_by_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The five contact names with the most order lines."""
     return oa.top_contacts_by_lines(*_order_tables(spark, root))
 
 
@@ -91,6 +101,7 @@ def order_analytics_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def contact_counts_text_export(spark: SparkSession, root: str) -> DataFrame:
+    """Per-contact line counts written as text lines and read back."""
     counts = oa.contact_line_counts(*_order_tables(spark, root))
     return exports.text_export(spark, counts, scratch_path(spark, "contact_counts_text"),
                                mode="overwrite")
@@ -99,65 +110,78 @@ def contact_counts_text_export(spark: SparkSession, root: str) -> DataFrame:
 # --- order reports ---------------------------------------------------------------------------
 
 def country_quantity_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Lines, orders, customers and quantity per customer country."""
     return orp.country_quantity_summary(*_order_tables(spark, root))
 
 
 def product_quantity_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty products with the largest ordered quantity, with catalog code and name."""
     return orp.product_quantity_ranking(read_table(spark, root, "order_details"),
                                         read_table(spark, root, "product_catalog"))
 
 
 def monthly_order_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, lines and quantity per month of order date."""
     lines, orders, _ = _order_tables(spark, root)
     return orp.monthly_order_volume(lines, orders)
 
 
 def customer_order_span(spark: SparkSession, root: str) -> DataFrame:
+    """Per ordering customer: orders, first and last order date, contact name."""
     return orp.customer_order_span(read_table(spark, root, "purchase_orders"),
                                    read_table(spark, root, "customer_accounts"))
 
 
 def orphan_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Order ids of lines without an order header, with line count and quantity."""
     lines, orders, _ = _order_tables(spark, root)
     return orp.orphan_order_lines(lines, orders)
 
 
 def orders_without_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Order headers that have no order line."""
     lines, orders, _ = _order_tables(spark, root)
     return orp.orders_without_lines(lines, orders)
 
 
 def orders_entered_late(spark: SparkSession, root: str) -> DataFrame:
+    """Orders dated long before the other orders of their id block."""
     return orp.orders_entered_late(read_table(spark, root, "purchase_orders"))
 
 
 def order_line_issues(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines with missing or unknown products, bad quantities or no order header."""
     lines, orders, _ = _order_tables(spark, root)
     return orp.order_line_issues(lines, orders, read_table(spark, root, "product_catalog"))
 
 
 def approx_distinct_customers_per_product(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct customers per product."""
     lines, orders, _ = _order_tables(spark, root)
     return orp.approx_distinct_customers_per_product(lines, orders)
 
 
 def approx_quantity_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Per product: exact line count, approximate median and 95th percentile quantity."""
     return orp.approx_quantity_quantiles(read_table(spark, root, "order_details"))
 
 
 # --- order changes ---------------------------------------------------------------------------
 
 def order_update_except(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct update rows equal to no stored order row."""
     snapshot, updates = _order_state_tables(spark, root)
     return oc.order_update_except(updates, snapshot)
 
 
 def order_update_classification(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct update row labelled new, unchanged, date_only or changed."""
     snapshot, updates = _order_state_tables(spark, root)
     return oc.order_update_classification(updates, snapshot)
 
 
 def order_change_report(spark: SparkSession, root: str) -> DataFrame:
+    """New or changed update rows as order number, quantity and cost, sorted."""
     snapshot, updates = _order_state_tables(spark, root)
     return oc.changed_rows_report(snapshot, updates)
 
@@ -180,12 +204,14 @@ def order_snapshot_versions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_snapshot_orc_export(spark: SparkSession, root: str) -> DataFrame:
+    """The stored orders written as ORC and read back."""
     snapshot = read_table(spark, root, "order_snapshot")
     return exports.orc_export(spark, snapshot, scratch_path(spark, "order_snapshot_orc"),
                               mode="errorifexists")
 
 
 def single_file_export(spark: SparkSession, root: str) -> DataFrame:
+    """The order headers written as one CSV file; rows and files read back."""
     orders = read_table(spark, root, "purchase_orders")
     return exports.single_file_export(spark, orders, scratch_path(spark, "single_file"))
 
@@ -193,54 +219,66 @@ def single_file_export(spark: SparkSession, root: str) -> DataFrame:
 # --- address history -------------------------------------------------------------------------
 
 def address_union(spark: SparkSession, root: str) -> DataFrame:
+    """Address dimension rows followed by update rows with a NULL end date."""
     return ah.address_union(*_address_tables(spark, root))
 
 
 def address_latest_effective(spark: SparkSession, root: str) -> DataFrame:
+    """Latest effective date per customer and address over dimension and updates."""
     return ah.address_latest_effective(*_address_tables(spark, root))
 
 
 def address_outer_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    """One customer/address/date triple per address, newest date first."""
     return ah.address_outer_reconcile(*_address_tables(spark, root))
 
 
 def address_version_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Every combined row with its rank by date within customer and address."""
     return ah.address_version_rank(*_address_tables(spark, root))
 
 
 def address_update_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Updates that repeat a stored version exactly, with that version's end and flag."""
     history, updates = _address_tables(spark, root)
     return ah.address_update_matches(updates, history)
 
 
 def changed_current_addresses(spark: SparkSession, root: str) -> DataFrame:
+    """Updates whose address differs from a current stored address of the customer."""
     history, updates = _address_tables(spark, root)
     return ah.changed_current_addresses(updates, history)
 
 
 def scd2_staged_changes(spark: SparkSession, root: str) -> DataFrame:
+    """The staged change set of a type 2 merge (changed updates unkeyed, all updates keyed)."""
     history, updates = _address_tables(spark, root)
     return ah.scd2_staged_changes(updates, history)
 
 
 def address_history_sorted(spark: SparkSession, root: str) -> DataFrame:
+    """The address dimension sorted by customer, then date with unknown starts first."""
     return ah.address_history_sorted(read_table(spark, root, "address_history"))
 
 
 def current_addresses(spark: SparkSession, root: str) -> DataFrame:
+    """Each customer's current address from the open versions."""
     return ah.current_addresses(read_table(spark, root, "address_history"))
 
 
 def point_in_time_order_address(spark: SparkSession, root: str) -> DataFrame:
+    """Every order with the customer address valid on its order date."""
     return ah.point_in_time_order_address(read_table(spark, root, "purchase_orders"),
                                           read_table(spark, root, "address_history"))
 
 
 def address_dimension_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Customers whose versions break the dimension's rules, with counts per rule."""
     return ah.address_dimension_validation(read_table(spark, root, "address_history"))
 
 
 def address_version_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Days without a valid address between consecutive versions of a customer."""
     return ah.address_version_gaps(read_table(spark, root, "address_history"))
 
 
@@ -264,6 +302,7 @@ def address_history_review(spark: SparkSession, root: str) -> DataFrame:
 
 
 def address_history_scd2(spark: SparkSession, root: str) -> DataFrame:
+    """The dimension after applying the update batch as type 2 history."""
     history, updates = _address_tables(spark, root)
     out = scratch_path(spark, "address_scd2")
     version = scd2.run_scd2(spark, f"{out}/dimension", history, updates,
@@ -272,6 +311,7 @@ def address_history_scd2(spark: SparkSession, root: str) -> DataFrame:
 
 
 def address_monthly_replay(spark: SparkSession, root: str) -> DataFrame:
+    """The dimension after applying the updates month by month, one version per month."""
     history, updates = _address_tables(spark, root)
     out = scratch_path(spark, "address_monthly")
     version = scd2.replay_monthly(spark, f"{out}/dimension", history, updates,
@@ -280,6 +320,7 @@ def address_monthly_replay(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dimension_csv_export(spark: SparkSession, root: str) -> DataFrame:
+    """The address dimension written as CSV with a header and read back."""
     history = read_table(spark, root, "address_history")
     return exports.dimension_csv_export(spark, history, scratch_path(spark, "dimension_csv"),
                                         mode="overwrite")
@@ -288,32 +329,39 @@ def dimension_csv_export(spark: SparkSession, root: str) -> DataFrame:
 # --- data quality ----------------------------------------------------------------------------
 
 def all_null_customer_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Customer accounts whose descriptive columns are all NULL."""
     return qc.all_null_customer_fields(read_table(spark, root, "customer_accounts"))
 
 
 def address_uniqueness_check(spark: SparkSession, root: str) -> DataFrame:
+    """Address, postal code and city combinations shared by several accounts."""
     return qc.address_uniqueness_check(read_table(spark, root, "customer_accounts"))
 
 
 def one_customer_per_country(spark: SparkSession, root: str) -> DataFrame:
+    """Per country, the account with the smallest id."""
     return qc.one_customer_per_country(read_table(spark, root, "customer_accounts"))
 
 
 def address_word_masking(spark: SparkSession, root: str) -> DataFrame:
+    """Customer addresses with every run of word characters masked by a dot."""
     return qc.address_word_masking(read_table(spark, root, "customer_accounts"))
 
 
 def customer_namesakes(spark: SparkSession, root: str) -> DataFrame:
+    """Contact names held by more than one customer account."""
     return qc.customer_namesakes(read_table(spark, root, "customer_accounts"))
 
 
 def column_null_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, NULLs and distinct values of every column of every source table."""
     return qc.column_null_profile(spark, root)
 
 
 # --- landing ---------------------------------------------------------------------------------
 
 def landing_typed_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Landing rows typed under the landing layout; unreadable values NULL."""
     return landing.type_landing(read_table(spark, root, "sale_landing"))
 
 
@@ -327,37 +375,46 @@ def landing_hold_routing(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hold_reason_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Routed landing rows per landing file and hold reason."""
     return landing.hold_reason_summary(read_table(spark, root, "sale_landing"))
 
 
 def landing_sale_latest_version(spark: SparkSession, root: str) -> DataFrame:
+    """The most recently landed accepted version of every sale."""
     return landing.landing_sale_latest_version(read_table(spark, root, "sale_landing"))
 
 
 def landing_daily_currency_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted sales count and amount per sale day and currency."""
     return landing.landing_daily_currency_totals(read_table(spark, root, "sale_landing"))
 
 
 def landing_unknown_products(spark: SparkSession, root: str) -> DataFrame:
+    """Landing product codes that match no catalog code."""
     return landing.landing_unknown_products(read_table(spark, root, "sale_landing"),
                                             read_table(spark, root, "product_catalog"))
 
 
 def landing_duplicate_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Sale ids landed more than once, with versions and landing times."""
     return landing.landing_duplicate_sales(read_table(spark, root, "sale_landing"))
 
 
 def landing_late_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Landing rows that arrived over a day late or are dated after landing."""
     return landing.landing_late_rows(read_table(spark, root, "sale_landing"))
 
 
 def landing_file_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per landing file: rows, accepted and held rows, sales, times, late rows."""
     return landing.landing_file_summary(read_table(spark, root, "sale_landing"))
 
 
 def sale_day_parse(spark: SparkSession, root: str) -> DataFrame:
+    """The day at the start of each sale date as a date, NULL when unreadable."""
     return landing.sale_day_parse(read_table(spark, root, "sale_landing"))
 
 
 def approx_landing_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Per currency: accepted sales count and approximate amount quartiles."""
     return landing.approx_amount_quantiles(read_table(spark, root, "sale_landing"))
