@@ -152,8 +152,9 @@ def address_dimension_validation(history: DataFrame) -> DataFrame:
     customer, all n(n-1)/2 pairs overlap except the ordered pairs (j, i) where j ends no later
     than i starts, and those are counted by one sorted sweep over the start and end days.  An
     inverted version can only overlap a proper version that spans it, found by a range join
-    between the distinct intervals of the (rare) inverted versions and of the proper ones.  The sweep window holds at most two rows per
-    distinct day of a customer, so its size is bounded by the calendar, not by the data.
+    between the distinct intervals of the (rare) inverted versions and of the proper ones.
+    The sweep window holds at most two rows per distinct day of a customer, so its size is
+    bounded by the calendar, not by the data.
     """
     d = history.select(*DIM_COLUMNS).distinct()
     d = d.withColumn("_s", _day("effectiveDate", _MINUS_INFINITY)).withColumn(

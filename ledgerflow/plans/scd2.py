@@ -146,10 +146,10 @@ def run_scd2(spark: SparkSession, store_root: str | SnapshotStore, dim: DataFram
     """Apply an update batch to the stored dimension and commit the result as a new version.
 
     The store starts from ``dim`` as version 0.  Rejected updates are written with their
-    reasons under ``rejects_root/batch=<batch_id>/attempt=<id>``.  A stopped run leaves the previous version
-    current; rerunning a committed batch writes nothing, and neither does a batch that
-    changes nothing (every update rejected or equal to the address in force) -- unless
-    ``version_unchanged`` asks for a version per batch, which then shares the previous
+    reasons under ``rejects_root/batch=<batch_id>/attempt=<id>``.  A stopped run leaves the
+    previous version current; rerunning a committed batch writes nothing, and neither does a
+    batch that changes nothing (every update rejected or equal to the address in force) --
+    unless ``version_unchanged`` asks for a version per batch, which then shares the previous
     version's files.  Returns the version holding the result.
     """
     store = store_root if isinstance(store_root, SnapshotStore) else SnapshotStore(spark, store_root)

@@ -2,8 +2,8 @@
 
 Writers take the save mode as an argument; ``compact_output`` controls how many files a write
 produces.  CSV options are chosen so that a write followed by a read gives back the same values:
-the empty string is written as ``""``, blanks are kept, and quotes inside values are doubled.  NULL is written as the token ``\\N`` (see
-``NULL_TOKEN``).
+the empty string is written as ``""``, blanks are kept, and quotes inside values are doubled.
+NULL is written as the token ``\\N`` (see ``NULL_TOKEN``).
 """
 
 from __future__ import annotations
