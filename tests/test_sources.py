@@ -167,3 +167,16 @@ def test_routed_landing_csv_round_trip(spark, tmp_path):
     acc, hold = str(tmp_path / "acc"), str(tmp_path / "hold")
     landing.write_routed(routed, acc, hold, file_format="csv")
     assert rows(landing.read_routed(spark, acc, hold, file_format="csv")) == rows(routed)
+
+
+def test_compact_output_and_plain_csv_read(spark, tmp_path):
+    from ledgerflow.sources import fs
+    df = spark.range(0, 1000, numPartitions=8).selectExpr("CAST(id AS STRING) AS a", "'x,y' AS b")
+    for n, shuffle in ((None, False), (3, False), (2, True)):
+        out = str(tmp_path / f"out_{n}_{shuffle}")
+        files.compact_output(df, n, shuffle).write.option("header", False).csv(out)
+        count = len(fs.data_files(spark, out))
+        assert count == (n or 8)
+        back = files.csv_scan_raw(spark, out)
+        assert back.columns == ["_c0", "_c1"] and back.count() == 1000
+        assert back.where("_c1 = 'x,y'").count() == 1000
