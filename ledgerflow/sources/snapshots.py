@@ -16,6 +16,10 @@ committed returns the existing version instead of writing a new one, which makes
 replays of a finished batch no-ops.  Versions are never overwritten: writing an existing
 version number fails.  A batch that leaves the table unchanged can be committed as a version
 that shares the files of the version before it (``commit_unchanged``), so no data is copied.
+
+A store has one writer at a time (one job or one streaming query); readers may run at any
+time.  Versions are never deleted by the store: how long old versions are kept is up to the
+operator of the storage.
 """
 
 from __future__ import annotations
