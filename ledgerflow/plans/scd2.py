@@ -146,14 +146,15 @@ def run_scd2(spark: SparkSession, store_root: str | SnapshotStore, dim: DataFram
     """Apply an update batch to the stored dimension and commit the result as a new version.
 
     The store starts from ``dim`` as version 0.  Rejected updates are written with their
-    reasons under ``rejects_root/batch=<batch_id>/attempt=<id>``.  A stopped run leaves the
-    previous version current; rerunning a committed batch writes nothing, and neither does a
-    batch that changes nothing (every update rejected or equal to the address in force) --
-    unless ``version_unchanged`` asks for a version per batch, which then shares the previous
+    reasons under ``rejects_root/batch=<batch_id>/attempt=<id>``.  Version 0 is the dimension
+    as given.  A stopped run leaves the previous version current; rerunning a committed batch
+    writes nothing, and neither does a batch that changes nothing (every update rejected or
+    equal to the address in force) once the stored dimension is in merged form -- unless
+    ``version_unchanged`` asks for a version per batch, which then shares the previous
     version's files.  Returns the version holding the result.
     """
     store = store_root if isinstance(store_root, SnapshotStore) else SnapshotStore(spark, store_root)
-    store.initialize(with_current_flag(dim.select(*UNION_COLUMNS)))
+    store.initialize(dim.select(*DIM_COLUMNS))
     done = store.version_of_batch(batch_id)
     if done is not None:
         return done
@@ -167,13 +168,11 @@ def run_scd2(spark: SparkSession, store_root: str | SnapshotStore, dim: DataFram
         unchanged = pool.submit(merged.new_versions.isEmpty)
         side.result()
         unchanged = unchanged.result()
-    if unchanged:
-        if not version_unchanged:
-            return store.current_version()
-        if distinct:
-            return store.commit_unchanged(batch_id)
-        # The parent still holds repeated rows: store the deduplicated dimension once, so the
-        # batches after it can take the incremental path.
+    if unchanged and distinct:
+        return store.commit_unchanged(batch_id) if version_unchanged else store.current_version()
+    # Changed, or the current version is still the dimension as given (repeated rows, flags
+    # not derived from the end date): store the merged dimension, which the batches after it
+    # can merge incrementally.
     return store.write(merged.dimension, batch_id=batch_id, properties=DISTINCT_VERSION)
 
 
@@ -198,7 +197,7 @@ def replay_monthly(spark: SparkSession, store_root: str, dim: DataFrame, updates
     one batch applied first.  Reruns skip months already committed.  Returns the last version.
     """
     store = SnapshotStore(spark, store_root)
-    version = store.initialize(with_current_flag(dim.select(*UNION_COLUMNS)))
+    version = store.initialize(dim.select(*DIM_COLUMNS))
     month_col = F.trunc("effectiveDate", "month")
     for month, customers in month_batches(updates):
         batch = updates.where(month_col.isNull() if month is None else month_col == F.lit(month))

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerflow.plans.address_history import UNION_COLUMNS
-from ledgerflow.plans.scd2 import DISTINCT_VERSION, scd2_merge, with_current_flag
+from ledgerflow.plans.address_history import DIM_COLUMNS
+from ledgerflow.plans.scd2 import DISTINCT_VERSION, scd2_merge
 from ledgerflow.sources.files import attempt_folder
 from ledgerflow.sources.schemas import ADDRESS_UPDATES
 from ledgerflow.sources.snapshots import SnapshotStore
@@ -22,7 +22,7 @@ def start_address_scd2_stream(spark: SparkSession, updates_dir: str, store_root:
     ``rejects_dir``; replayed micro-batches change nothing.  Updates are applied in arrival
     order, so an update older than one already applied is rejected."""
     store = SnapshotStore(spark, store_root)
-    store.initialize(with_current_flag(dimension.select(*UNION_COLUMNS)))
+    store.initialize(dimension.select(*DIM_COLUMNS))
     reader = spark.readStream.schema(ADDRESS_UPDATES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -32,10 +32,10 @@ def start_address_scd2_stream(spark: SparkSession, updates_dir: str, store_root:
         tag = f"stream-batch-{batch_id}"
         if store.version_of_batch(tag) is not None:
             return
-        merged = scd2_merge(store.read(), batch,
-                            dim_distinct=store.properties().get("distinct", False))
+        distinct = store.properties().get("distinct", False)
+        merged = scd2_merge(store.read(), batch, dim_distinct=distinct)
         merged.rejected.write.parquet(attempt_folder(rejects_dir, f"batch_id={batch_id:08d}"))
-        if not merged.new_versions.isEmpty():
+        if not distinct or not merged.new_versions.isEmpty():
             store.write(merged.dimension, batch_id=tag, properties=DISTINCT_VERSION)
 
     writer = updates.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint_dir)

@@ -122,3 +122,24 @@ def test_incremental_merge_equals_full_merge(spark, sf001):
     incremental = scd2.scd2_merge(first, rest, dim_distinct=True).dimension
     assert sorted(map(tuple, incremental.collect()), key=repr) == sorted(
         map(tuple, full.collect()), key=repr)
+
+
+def test_batch_without_changes_on_fresh_store(spark, tmp_path):
+    dim = [(1, "A", d("2020-01-01"), None, None), (1, "A", d("2020-01-01"), None, None),
+           (2, "B", d("2019-01-01"), d("2020-01-01"), True)]
+    upd = [(1, "Z", None), (2, "B", d("2019-06-01"))]          # both rejected
+    store = str(tmp_path / "dim")
+    version = scd2.run_scd2(spark, store, spark.createDataFrame(dim, ADDRESS_HISTORY),
+                            spark.createDataFrame(upd, ADDRESS_UPDATES), "b1",
+                            str(tmp_path / "rejected"))
+    got = sorted(map(tuple, scd2.read_dimension(spark, store, version).collect()), key=repr)
+    assert got == sorted([(1, "A", d("2020-01-01"), None, True),
+                          (2, "B", d("2019-01-01"), d("2020-01-01"), False)], key=repr)
+    # version 0 is the dimension exactly as given
+    assert sorted(map(tuple, scd2.read_dimension(spark, store, 0).collect()), key=repr) == sorted(
+        dim, key=repr)
+    # the same batch again, under another id, adds no version
+    again = scd2.run_scd2(spark, store, spark.createDataFrame(dim, ADDRESS_HISTORY),
+                          spark.createDataFrame(upd, ADDRESS_UPDATES), "b2",
+                          str(tmp_path / "rejected"))
+    assert again == version
