@@ -7,6 +7,7 @@ Jobs that write files put them in a fresh folder under the session's checkpoint
 
 from __future__ import annotations
 
+import datetime
 import logging
 from concurrent.futures import ThreadPoolExecutor
 
@@ -277,6 +278,12 @@ def address_dimension_validation(spark: SparkSession, root: str) -> DataFrame:
     return ah.address_dimension_validation(read_table(spark, root, "address_history"))
 
 
+def address_dimension_as_of_year_end(spark: SparkSession, root: str) -> DataFrame:
+    """Each customer's address valid on 31 December 2023 (a year-end reporting snapshot)."""
+    return ah.address_dimension_as_of(read_table(spark, root, "address_history"),
+                                      datetime.date(2023, 12, 31))
+
+
 def address_version_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Days without a valid address between consecutive versions of a customer."""
     return ah.address_version_gaps(read_table(spark, root, "address_history"))

@@ -138,6 +138,20 @@ def point_in_time_order_address(orders: DataFrame, history: DataFrame) -> DataFr
     return best.select("orderid", "customerid", "orderdate", "address")
 
 
+def address_dimension_as_of(history: DataFrame, day) -> DataFrame:
+    """Each customer's address valid on ``day`` (a date): among the versions that start on or
+    before it (or have no start) and end after it (or are open), the latest start wins (NULL
+    lowest), then the smallest address (NULL lowest).  Customers without a valid version on
+    that day do not appear."""
+    d = F.lit(day).cast("date")
+    valid = history.where((F.col("effectiveDate").isNull() | (F.col("effectiveDate") <= d))
+                          & (F.col("endDate").isNull() | (F.col("endDate") > d)))
+    best = first_per_group(valid.select(*UPDATE_COLUMNS), [KEY],
+                           [desc("effectiveDate", nulls_first=False),
+                            asc("address", nulls_first=True)])
+    return best.select(KEY, "address", F.col("effectiveDate").alias("valid_from"))
+
+
 def _day(col: str, null_as: int) -> F.Column:
     return F.coalesce(F.unix_date(F.col(col)), F.lit(null_as))
 
@@ -255,6 +269,17 @@ SELECT customerId, endDate AS gap_start, next_start AS gap_end,
 FROM n WHERE endDate IS NOT NULL AND endDate < next_start
 """
 
+ADDRESS_DIMENSION_AS_OF_2023_12_31_SQL = """
+SELECT customerId, address, effectiveDate AS valid_from FROM (
+  SELECT customerId, address, effectiveDate,
+         row_number() OVER (PARTITION BY customerId
+                            ORDER BY effectiveDate DESC NULLS LAST, address ASC NULLS FIRST) AS rn
+  FROM address_history
+  WHERE (effectiveDate IS NULL OR effectiveDate <= DATE '2023-12-31')
+    AND (endDate IS NULL OR endDate > DATE '2023-12-31')) t
+WHERE rn = 1
+"""
+
 ADDRESS_UNION_SQL = """
 SELECT customerId, address, effectiveDate, endDate FROM address_history
 UNION ALL
