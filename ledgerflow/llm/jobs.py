@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import repeated_spans as spans
+from ledgerflow.llm import simhash
 
 
 def table(spark: SparkSession, source_root: str, name: str) -> DataFrame:
@@ -28,3 +29,14 @@ def repeated_text_removal(spark: SparkSession, source_root: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, source_root: str) -> DataFrame:
+    """Per document: SimHash of its 3-word shingles and the smallest id of its group (3 bits)."""
+    docs = table(spark, source_root, "documents").select("doc_id", "text")
+    out = simhash.near_duplicates(docs, words=3, radius=3)
+    return out.select(
+        "doc_id",
+        F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+        F.col("component").alias("component_id"),
+    )
