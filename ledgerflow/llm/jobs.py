@@ -6,17 +6,33 @@ whole table and returns one row per document, page, vector or piece.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.llm import packing, quality_neighbours, quality_rules, simhash, source_mixing
 from ledgerflow.llm import repeated_spans as spans
-from ledgerflow.llm import simhash
+from ledgerflow.llm.labelled import labelled_sample
+
+#: Training documents of each label, at most.
+SAMPLE = 1000
 
 
 def table(spark: SparkSession, source_root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_root}/{name}.parquet")
 
 
+def fold(folds: int) -> Column:
+    """A document's fold by checksum of its id, for holding documents out of training."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def token_ranks() -> str:
+    """The default vocabulary file, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
 def repeated_text_removal(spark: SparkSession, source_root: str) -> DataFrame:
     """Per document: bytes, bytes in 400-byte strings that also start elsewhere, and what is left."""
     docs = table(spark, source_root, "documents").select("doc_id", "text")
@@ -40,3 +56,33 @@ def near_duplicate_groups(spark: SparkSession, source_root: str) -> DataFrame:
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         F.col("component").alias("component_id"),
     )
+
+
+def source_mix(spark: SparkSession, source_root: str) -> DataFrame:
+    """Per document: its words and how many of them a mix of the sources takes (weights 5, 2, 1)."""
+    docs = table(spark, source_root, "documents").select("doc_id", "source", "text")
+    out = source_mixing.mix_sources(docs, weights=(5, 2, 1), share=1.5, most=2.0)
+    return out.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def quality_by_neighbours(spark: SparkSession, source_root: str) -> DataFrame:
+    """Per document: quality score by its nearest labelled documents; one fold in five is held out."""
+    docs = table(spark, source_root, "documents").select("doc_id", "text")
+    learned = table(spark, source_root, "labels").where(fold(5) != 0)
+    sample = labelled_sample(docs, learned, "quality", SAMPLE)
+    out = quality_neighbours.score_quality(docs, sample)
+    predicted = (F.col("score") >= 0.3).cast("int")
+    return out.select("doc_id", (fold(5) == 0).alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def token_packing(spark: SparkSession, source_root: str) -> DataFrame:
+    """Per piece of a document: its tokens and its place in a sequence of 2048 tokens."""
+    docs = table(spark, source_root, "documents").select("doc_id", "text")
+    return packing.pack_documents(docs, token_ranks(), capacity=2048)
+
+
+def quality_verdicts(spark: SparkSession, source_root: str) -> DataFrame:
+    """Per document: counted text properties, whether base rules fail it, and whether it is kept."""
+    docs = table(spark, source_root, "documents").select("doc_id", "text")
+    sample = labelled_sample(docs, table(spark, source_root, "labels"), "quality", SAMPLE)
+    return quality_rules.apply_rules(docs, sample).drop("text")

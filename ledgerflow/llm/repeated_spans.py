@@ -214,7 +214,7 @@ def marked(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Record
 
     held: list[pa.RecordBatch] = []
     for batch in batches:
-        for part in slices(batch, "body"):
+        for part in slices(batch, "body", INDEX_BYTES):
             held.append(part)
             if sum(x.column("body").nbytes for x in held) < INDEX_BYTES:
                 continue
@@ -325,11 +325,12 @@ def merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def remove_repeated_text(
-    docs: DataFrame, length: int = 400, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame, length: int = 400, id_column: str = "doc_id", text_column: str = "text", as_text: bool = False
 ) -> DataFrame:
     """``docs`` with ``removed`` (byte ranges that repeat, joined and in order) and ``kept``.
 
-    ``kept`` holds the remaining bytes, which can begin or end inside a character.  Null texts
+    ``kept`` holds the remaining bytes, which can begin or end inside a character; ``as_text``
+    drops such halves and returns text.  Null texts
     count as empty; texts under ``length`` bytes, having no such string, stay whole.  Repeated
     rows are copies of each other, so both lose their text.  Columns called ``removed`` or
     ``kept`` are replaced.
@@ -355,7 +356,9 @@ def remove_repeated_text(
             removed.append([{"start": a, "end": b} for a, b in zip(lo.tolist(), hi.tolist(), strict=True)])
             left.append(b"".join(body[a:b].tobytes() for a, b in zip(np.append(0, hi), np.append(lo, len(body)), strict=True)))
         spans_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-        return [pa.array(removed, spans_type), pa.array(left, pa.binary())]
+        if as_text:
+            left = [x.decode("utf-8", "ignore") for x in left]
+        return [pa.array(removed, spans_type), pa.array(left, pa.string() if as_text else pa.binary())]
 
-    added = StructType.fromDDL(f"removed {SPANS}, kept binary")
+    added = StructType.fromDDL(f"removed {SPANS}, kept {'string' if as_text else 'binary'}")
     return map_texts(rows, text_column, added, cut, [*kept, "_spans"]).drop("_spans")

@@ -19,7 +19,7 @@ BLANK = np.zeros(256, bool)
 BLANK[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 
 #: Text bytes handled at once; a longer text is handled alone.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 18
 
 BASE = 0x9E3779B97F4A7C15
 INVERSE_BASE = pow(BASE, -1, 1 << 64)
