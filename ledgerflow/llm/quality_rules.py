@@ -141,15 +141,16 @@ def train(sample: pd.DataFrame, buckets: int = BUCKETS) -> GramClassifier | None
     """Fit on four fifths of the sample and calibrate on the rest; None without both labels."""
     if sample["label"].nunique() < 2:
         return None
-    texts = Texts(pa.array(sample["text"], pa.string()))
     label = sample["label"].to_numpy(np.float64)
+    blocks = [(i, Texts(pa.array(sample["text"].iloc[i : i + 50], pa.string()))) for i in range(0, len(label), 50)]
     rows, columns, values = [], [], []
-    for owner, bucket in hashed_grams(texts, buckets):
-        key, counts = np.unique(owner * buckets + bucket, return_counts=True)
-        totals = np.bincount(owner, minlength=len(texts))
-        rows.append(key // buckets)
-        columns.append(key % buckets)
-        values.append(counts / totals[key // buckets])
+    for start, texts in blocks:
+        for owner, bucket in hashed_grams(texts, buckets):
+            key, counts = np.unique(owner * buckets + bucket, return_counts=True)
+            totals = np.bincount(owner, minlength=len(texts))
+            rows.append(start + key // buckets)
+            columns.append(key % buckets)
+            values.append(counts / totals[key // buckets])
     row, column, value = (np.concatenate(x) for x in (rows, columns, values))
     held = np.arange(len(label)) % 5 == 0
     if len(np.unique(label[held])) < 2 or len(np.unique(label[~held])) < 2:
@@ -158,7 +159,7 @@ def train(sample: pd.DataFrame, buckets: int = BUCKETS) -> GramClassifier | None
     position = np.cumsum(~held) - 1
     model = GramClassifier(*fit_logistic(position[row[used]], column[used], value[used], label[~held], buckets))
     if held.any():
-        score = model.raw(texts)[held]
+        score = np.concatenate([model.raw(texts) for _, texts in blocks])[held]
         scale = max(1e-9, float(np.abs(score).max()))
         at = np.arange(held.sum())
         slope, shift = fit_logistic(at, np.zeros(len(at), np.int64), score / scale, label[held], 1, 400, 1e-3)
