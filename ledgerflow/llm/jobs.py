@@ -11,12 +11,24 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import packing, quality_neighbours, quality_rules, simhash, source_mixing
+from ledgerflow.llm import (
+    cross_entropy,
+    language_id,
+    packing,
+    page_text,
+    quality_neighbours,
+    quality_rules,
+    simhash,
+    source_mixing,
+    top_vectors,
+)
 from ledgerflow.llm import repeated_spans as spans
 from ledgerflow.llm.labelled import labelled_sample
 
 #: Training documents of each label, at most.
 SAMPLE = 1000
+#: Documents that language identification learns from, at most.
+LANGUAGE_SAMPLE = 2000
 
 
 def table(spark: SparkSession, source_root: str, name: str) -> DataFrame:
@@ -86,3 +98,30 @@ def quality_verdicts(spark: SparkSession, source_root: str) -> DataFrame:
     docs = table(spark, source_root, "documents").select("doc_id", "text")
     sample = labelled_sample(docs, table(spark, source_root, "labels"), "quality", SAMPLE)
     return quality_rules.apply_rules(docs, sample).drop("text")
+
+
+def nearest_vectors(spark: SparkSession, source_root: str) -> DataFrame:
+    """The five rows of highest integer inner product for every fiftieth vector."""
+    vectors = table(spark, source_root, "embeddings").select("vec_id", "embedding")
+    return top_vectors.top_vectors(vectors, vectors.where("vec_id % 50 = 0"), k=5, scale=256)
+
+
+def closeness_to_good_text(spark: SparkSession, source_root: str) -> DataFrame:
+    """Per document: per-word losses under models of well-rated and of all text, and their difference."""
+    docs = table(spark, source_root, "documents").select("doc_id", "text")
+    return cross_entropy.score_documents(docs, table(spark, source_root, "labels").where("quality = 1"))
+
+
+def document_languages(spark: SparkSession, source_root: str) -> DataFrame:
+    """Per document: predicted language and its probability; one fold in three is held out."""
+    docs = table(spark, source_root, "documents").select("doc_id", "text", "lang")
+    sample = language_id.language_sample(docs.where(fold(3) != 1), LANGUAGE_SAMPLE)
+    out = language_id.identify_languages(docs.select("doc_id", "text"), sample)
+    return out.select("doc_id", (fold(3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def page_main_text(spark: SparkSession, source_root: str) -> DataFrame:
+    """Per page: the main text and its length in characters."""
+    pages = table(spark, source_root, "pages").select("page_id", "url", "html")
+    out = page_text.extract_text(pages)
+    return out.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
