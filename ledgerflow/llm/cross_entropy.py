@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerflow.llm.quality_rules import repeats
+from ledgerflow.llm.storage import stored
 from ledgerflow.llm.texts import SpanHashes, Texts, map_texts, mix, slices
 
 #: Classes of words and of word pairs, powers of two.
@@ -89,8 +90,9 @@ def score_documents(docs: DataFrame, target: DataFrame, id_column: str = "doc_id
     """
     wanted = target.select(F.col(id_column).alias("_wanted")).where("_wanted IS NOT NULL").distinct()
     rows = docs.select(F.col(id_column), F.col(text_column))
-    marked = rows.join(wanted, F.col(id_column) == F.col("_wanted"), "left")
-    marked = marked.select(id_column, text_column, F.col("_wanted").isNotNull().alias("is_target"))
+    # ids grow with the corpus, so they are merged by shuffle, and the texts are shuffled only once
+    marked = rows.join(wanted.hint("merge"), F.col(id_column) == F.col("_wanted"), "left")
+    marked = stored(marked.select(id_column, text_column, F.col("_wanted").isNotNull().alias("is_target")), "marked-texts")
     counts = gram_counts(marked, text_column).toArrow()
     kind, place = counts.column("kind").to_numpy(), counts.column("class").to_numpy()
     models = []
