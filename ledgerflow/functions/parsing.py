@@ -10,14 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Layouts accepted for the landing fields.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+# Layouts accepted for the landing fields (``\z`` is the very end; ``$`` would allow a line feed).
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 # Seconds stop at 59: Spark would roll a 60th second into the next minute.
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]$"
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]\z"
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # A day written yyyy-MM-dd at the start of the text, followed by its end, a blank or 'T'.
-LEADING_DAY = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})($| |T)"
+LEADING_DAY = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})(\z| |T)"
 
 
 def strict_int(col: Column) -> Column:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime
 import logging
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from ledgerflow.plans import order_reports as orp
 from ledgerflow.plans import quality_checks as qc
 from ledgerflow.plans import scd2
 from ledgerflow.session import scratch_path
-from ledgerflow.sources.tables import read_table
+from ledgerflow.sources.tables import read_table, write_bucketed_tables
 
 log = logging.getLogger(__name__)
 
@@ -101,6 +102,19 @@ def order_analytics_report(spark: SparkSession, root: str) -> DataFrame:
     return run.report
 
 
+def order_analytics_figures(spark: SparkSession, root: str) -> DataFrame:
+    """Sizes of the accounts and the enriched lines, and the count of all-NULL lines."""
+    return oa.order_analytics_figures(*_order_tables(spark, root))
+
+
+def bucketed_layout_enrichment(spark: SparkSession, root: str) -> DataFrame:
+    """The enriched order lines from tables stored bucketed by order, joined without a shuffle."""
+    names = ("order_details", "purchase_orders", "customer_accounts")
+    stored = write_bucketed_tables(spark, root, f"orders_{uuid.uuid4().hex}", buckets=64,
+                                   location=scratch_path(spark, "bucketed"), names=names)
+    return enriched_order_lines(spark, stored)
+
+
 def contact_counts_text_export(spark: SparkSession, root: str) -> DataFrame:
     """Per-contact line counts written as text lines and read back."""
     counts = oa.contact_line_counts(*_order_tables(spark, root))
@@ -121,6 +135,17 @@ def product_quantity_ranking(spark: SparkSession, root: str) -> DataFrame:
                                         read_table(spark, root, "product_catalog"))
 
 
+def category_revenue_report(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly lines, quantity and revenue per product category."""
+    lines, orders, _ = _order_tables(spark, root)
+    return orp.category_revenue_report(lines, orders, read_table(spark, root, "product_catalog"))
+
+
+def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many customers of each starting month order again in later months."""
+    return orp.customer_cohort_retention(read_table(spark, root, "purchase_orders"))
+
+
 def monthly_order_volume(spark: SparkSession, root: str) -> DataFrame:
     """Orders, lines and quantity per month of order date."""
     lines, orders, _ = _order_tables(spark, root)
@@ -289,8 +314,14 @@ def address_version_gaps(spark: SparkSession, root: str) -> DataFrame:
     return ah.address_version_gaps(read_table(spark, root, "address_history"))
 
 
+def address_outer_join(spark: SparkSession, root: str) -> DataFrame:
+    """Full outer join of address updates and history, with the unmatched rows of both."""
+    history, updates = _address_tables(spark, root)
+    return ah.address_outer_join(updates, history)
+
+
 def address_history_review(spark: SparkSession, root: str) -> DataFrame:
-    """Store the dimension as CSV, list the combined history in date order, reconcile updates
+    """Store the dimension as CSV, write the combined history in date order, reconcile updates
     with history (three independent jobs, run side by side), and return the newest rows of
     every customer and address."""
     history, updates = _address_tables(spark, root)
@@ -298,13 +329,11 @@ def address_history_review(spark: SparkSession, root: str) -> DataFrame:
     with ThreadPoolExecutor(max_workers=3) as pool:
         csv = pool.submit(exports.dimension_csv_export, spark, history, f"{out}/dimension_csv",
                           mode="overwrite")
-        preview = pool.submit(ah.sort_rows_preview, history, updates)
+        combined = pool.submit(ah.combined_history(history, updates).write.parquet, f"{out}/combined")
         reconciled = pool.submit(ah.address_outer_reconcile(history, updates).write.parquet,
                                  f"{out}/reconciled")
-        csv.result()
-        reconciled.result()
-        for row in preview.result():
-            log.info("combined history: %s", row)
+        for step in (csv, combined, reconciled):
+            step.result()
     return ah.address_history_latest_rows(history, updates)
 
 
@@ -381,6 +410,14 @@ def landing_hold_routing(spark: SparkSession, root: str) -> DataFrame:
     return landing.read_routed(spark, f"{out}/accepted", f"{out}/hold")
 
 
+def landing_routing_csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted and held landing rows written as CSV and read back under their layouts."""
+    out = scratch_path(spark, "landing_csv")
+    landing.write_routed(landing.route_landing(read_table(spark, root, "sale_landing")),
+                         f"{out}/accepted", f"{out}/hold", file_format="csv")
+    return landing.read_routed(spark, f"{out}/accepted", f"{out}/hold", file_format="csv")
+
+
 def hold_reason_summary(spark: SparkSession, root: str) -> DataFrame:
     """Routed landing rows per landing file and hold reason."""
     return landing.hold_reason_summary(read_table(spark, root, "sale_landing"))

@@ -4,8 +4,7 @@ Join keys appear once, first, in the output; NULL keys never match (except in
 ``join_changed_current``'s null-safe residual).  Spark chooses the physical join: a broadcast
 hash join when its size estimate (or, with adaptive execution, the measured shuffle size) of one
 side is under the broadcast threshold, otherwise a sort-merge join whose skewed partitions
-adaptive execution splits.  ``broadcast_if_bounded`` forces a broadcast only after checking the
-row count.
+adaptive execution splits.
 """
 
 from __future__ import annotations
@@ -20,26 +19,10 @@ from pyspark.sql import functions as F
 _join_tags = itertools.count()
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows, else leave it to a
-    shuffle join.  The check reads at most ``max_rows + 1`` rows."""
-    return F.broadcast(df) if bounded_row_count(df, max_rows) is not None else df
-
-
-def bounded_row_count(df: DataFrame, max_rows: int) -> int | None:
-    """Rows of ``df`` if at most ``max_rows``, else None (reads at most ``max_rows + 1``)."""
-    n = df.limit(max_rows + 1).count()
-    return n if n <= max_rows else None
-
-
 def split_by_keys(df: DataFrame, keys_df: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Rows of ``df`` whose ``keys`` occur in ``keys_df`` (null-safe), and the other rows.
-
-    ``keys_df`` is broadcast, so neither side is shuffled; call it only for a key set whose
-    size has been checked (``bounded_row_count``).
-    """
+    """Rows of ``df`` whose ``keys`` occur in ``keys_df`` (null-safe), and the other rows."""
     tag = f"_k{next(_join_tags)}_"
-    k = F.broadcast(keys_df.select(*[F.col(c).alias(tag + c) for c in keys]))
+    k = keys_df.select(*[F.col(c).alias(tag + c) for c in keys])
     cond = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(tag + c)) for c in keys])
     return df.join(k, cond, "left_semi"), df.join(k, cond, "left_anti")
 

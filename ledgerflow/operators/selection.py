@@ -44,7 +44,9 @@ def _reversed(col: Column, dtype: T.DataType) -> Column | None:
     """An expression whose ascending order is the descending order of ``col``, or None."""
     if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
         return F.bitwise_not(col)  # ~x = -x - 1: order-reversing, never overflows
-    if isinstance(dtype, (T.FloatType, T.DoubleType, T.DecimalType)):
+    if isinstance(dtype, (T.FloatType, T.DoubleType)):
+        return F.struct(~F.isnan(col), -col)  # NaN is the greatest value, and so is -NaN
+    if isinstance(dtype, T.DecimalType):
         return -col
     if isinstance(dtype, T.BooleanType):
         return ~col

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.aggregates import group_max
-from ledgerflow.operators.joins import join_changed_current, join_composite_key, null_safe_join
+from ledgerflow.operators.joins import join_changed_current, join_composite_key, join_full_outer, null_safe_join
 from ledgerflow.operators.selection import asc, desc, first_per_group, sort_rows
 from ledgerflow.operators.setops import union_all
 from ledgerflow.operators.windows import rank_by_counts
@@ -76,10 +76,19 @@ def address_version_rank(history: DataFrame, updates: DataFrame) -> DataFrame:
                           "rank_by_name")
 
 
-def sort_rows_preview(history: DataFrame, updates: DataFrame, n: int = 20) -> list:
-    """The first ``n`` rows of the combined history by customer, then date (NULL first)."""
-    union = address_union(history, updates)
-    return sort_rows(union, [asc(KEY), asc("effectiveDate", nulls_first=True)]).take(n)
+def address_outer_join(updates: DataFrame, history: DataFrame) -> DataFrame:
+    """Updates and stored versions matched on customer, address and effective date, with the
+    unmatched rows of both sides; ``found_in`` says which side a row comes from."""
+    left = updates.select(*UPDATE_COLUMNS, F.lit(True).alias("_updated"))
+    right = history.select(*DIM_COLUMNS, F.lit(True).alias("_stored"))
+    joined = join_full_outer(left, right, UPDATE_COLUMNS)
+    found = F.when(F.col("_stored").isNull(), "updates").when(F.col("_updated").isNull(), "history").otherwise("both")
+    return joined.select(*DIM_COLUMNS, found.alias("found_in"))
+
+
+def combined_history(history: DataFrame, updates: DataFrame) -> DataFrame:
+    """Stored versions and updates together, by customer, then date (NULL first)."""
+    return sort_rows(address_union(history, updates), [asc(KEY), asc("effectiveDate", nulls_first=True)])
 
 
 def address_update_matches(updates: DataFrame, history: DataFrame) -> DataFrame:
@@ -391,3 +400,11 @@ FROM per LEFT JOIN pairs USING (customerId)
 WHERE per.open_versions > 1 OR coalesce(pairs.n, 0) > 0 OR per.inverted_versions > 0
    OR per.flag_mismatches > 0
 """
+
+ADDRESS_OUTER_JOIN_SQL = """
+SELECT coalesce(u.customerId, h.customerId) AS customerId, coalesce(u.address, h.address) AS address,
+  coalesce(u.effectiveDate, h.effectiveDate) AS effectiveDate, h.endDate, h.is_current,
+  CASE WHEN h.customerId IS NULL THEN 'updates' WHEN u.customerId IS NULL THEN 'history' ELSE 'both' END AS found_in
+FROM address_updates u FULL JOIN address_history h
+  ON u.customerId = h.customerId AND u.address = h.address AND u.effectiveDate = h.effectiveDate
+"""

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.parsing import leading_day, strict_double, strict_int, strict_timestamp_ntz
-from ledgerflow.operators.joins import broadcast_if_bounded
 from ledgerflow.operators.selection import desc, first_per_group
 from ledgerflow.sources import files
 from ledgerflow.sources.schemas import HOLD_SCHEMA, LANDING_SCHEMA, column_names
@@ -33,10 +32,6 @@ def hold_rules():
     ]
 
 
-# Largest catalog the unknown-product check broadcasts; beyond it, a shuffle join is used.
-CATALOG_BROADCAST_ROWS = 1_000_000
-
-
 def type_landing(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Raw landing rows under the landing layout, plus the raw columns named in ``keep``."""
     return raw.select(
@@ -132,13 +127,10 @@ def daily_currency_totals(acc: DataFrame) -> DataFrame:
 
 def landing_unknown_products(raw: DataFrame, catalog: DataFrame) -> DataFrame:
     """Product codes of landing rows that match no catalog code exactly, with their row count
-    and first landing time.  Rows are reduced to one per code before the catalog check; the
-    catalog is broadcast when its checked size allows."""
+    and first landing time.  Rows are reduced to one per code before the catalog check."""
     per_code = raw.where(F.col("Product_ID").isNotNull()).groupBy("Product_ID").agg(
         F.count(F.lit(1)).alias("n_rows"), F.min("landed_at").alias("first_landed"))
-    codes = broadcast_if_bounded(
-        catalog.select(F.col("product_code").alias("Product_ID")).distinct(),
-        CATALOG_BROADCAST_ROWS)
+    codes = catalog.select(F.col("product_code").alias("Product_ID")).distinct()
     return per_code.join(codes, "Product_ID", "left_anti")
 
 
@@ -194,9 +186,10 @@ def sale_day_parse(raw: DataFrame, strict: bool = False) -> DataFrame:
     it, instead of returning NULL."""
     day = leading_day(F.col("Sale_Date"))
     if strict:
-        day = F.when(F.col("Sale_Date").isNotNull() & day.isNull(),
-                     F.raise_error(F.concat(F.lit("unreadable sale date: "), F.col("Sale_Date")))
-                     .cast("date")).otherwise(day)
+        # a filter runs whichever columns the caller goes on to use
+        failure = F.raise_error(F.concat(F.lit("unreadable sale date: "), F.col("Sale_Date")))
+        raw = raw.where(F.when(F.col("Sale_Date").isNotNull() & day.isNull(), failure.cast("boolean"))
+                        .otherwise(F.lit(True)))
     return raw.select("Sale_ID", "Sale_Date", day.alias("sale_day"))
 
 

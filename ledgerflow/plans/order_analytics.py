@@ -151,7 +151,7 @@ def run_order_analytics(spark: SparkSession, source_root: str, output_root: str)
     """The order analytics job end to end.
 
     Reads accounts, orders and lines under their declared schemas; reports the shape of the
-    accounts and of the enriched lines (counted from the per-order reduction) and the number of
+    accounts and of the enriched lines (summed over the finished report) and the number of
     enriched rows whose every column is NULL; writes the order/product quantity rollup; and
     writes the per-contact report (order lists as text, so any table format takes them).
     Returns the figures and the report as read back from ``output_root``.
@@ -163,11 +163,10 @@ def run_order_analytics(spark: SparkSession, source_root: str, output_root: str)
     enriched = enrich_order_lines(lines, orders, customers)
     rollup_path = f"{output_root}/order_product_rollup"
     report_path = f"{output_root}/contact_report"
-    # The four steps are independent Spark jobs; submitting them together lets the scheduler
+    # The steps are independent Spark jobs; submitting them together lets the scheduler
     # fill the cluster while any one of them is in a narrow stage.
     with ThreadPoolExecutor(max_workers=4) as pool:
         acc = pool.submit(lambda: table_shape(customers).first())
-        shape = pool.submit(lambda: enriched_shape(lines, orders, customers).first())
         # The all-NULL predicate reaches the scans (the join keys cannot be NULL in a match),
         # so this count filters rows away before any join work.
         all_null_rows = pool.submit(lambda: filter_all_null(enriched).count())
@@ -177,18 +176,34 @@ def run_order_analytics(spark: SparkSession, source_root: str, output_root: str)
             pool.submit(order_analytics_report(lines, orders, customers).write
                         .mode("errorifexists").parquet, report_path),
         ]
-        acc, shape, all_null_rows = acc.result(), shape.result(), all_null_rows.result()
+        acc, all_null_rows = acc.result(), all_null_rows.result()
         for w in writes:
             w.result()
+    report = spark.read.parquet(report_path)
     return OrderAnalyticsRun(
         accounts_rows=acc["n_rows"], accounts_cols=acc["n_cols"],
-        enriched_rows=shape["n_rows"], enriched_cols=shape["n_cols"],
+        enriched_rows=report.agg(F.coalesce(F.sum("ord_ct"), F.lit(0))).first()[0],
+        enriched_cols=len(enriched.columns),
         enriched_all_null_rows=all_null_rows,
         rollup_path=rollup_path, report_path=report_path,
-        report=spark.read.parquet(report_path),
+        report=report,
     )
 
 
+def order_analytics_figures(lines: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """One row with the job's figures: rows and columns of the accounts and of the enriched
+    lines, and the enriched rows whose every column is NULL."""
+    accounts = table_shape(customers).select(F.col("n_rows").alias("account_rows"), F.col("n_cols").alias("account_cols"))
+    enriched = enriched_shape(lines, orders, customers).select(
+        F.col("n_rows").alias("enriched_rows"), F.col("n_cols").alias("enriched_cols"))
+    empty = filter_all_null(enrich_order_lines(lines, orders, customers)).agg(
+        F.count(F.lit(1)).alias("all_null_rows"))
+    one = F.lit(1).alias("_one")  # each side is a single row
+    joined = accounts.select("*", one).join(enriched.select("*", one), "_one").join(empty.select("*", one), "_one")
+    return joined.select("account_rows", F.col("account_cols").cast("int"), "enriched_rows",
+                         F.col("enriched_cols").cast("int"), "all_null_rows")
+
+
 # Reference SQL (DuckDB, source tables as views under their names) for tests.
 ENRICHED_ORDER_LINES_SQL = """
 SELECT o.customerid, c.contactname, d.orderid, d.quantity, o.orderdate, c.country
@@ -250,3 +265,11 @@ SELECT contactname, count(orderid) AS ord_ct,
        '[' || array_to_string(list_sort(list(DISTINCT orderid)), ',') || ']' AS list_orders
 FROM ({ENRICHED_ORDER_LINES_SQL}) e GROUP BY contactname
 """
+
+ORDER_ANALYTICS_FIGURES_SQL = f"""
+SELECT (SELECT count(*) FROM customer_accounts) AS account_rows, 6 AS account_cols,
+  count(*) AS enriched_rows, 6 AS enriched_cols,
+  count(*) FILTER (WHERE coalesce(customerid::VARCHAR, contactname, orderid::VARCHAR, quantity::VARCHAR,
+                                  orderdate::VARCHAR, country) IS NULL) AS all_null_rows
+FROM ({ENRICHED_ORDER_LINES_SQL}) e
+"""

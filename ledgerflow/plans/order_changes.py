@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.joins import bounded_row_count, null_safe_join, split_by_keys
+from ledgerflow.operators.joins import null_safe_join
 from ledgerflow.operators.selection import asc, desc, first_per_group, sort_rows
 from ledgerflow.operators.setops import except_distinct
 from ledgerflow.sources.snapshots import SnapshotStore
@@ -24,26 +24,11 @@ FROM_UPDATE = "_from_update"
 # (NULL lowest each time).
 UPSERT_ORDER = [desc(FROM_UPDATE), desc("last_updated_date"), desc("quantity"), desc("cost"),
                 desc("order_date")]
-# Largest number of distinct keys in an update batch for which the stored state is split by a
-# broadcast of those keys instead of being shuffled whole.
-INCREMENTAL_KEY_LIMIT = 2_000_000
-
-
-def snapshot_rows_of_batch(snapshot: DataFrame, updates: DataFrame,
-                           key_limit: int = INCREMENTAL_KEY_LIMIT) -> DataFrame:
-    """The snapshot rows whose key occurs in ``updates`` -- the only rows a comparison with the
-    batch can match.  Taken with a broadcast of the batch keys (no shuffle of the snapshot)
-    when their count passes the check; otherwise the whole snapshot."""
-    keys = updates.select(*ORDER_KEY).distinct()
-    if bounded_row_count(keys, key_limit) is None:
-        return snapshot
-    return split_by_keys(snapshot, keys, ORDER_KEY)[0]
 
 
 def order_update_except(updates: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Distinct update rows that occur in the snapshot with no row equal in all six columns."""
-    candidates = snapshot_rows_of_batch(snapshot.select(*ORDER_COLUMNS), updates)
-    return except_distinct(updates.select(*ORDER_COLUMNS), candidates)
+    return except_distinct(updates.select(*ORDER_COLUMNS), snapshot.select(*ORDER_COLUMNS))
 
 
 def changed_rows_report(snapshot: DataFrame, updates: DataFrame,
@@ -71,7 +56,6 @@ def order_update_classification(updates: DataFrame, snapshot: DataFrame) -> Data
     ``new`` (no such row), ``unchanged`` (one equal in all columns), ``date_only`` (one equal in
     all but last_updated_date) or ``changed``."""
     u = updates.select(*ORDER_COLUMNS).distinct()
-    snapshot = snapshot_rows_of_batch(snapshot.select(*ORDER_COLUMNS), updates)
     five = ORDER_COLUMNS[:-1]
     flagged = _flag_join(u, snapshot, ORDER_KEY, "_known")
     flagged = _flag_join(flagged, snapshot, five, "_same_but_date")
@@ -81,26 +65,13 @@ def order_update_classification(updates: DataFrame, snapshot: DataFrame) -> Data
     return flagged.select(*ORDER_COLUMNS, change.alias("change_type"))
 
 
-def merge_candidates(state: DataFrame, updates: DataFrame, state_unique: bool = False,
-                     key_limit: int = INCREMENTAL_KEY_LIMIT) -> DataFrame:
+def merge_candidates(state: DataFrame, updates: DataFrame) -> DataFrame:
     """The winner per key among stored rows and update rows (see ``UPSERT_ORDER``), keeping the
-    source marker so the result can be merged again with later updates.
-
-    When ``state`` is known to hold one row per key and the batch has at most ``key_limit``
-    distinct keys, only the stored rows of the batch's keys take part in the aggregation; the
-    rest pass through a broadcast anti join, so the stored state is read but never shuffled.
-    """
+    source marker so the result can be merged again with later parts of the same batch."""
     if FROM_UPDATE not in state.columns:
         state = state.select(*ORDER_COLUMNS, F.lit(False).alias(FROM_UPDATE))
-    state = state.select(*ORDER_COLUMNS, FROM_UPDATE)
     upd = updates.select(*ORDER_COLUMNS, F.lit(True).alias(FROM_UPDATE))
-    if state_unique:
-        batch_keys = upd.select(*ORDER_KEY).distinct()
-        if bounded_row_count(batch_keys, key_limit) is not None:
-            touched, untouched = split_by_keys(state, batch_keys, ORDER_KEY)
-            merged = first_per_group(touched.unionByName(upd), ORDER_KEY, UPSERT_ORDER)
-            return merged.unionByName(untouched)
-    return first_per_group(state.unionByName(upd), ORDER_KEY, UPSERT_ORDER)
+    return first_per_group(state.select(*ORDER_COLUMNS, FROM_UPDATE).unionByName(upd), ORDER_KEY, UPSERT_ORDER)
 
 
 def upsert_by_key(snapshot: DataFrame, updates: DataFrame) -> DataFrame:
@@ -122,9 +93,9 @@ def run_order_upsert(spark: SparkSession, store_root: str, snapshot: DataFrame,
     done = store.version_of_batch(batch_id)
     if done is not None:
         return done
-    unique = store.properties().get("unique_on") == ORDER_KEY
-    merged = merge_candidates(store.read(), updates, state_unique=unique)
-    return store.write(merged, batch_id=batch_id, properties={"unique_on": ORDER_KEY})
+    # what earlier batches changed is stored state now, which any update of this batch beats
+    merged = merge_candidates(store.read().select(*ORDER_COLUMNS), updates)
+    return store.write(merged, batch_id=batch_id)
 
 
 def read_order_state(spark: SparkSession, store_root: str, version: int | None = None) -> DataFrame:

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.joins import broadcast_if_bounded
 from ledgerflow.operators.selection import asc, desc, top_n
 from ledgerflow.plans.order_analytics import enriched_orders, lines_per_order
 
@@ -39,8 +38,10 @@ def product_quantity_ranking(lines: DataFrame, catalog: DataFrame, n: int = 20)
     per_product = lines.where(F.col("productid").isNotNull()).groupBy("productid").agg(
         F.sum("quantity").alias("total_quantity"), F.count(F.lit(1)).alias("n_lines"))
     top = top_n(per_product, n, [desc("total_quantity", nulls_first=False), asc("productid")])
-    names = catalog.select("productid", "product_code", "product_name")
-    ranked = F.broadcast(top).join(names, "productid", "left")
+    # the catalog is cut to the winners first, so neither join shuffles it
+    names = catalog.select("productid", "product_code", "product_name").join(
+        F.broadcast(top.select("productid")), "productid", "left_semi")
+    ranked = top.join(F.broadcast(names), "productid", "left")
     return top_n(ranked, n, [desc("total_quantity", nulls_first=False), asc("productid")]).select(
         "productid", "product_code", "product_name", "total_quantity", "n_lines")
 
@@ -99,19 +100,12 @@ def approx_quantity_quantiles(lines: DataFrame, accuracy: int = QUANTILE_ACCURAC
                       F.col("q")[1].alias("q95"))
 
 
-# Largest catalog the line check broadcasts; beyond it, a shuffle join is used.
-CATALOG_BROADCAST_ROWS = 1_000_000
-
-
 def order_line_issues(lines: DataFrame, orders: DataFrame, catalog: DataFrame) -> DataFrame:
     """Order lines that the analytics would drop or miscount, each with every issue that
     applies, joined by ';' in this order: missing_product, unknown_product (no catalog row),
     missing_quantity, negative_quantity, unknown_order (no order header).  Repeated lines are
-    listed each time.  The catalog is broadcast after a size check; the order ids are reduced
-    to distinct values before the join."""
-    known_products = broadcast_if_bounded(
-        catalog.select(F.col("productid").alias("_known_product")).distinct(),
-        CATALOG_BROADCAST_ROWS)
+    listed each time.  Product and order ids are reduced to distinct values before the joins."""
+    known_products = catalog.select(F.col("productid").alias("_known_product")).distinct()
     known_orders = orders.select(F.col("orderid").alias("_known_order")).distinct()
     flagged = (lines.select("orderid", "productid", "quantity")
                .join(known_products, F.col("productid") == F.col("_known_product"), "left")
@@ -147,6 +141,35 @@ def orders_entered_late(orders: DataFrame, block_size: int = 1000,
         (F.col("median_day") - F.col("day")).alias("days_before"))
 
 
+def category_revenue_report(lines: DataFrame, orders: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Lines, quantity and revenue per order month and product category, over lines whose order
+    exists.  Lines are first summed per order and product, then per month and product, so the
+    catalog meets one row per product and month.  Unknown products have no category."""
+    per_order = lines.groupBy("orderid", "productid").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("quantity").alias("q"), F.count("quantity").alias("with_q"))
+    months = orders.select("orderid", F.trunc("orderdate", "month").alias("month"))
+    sums = [F.sum(c).alias(c) for c in ("n", "q", "with_q")]
+    per_product = per_order.join(months, "orderid").groupBy("month", "productid").agg(*sums)
+    priced = per_product.join(catalog.select("productid", "category", "unit_price"), "productid", "left")
+    with_price = F.when(F.col("unit_price").isNotNull(), F.col("with_q")).otherwise(0)
+    return priced.groupBy("month", "category").agg(
+        F.sum("n").alias("n_lines"), F.sum("q").alias("total_quantity"),
+        F.sum(F.col("q") * F.col("unit_price")).alias("revenue"),
+        F.sum(F.col("n") - with_price).alias("unpriced_lines"))
+
+
+def customer_cohort_retention(orders: DataFrame) -> DataFrame:
+    """Per starting month and months since: how many customers ordered, and the cohort's size.
+    Orders are first reduced to one row per customer and month."""
+    known = orders.where(F.col("customerid").isNotNull() & F.col("orderdate").isNotNull())
+    active = known.groupBy("customerid", F.trunc("orderdate", "month").alias("month")).agg(F.lit(1).alias("_n"))
+    first = active.groupBy("customerid").agg(F.min("month").alias("first_month"))
+    after = F.months_between("month", "first_month").cast("int").alias("months_after")
+    counts = active.join(first, "customerid").groupBy("first_month", after).agg(F.count(F.lit(1)).alias("n_customers"))
+    sizes = first.groupBy("first_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    return counts.join(sizes, "first_month")
+
+
 # Reference SQL (DuckDB) for tests.
 ORDERS_ENTERED_LATE_SQL = """
 WITH o AS (
@@ -225,3 +248,21 @@ ORDERS_WITHOUT_LINES_SQL = """
 SELECT orderid, customerid, orderdate FROM purchase_orders o
 WHERE NOT EXISTS (SELECT 1 FROM order_details d WHERE d.orderid = o.orderid)
 """
+
+CATEGORY_REVENUE_REPORT_SQL = """
+SELECT date_trunc('month', o.orderdate)::DATE AS month, c.category, count(*) AS n_lines,
+  sum(l.quantity)::BIGINT AS total_quantity, sum(l.quantity * c.unit_price) AS revenue,
+  count(*) FILTER (WHERE l.quantity IS NULL OR c.unit_price IS NULL) AS unpriced_lines
+FROM order_details l JOIN purchase_orders o USING (orderid) LEFT JOIN product_catalog c USING (productid)
+GROUP BY 1, 2
+"""
+
+CUSTOMER_COHORT_RETENTION_SQL = """
+WITH a AS (SELECT DISTINCT customerid, date_trunc('month', orderdate)::DATE AS m FROM purchase_orders
+           WHERE customerid IS NOT NULL AND orderdate IS NOT NULL),
+f AS (SELECT customerid, min(m) AS first_month FROM a GROUP BY 1),
+s AS (SELECT first_month, count(*) AS cohort_size FROM f GROUP BY 1)
+SELECT first_month, date_diff('month', first_month, m)::INT AS months_after, count(*) AS n_customers,
+  any_value(cohort_size) AS cohort_size
+FROM a JOIN f USING (customerid) JOIN s USING (first_month) GROUP BY 1, 2
+"""

@@ -18,24 +18,27 @@ Applying a batch twice changes nothing the second time: every update is then eit
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.joins import bounded_row_count, null_safe_join, split_by_keys
+from ledgerflow.operators.joins import null_safe_join, split_by_keys
 from ledgerflow.operators.selection import asc, desc, first_per_group
 from ledgerflow.plans.address_history import DIM_COLUMNS, KEY, UNION_COLUMNS, UPDATE_COLUMNS
+from ledgerflow.session import scratch_path
+from ledgerflow.sources import fs
 from ledgerflow.sources.files import attempt_folder
 from ledgerflow.sources.snapshots import SnapshotStore
 
 REJECT_COLUMNS = UPDATE_COLUMNS + ["reason"]
-# Largest number of customers in a batch for which the dimension is split by a broadcast of
-# those customers instead of being merged whole.
-INCREMENTAL_KEY_LIMIT = 2_000_000
 # Recorded with every dimension version this job writes: its rows are distinct.
 DISTINCT_VERSION = {"distinct": True}
+# Batch of the updates without a date, applied before the months.
+UNDATED = "undated"
+
 # Rejection reasons, in the order they are checked.
 MISSING_DATE = "missing_effective_date"
 SAME_DATE_CONFLICT = "conflicting_update_same_date"
@@ -55,36 +58,25 @@ def with_current_flag(dim: DataFrame) -> DataFrame:
 
 
 def scd2_merge(dim: DataFrame, updates: DataFrame, dim_distinct: bool = False,
-               key_limit: int = INCREMENTAL_KEY_LIMIT,
-               batch_customers: int | None = None) -> Scd2Result:
+               keep: Callable[[DataFrame], DataFrame] = lambda df: df) -> Scd2Result:
     """Apply ``updates`` (customerId, address, effectiveDate) to ``dim`` as type 2 history.
 
-    When ``dim`` is known to hold no repeated rows (every version this job writes) and the
-    batch names at most ``key_limit`` customers, the dimension is split by a broadcast of
-    those customers: only their versions go through the merge, and all other versions are
-    carried over without any shuffle.  Otherwise the whole dimension is deduplicated and merged.
-    ``batch_customers``, when the caller already knows it, saves counting the batch's customers.
-    """
-    if dim_distinct:
-        customers = updates.select(KEY).distinct()
-        known = batch_customers if batch_customers is not None else bounded_row_count(
-            customers, key_limit)
-        if known is not None and known <= key_limit:
-            touched, untouched = split_by_keys(dim.select(*UNION_COLUMNS), customers, [KEY])
-            part = _merge(touched, updates)
-            return Scd2Result(dimension=part.dimension.unionByName(with_current_flag(untouched)),
-                              rejected=part.rejected, new_versions=part.new_versions)
-    return _merge(dim.select(*UNION_COLUMNS).distinct(), updates)
-
-
-def _merge(d: DataFrame, updates: DataFrame) -> Scd2Result:
-    """The merge over distinct dimension rows ``d`` (the four version columns).
-
-    The updates are partitioned once by customer; the same-day check, the join to each
-    customer's latest version and both chain windows then run on that partitioning without
-    further shuffles.  Only customers with updates pass through the chain; the rest of the
-    dimension is carried over unchanged except for the closed versions.
+    Only customers with updates go through the merge; all other versions are carried over.
+    Every resulting version is output once, also where closing a version makes it equal to a
+    stored one.  ``dim_distinct`` says that ``dim`` holds no repeated rows (as every version
+    this job writes).  ``keep`` may store the checked updates, from which the rejected rows, the
+    new versions and the new dimension are all built.
     """
+    versions = dim.select(*UNION_COLUMNS)
+    versions = versions if dim_distinct else versions.distinct()
+    touched, untouched = split_by_keys(versions, updates.select(KEY).distinct(), [KEY])
+    part = _merge(touched, updates, keep)
+    return Scd2Result(dimension=part.dimension.distinct().unionByName(with_current_flag(untouched)),
+                      rejected=part.rejected, new_versions=part.new_versions)
+
+
+def _merge(d: DataFrame, updates: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> Scd2Result:
+    """The merge over the distinct versions ``d`` of the customers with updates."""
     latest = first_per_group(d, [KEY], [desc("effectiveDate", nulls_first=False),
                                         desc("endDate", nulls_first=True),
                                         asc("address", nulls_first=True)])
@@ -92,7 +84,7 @@ def _merge(d: DataFrame, updates: DataFrame) -> Scd2Result:
                            F.col("effectiveDate").alias("l_start"), F.col("endDate").alias("l_end"),
                            F.lit(True).alias("l_exists"))
 
-    u = updates.select(*UPDATE_COLUMNS).repartition(KEY).distinct()
+    u = updates.select(*UPDATE_COLUMNS).distinct()
     # Distinct updates sharing a customer and date: more than one means conflicting addresses.
     u = u.withColumn("_n_same_day",
                      F.count(F.lit(1)).over(Window.partitionBy(KEY, "effectiveDate")))
@@ -105,7 +97,7 @@ def _merge(d: DataFrame, updates: DataFrame) -> Scd2Result:
         .when(F.col("l_end").isNotNull() & (F.col("effectiveDate") < F.col("l_end")),
               BEFORE_CLOSED_END)
     )
-    checked = checked.withColumn("reason", reason)
+    checked = keep(checked.withColumn("reason", reason))
     rejected = checked.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
     accepted = checked.where(F.col("reason").isNull())
 
@@ -142,7 +134,7 @@ def _merge(d: DataFrame, updates: DataFrame) -> Scd2Result:
 
 def run_scd2(spark: SparkSession, store_root: str | SnapshotStore, dim: DataFrame,
              updates: DataFrame, batch_id: str, rejects_root: str,
-             version_unchanged: bool = False, batch_customers: int | None = None) -> int:
+             version_unchanged: bool = False) -> int:
     """Apply an update batch to the stored dimension and commit the result as a new version.
 
     The store starts from ``dim`` as version 0.  Rejected updates are written with their
@@ -159,8 +151,7 @@ def run_scd2(spark: SparkSession, store_root: str | SnapshotStore, dim: DataFram
     if done is not None:
         return done
     distinct = store.properties().get("distinct", False)
-    merged = scd2_merge(store.read(), updates, dim_distinct=distinct,
-                        batch_customers=batch_customers)
+    merged = scd2_merge(store.read(), updates, dim_distinct=distinct, keep=store_checked)
     # The side output and the change check are independent jobs; run them side by side.
     with ThreadPoolExecutor(max_workers=2) as pool:
         side = pool.submit(merged.rejected.write.parquet,
@@ -176,17 +167,15 @@ def run_scd2(spark: SparkSession, store_root: str | SnapshotStore, dim: DataFram
     return store.write(merged.dimension, batch_id=batch_id, properties=DISTINCT_VERSION)
 
 
-def _safe(batch_id: str) -> str:
-    return "".join(ch if ch.isalnum() or ch in "-_." else "_" for ch in batch_id)
+def store_checked(checked: DataFrame) -> DataFrame:
+    """Write a batch's checked updates once in the shared folder and read them back."""
+    path = scratch_path(checked.sparkSession, "checked-updates")
+    checked.write.parquet(path)
+    return checked.sparkSession.read.schema(checked.schema).parquet(path)
 
 
-def month_batches(updates: DataFrame) -> list:
-    """(month, customers) of the updates: the calendar months (first days) of their effective
-    dates, NULL first, ascending, with the number of distinct customers updated in each.  One
-    aggregation; only one row per month reaches the driver."""
-    months = updates.groupBy(F.trunc("effectiveDate", "month").alias("m")).agg(
-        F.count_distinct(KEY).alias("n"))
-    return [(r["m"], r["n"]) for r in months.orderBy(F.col("m").asc_nulls_first()).collect()]
+def _safe(batch_id: str) -> str:
+    return "".join(ch if ch.isalnum() or ch in "-_." else "_" for ch in batch_id)
 
 
 def replay_monthly(spark: SparkSession, store_root: str, dim: DataFrame, updates: DataFrame,
@@ -198,12 +187,16 @@ def replay_monthly(spark: SparkSession, store_root: str, dim: DataFrame, updates
     """
     store = SnapshotStore(spark, store_root)
     version = store.initialize(dim.select(*DIM_COLUMNS))
-    month_col = F.trunc("effectiveDate", "month")
-    for month, customers in month_batches(updates):
-        batch = updates.where(month_col.isNull() if month is None else month_col == F.lit(month))
-        label = "undated" if month is None else month.strftime("%Y-%m")
+    # the updates are stored once by month, so each batch reads only its own files
+    by_month = scratch_path(spark, "monthly-updates")
+    month = F.coalesce(F.date_format("effectiveDate", "yyyy-MM"), F.lit(UNDATED))
+    (updates.select(*UPDATE_COLUMNS, month.alias("month")).repartition("month")
+     .write.partitionBy("month").parquet(by_month))
+    months = {name.partition("=")[2] for name in fs.list_names(spark, by_month) if name.startswith("month=")}
+    for label in sorted(months, key=lambda m: (m != UNDATED, m)):
+        batch = spark.read.schema(updates.select(*UPDATE_COLUMNS).schema).parquet(f"{by_month}/month={label}")
         version = run_scd2(spark, store, dim, batch, f"{batch_prefix}-{label}", rejects_root,
-                           version_unchanged=True, batch_customers=customers)
+                           version_unchanged=True)
     return version
 
 

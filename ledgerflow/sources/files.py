@@ -9,14 +9,17 @@ NULL is written as the token ``\\N`` (see ``NULL_TOKEN``).
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.sources import fs
+
 # Options that make CSV lossless in both directions (see module docstring).  NULL is written as
 # the token \N (Spark reads a quoted empty field as NULL when the NULL token is empty, so the
 # token must not be empty); the empty string is written quoted ("") and read back as empty
-# text.  The one value that cannot round-trip is the literal text \N itself.
+# text.  Text that is \N itself gets a further backslash, which reading takes off again.
 NULL_TOKEN = "\\N"
 CSV_ROUND_TRIP_OPTIONS = {
     "quote": '"',
@@ -28,6 +31,9 @@ CSV_ROUND_TRIP_OPTIONS = {
 CSV_WRITE_OPTIONS = {**CSV_ROUND_TRIP_OPTIONS, "emptyValue": '""'}
 CSV_READ_OPTIONS = {**CSV_ROUND_TRIP_OPTIONS, "emptyValue": ""}
 
+# Rows per CSV file; see ``csv_sink``.
+ROWS_PER_FILE = 500_000
+
 SAVE_MODES = ("overwrite", "append", "errorifexists", "ignore")
 
 
@@ -36,21 +42,25 @@ def attempt_folder(root: str, batch: str) -> str:
 
     Writers that may be rerun for the same batch (a replayed stream micro-batch, a restarted
     job) write each attempt to its own folder and never replace an earlier one; readers take
-    one committed attempt per batch (``one_attempt_per_batch``).  A failed attempt leaves only
-    Spark's hidden temporary files, which readers skip.
+    one finished attempt per batch (``read_attempts``).
     """
     # The "a" prefix keeps partition type inference from reading an id as a number.
     return f"{root.rstrip('/')}/{batch}/attempt=a{uuid.uuid4().hex}"
 
 
-def one_attempt_per_batch(df: DataFrame, batch_column: str) -> DataFrame:
-    """Rows of ``df`` (read from attempt folders, with ``batch_column`` and ``attempt``
-    partition columns) from a single attempt per batch -- the smallest attempt id -- without
-    the ``attempt`` column.  Attempts of one batch hold the same rows."""
-    first = df.groupBy(batch_column).agg(F.min("attempt").alias("_first_attempt"))
-    kept = df.join(first, (df[batch_column] == first[batch_column])
-                   & (df["attempt"] == first["_first_attempt"]), "left_semi")
-    return kept.drop("attempt")
+def read_attempts(spark: SparkSession, root: str, batch_levels: int = 1) -> DataFrame:
+    """Rows written to attempt folders under ``root``, from one finished attempt per batch.
+
+    A batch is named by ``batch_levels`` folders.  An attempt counts once Spark has marked it
+    complete, so what a stopped write left behind is never read.
+    """
+    chosen: dict[str, str] = {}
+    for marker in fs.glob(spark, f"{root.rstrip('/')}/{'*/' * batch_levels}attempt=*/_SUCCESS"):
+        attempt = marker.rpartition("/")[0]
+        chosen.setdefault(attempt.rpartition("/")[0], attempt)
+    if not chosen:
+        raise FileNotFoundError(f"no finished batch under {root}")
+    return spark.read.option("basePath", root).parquet(*chosen.values()).drop("attempt")
 
 
 def compact_output(df: DataFrame, n: int | None = None, shuffle: bool = False) -> DataFrame:
@@ -74,12 +84,11 @@ def csv_scan_raw(spark: SparkSession, folder: str, n_columns: int | None = None)
     infers the width from the files.
     """
     if n_columns is None:
-        raw = spark.read.option("mode", "PERMISSIVE").csv(folder)
-        return raw
+        return spark.read.option("mode", "PERMISSIVE").option("escape", '"').csv(folder)
     lines = text_scan(spark, folder)
     ddl = ", ".join(f"_c{i} STRING" for i in range(n_columns))
     parsed = lines.where(~F.col("value").rlike(r"^[ \t]*$")).select(
-        F.from_csv("value", ddl, {"mode": "PERMISSIVE"}).alias("r")
+        F.from_csv("value", ddl, {"mode": "PERMISSIVE", "escape": '"'}).alias("r")
     )
     return parsed.select("r.*")
 
@@ -88,17 +97,28 @@ def csv_scan_typed(spark: SparkSession, path: str, schema: str, header: bool = F
                    **options: str) -> DataFrame:
     """CSV files under a declared schema (Spark DDL); values that do not fit become NULL."""
     reader = spark.read.schema(schema).option("header", header).option("mode", "PERMISSIVE")
-    for k, v in {**CSV_READ_OPTIONS, **options}.items():
+    for k, v in {"multiLine": "true", **CSV_READ_OPTIONS, **options}.items():
         reader = reader.option(k, v)
-    return reader.csv(path)
+    escaped = r"^\\\\+N\z"
+    return _text_columns(reader.csv(path), lambda c: F.when(c.rlike(escaped), F.substring(c, 2, 2**31 - 1)).otherwise(c))
+
+
+def _text_columns(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    return df.select(*(change(F.col(f"`{c}`")).alias(c) if t == "string" else F.col(f"`{c}`") for c, t in df.dtypes))
 
 
 def csv_sink(df: DataFrame, path: str, header: bool = True, mode: str = "errorifexists",
              single_file: bool = False, **options: str) -> None:
-    """Write ``df`` as CSV; values read back unchanged with ``csv_scan_typed``."""
+    """Write ``df`` as CSV; values read back unchanged with ``csv_scan_typed``.
+
+    Values may hold line breaks, so a file is read by one task; files are therefore kept to
+    ``ROWS_PER_FILE`` rows unless a single one is asked for.
+    """
+    df = _text_columns(df, lambda c: F.when(c.rlike(r"^\\+N\z"), F.concat(F.lit("\\"), c)).otherwise(c))
     writer = compact_output(df, 1 if single_file else None, shuffle=True).write.mode(mode)
     for k, v in {**CSV_WRITE_OPTIONS, **options}.items():
         writer = writer.option(k, v)
+    writer = writer.option("maxRecordsPerFile", 0 if single_file else ROWS_PER_FILE)
     writer.option("header", header).csv(path)
 
 

@@ -29,6 +29,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """Full paths that match a Hadoop glob pattern."""
+    fs, p = _fs_and_path(spark, pattern)
+    return sorted(str(s.getPath().toString()) for s in fs.globStatus(p) or [])
+
+
 def data_files(spark: SparkSession, path: str) -> list[str]:
     """Data files written by a Spark job into ``path``: hidden and marker files excluded."""
     fs, p = _fs_and_path(spark, path)

@@ -8,6 +8,8 @@ and aggregations on those keys read co-located buckets instead of shuffling the
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.sources import schemas
@@ -41,8 +43,9 @@ def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
 
 
 def write_bucketed_tables(spark: SparkSession, source_root: str, database: str,
-                          buckets: int, location: str | None = None) -> str:
-    """Store every source table of ``source_root`` as a table of ``database``; the tables in
+                          buckets: int, location: str | None = None,
+                          names: Iterable[str] = tuple(schemas.TABLES)) -> str:
+    """Store the source tables ``names`` of ``source_root`` as tables of ``database``; the tables in
     ``BUCKET_KEYS`` are bucketed (and sorted within buckets) on their key into ``buckets``
     buckets.  Returns the ``root`` to pass to the jobs.  Writing happens once; afterwards every
     join of lines to orders, and every aggregation per order or per customer, skips its shuffle.
@@ -51,7 +54,7 @@ def write_bucketed_tables(spark: SparkSession, source_root: str, database: str,
     if location:
         create += f" LOCATION '{location}'"
     spark.sql(create)
-    for name in schemas.TABLES:
+    for name in names:
         df = read_table(spark, source_root, name)
         writer = df.write.mode("errorifexists").format("parquet")
         key = BUCKET_KEYS.get(name)

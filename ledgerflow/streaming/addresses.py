@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.plans.address_history import DIM_COLUMNS
-from ledgerflow.plans.scd2 import DISTINCT_VERSION, scd2_merge
+from ledgerflow.plans.scd2 import DISTINCT_VERSION, scd2_merge, store_checked
 from ledgerflow.sources.files import attempt_folder
 from ledgerflow.sources.schemas import ADDRESS_UPDATES
 from ledgerflow.sources.snapshots import SnapshotStore
+from ledgerflow.streaming.identity import stream_id
 
 
 def start_address_scd2_stream(spark: SparkSession, updates_dir: str, store_root: str,
@@ -29,12 +30,13 @@ def start_address_scd2_stream(spark: SparkSession, updates_dir: str, store_root:
     updates = reader.parquet(updates_dir)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        tag = f"stream-batch-{batch_id}"
+        stream = stream_id(spark, checkpoint_dir)
+        tag = f"stream-{stream}-batch-{batch_id}"
         if store.version_of_batch(tag) is not None:
             return
         distinct = store.properties().get("distinct", False)
-        merged = scd2_merge(store.read(), batch, dim_distinct=distinct)
-        merged.rejected.write.parquet(attempt_folder(rejects_dir, f"batch_id={batch_id:08d}"))
+        merged = scd2_merge(store.read(), batch, dim_distinct=distinct, keep=store_checked)
+        merged.rejected.write.parquet(attempt_folder(rejects_dir, f"stream={stream}/batch_id={batch_id:08d}"))
         if not distinct or not merged.new_versions.isEmpty():
             store.write(merged.dimension, batch_id=tag, properties=DISTINCT_VERSION)
 

@@ -8,9 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.operators.selection import desc, first_per_group
 from ledgerflow.plans.landing import HOLD_COLUMNS, LANDING_COLUMNS, accepted, route_landing
-from ledgerflow.sources.files import attempt_folder, one_attempt_per_batch
+from ledgerflow.sources.files import attempt_folder, read_attempts
 from ledgerflow.sources.schemas import SALE_LANDING_RAW
+from ledgerflow.streaming.identity import stream_id
 
+STREAM_COLUMN = "stream"
 BATCH_COLUMN = "batch_id"
 _MICROS_PER_DAY = 86_400_000_000
 
@@ -36,8 +38,9 @@ def landing_stream(spark: SparkSession, input_dir: str, max_files_per_trigger: i
     return reader.parquet(input_dir)
 
 
-def _batch_folder(root: str, batch_id: int) -> str:
-    return attempt_folder(root, f"{BATCH_COLUMN}={batch_id:08d}")
+def _batch_folder(spark: SparkSession, checkpoint_dir: str, root: str, batch_id: int) -> str:
+    stream = stream_id(spark, checkpoint_dir)
+    return attempt_folder(root, f"{STREAM_COLUMN}={stream}/{BATCH_COLUMN}={batch_id:08d}")
 
 
 def start_routing_stream(spark: SparkSession, input_dir: str, accepted_dir: str, hold_dir: str,
@@ -54,9 +57,9 @@ def start_routing_stream(spark: SparkSession, input_dir: str, accepted_dir: str,
         batch = batch.persist()
         try:
             accepted(batch).select(*LANDING_COLUMNS).write.parquet(
-                _batch_folder(accepted_dir, batch_id))
+                _batch_folder(spark, checkpoint_dir, accepted_dir, batch_id))
             batch.where(F.col("Hold_Reason").isNotNull()).select(*HOLD_COLUMNS).write.parquet(
-                _batch_folder(hold_dir, batch_id))
+                _batch_folder(spark, checkpoint_dir, hold_dir, batch_id))
         finally:
             batch.unpersist()
 
@@ -68,9 +71,9 @@ def start_routing_stream(spark: SparkSession, input_dir: str, accepted_dir: str,
 
 def read_routing_output(spark: SparkSession, accepted_dir: str, hold_dir: str) -> DataFrame:
     """Everything the routing stream wrote, in the hold layout (accepted rows: NULL reason)."""
-    acc = one_attempt_per_batch(spark.read.parquet(accepted_dir), BATCH_COLUMN).select(
+    acc = read_attempts(spark, accepted_dir, batch_levels=2).select(
         *LANDING_COLUMNS, F.lit(None).cast("string").alias("Hold_Reason"))
-    hold = one_attempt_per_batch(spark.read.parquet(hold_dir), BATCH_COLUMN)
+    hold = read_attempts(spark, hold_dir, batch_levels=2)
     return acc.unionByName(hold.select(*HOLD_COLUMNS))
 
 
@@ -95,7 +98,7 @@ def start_daily_totals_stream(spark: SparkSession, input_dir: str, output_dir: s
                       "n_sales", "total_amount"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.parquet(_batch_folder(output_dir, batch_id))
+        batch.write.parquet(_batch_folder(spark, checkpoint_dir, output_dir, batch_id))
 
     writer = (totals.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint_dir))
@@ -105,7 +108,9 @@ def start_daily_totals_stream(spark: SparkSession, input_dir: str, output_dir: s
 
 
 def read_daily_totals(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Current totals: per (sale_day, currency) the value written by the latest micro-batch."""
-    written = one_attempt_per_batch(spark.read.parquet(output_dir), BATCH_COLUMN)
-    latest = first_per_group(written, ["sale_day", "Sale_Currency"], [desc(BATCH_COLUMN)])
-    return latest.select("sale_day", "Sale_Currency", "n_sales", "total_amount")
+    """Current totals per sale day and currency: each stream's latest value, summed over the
+    streams, since every stream counts the files it has read itself."""
+    key = ["sale_day", "Sale_Currency"]
+    written = read_attempts(spark, output_dir, batch_levels=2)
+    latest = first_per_group(written, [STREAM_COLUMN, *key], [desc(BATCH_COLUMN)])
+    return latest.groupBy(*key).agg(F.sum("n_sales").alias("n_sales"), F.sum("total_amount").alias("total_amount"))

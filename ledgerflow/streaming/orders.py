@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerflow.plans.order_changes import FROM_UPDATE, ORDER_COLUMNS, ORDER_KEY, merge_candidates
+from ledgerflow.plans.order_changes import FROM_UPDATE, ORDER_COLUMNS, merge_candidates
 from ledgerflow.sources.schemas import ORDER_STATE
 from ledgerflow.sources.snapshots import SnapshotStore
+from ledgerflow.streaming.identity import stream_id
 
 
 def start_order_upsert_stream(spark: SparkSession, updates_dir: str, store_root: str,
@@ -19,7 +20,7 @@ def start_order_upsert_stream(spark: SparkSession, updates_dir: str, store_root:
     ``store_root`` (seeded with ``snapshot``).
 
     Each micro-batch reads the current version, merges its updates and commits a complete new
-    version tagged with the micro-batch id; a replayed micro-batch finds its version committed
+    version tagged with the stream's and the micro-batch's id; a replayed micro-batch finds its version committed
     and writes nothing.  The merge rule is associative and idempotent, so any split of the
     updates into micro-batches ends in the same state as one batch upsert.
     """
@@ -31,12 +32,15 @@ def start_order_upsert_stream(spark: SparkSession, updates_dir: str, store_root:
     updates = reader.parquet(updates_dir)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        tag = f"stream-batch-{batch_id}"
+        stream = stream_id(spark, checkpoint_dir)
+        tag = f"stream-{stream}-batch-{batch_id}"
         if store.version_of_batch(tag) is not None:
             return
-        unique = store.properties().get("unique_on") == ORDER_KEY
-        store.write(merge_candidates(store.read(), batch, state_unique=unique), batch_id=tag,
-                    properties={"unique_on": ORDER_KEY})
+        state = store.read()
+        if store.properties().get("stream") != stream:
+            # what others changed is stored state, which any update of this stream beats
+            state = state.select(*ORDER_COLUMNS)
+        store.write(merge_candidates(state, batch), batch_id=tag, properties={"stream": stream})
 
     writer = updates.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(

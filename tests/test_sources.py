@@ -143,12 +143,15 @@ def test_cancelled_write_leaves_previous_version_current(spark, tmp_path):
 
 
 def test_attempt_folders_read_once(spark, tmp_path):
-    from ledgerflow.sources.files import attempt_folder, one_attempt_per_batch
+    from ledgerflow.sources.files import attempt_folder, read_attempts
     root = str(tmp_path / "out")
     df = spark.createDataFrame([(1, "x"), (2, "y")], "id INT, v STRING")
     for batch in ("batch_id=00000001", "batch_id=00000001", "batch_id=00000002"):
         df.write.parquet(attempt_folder(root, batch))      # batch 1 written twice (a replay)
-    back = one_attempt_per_batch(spark.read.parquet(root), "batch_id")
+    # a write that stopped halfway: rows, but no mark of completion
+    stopped = attempt_folder(root, "batch_id=00000003")
+    df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(stopped)
+    back = read_attempts(spark, root)
     assert sorted(tuple(r) for r in back.select("batch_id", "id").collect()) == [
         (1, 1), (1, 2), (2, 1), (2, 2)]
 

@@ -204,28 +204,15 @@ def test_overlap_counting_matches_pairs(spark):
     assert got == expected
 
 
-def test_incremental_upsert_equals_full(spark, sf001):
+def test_upsert_in_parts_equals_whole(spark, sf001):
     from ledgerflow.sources.tables import read_table
     snapshot = read_table(spark, sf001, "order_snapshot")
     updates = read_table(spark, sf001, "order_updates")
     first = oc.merge_candidates(snapshot, updates.where("quantity % 2 = 0"))
     rest = updates.where("quantity IS NULL OR quantity % 2 <> 0")
-    full = oc.merge_candidates(first, rest).collect()
-    incremental = oc.merge_candidates(first, rest, state_unique=True).collect()
-    assert sorted(map(tuple, incremental), key=repr) == sorted(map(tuple, full), key=repr)
-
-
-def test_snapshot_rows_of_batch_both_paths(spark, orders):
-    base, upd = orders
-    restricted = oc.snapshot_rows_of_batch(base, upd)
-    assert sorted(r[0] for r in restricted.collect()) == ["002", "003", "004", "005"]
-    assert oc.snapshot_rows_of_batch(base, upd, key_limit=1).count() == len(BASE)
-
-
-def test_incremental_paths_fall_back_when_keys_exceed_limit(spark, orders):
-    base, upd = orders
-    merged = oc.merge_candidates(base, upd, state_unique=True, key_limit=1)
-    assert sorted(tuple(r)[:6] for r in merged.collect()) == sorted([BASE[0], BASE[5]] + UPDATES)
+    parts = oc.merge_candidates(first, rest).select(*oc.ORDER_COLUMNS).collect()
+    whole = oc.upsert_by_key(snapshot, updates).collect()
+    assert sorted(map(tuple, parts), key=repr) == sorted(map(tuple, whole), key=repr)
 
 
 def test_grouped_operators(spark):
