@@ -279,10 +279,9 @@ def repeated_spans(docs: DataFrame, length: int, id_column: str, text_column: st
 
 def _pieces(found: DataFrame, length: int) -> DataFrame:
     """One row per run with its text; for common anchors one row per string with its hashes only."""
-    schema = found.select(
-        "_id", "_mark", *(F.lit(0).cast(t).alias(c) for c, t in (("anchor", "long"), ("check", "long"), ("start", "int"), ("count", "int"))),
-        F.lit(None).cast("binary").alias("body"),
-    ).schema
+    numbers = {"anchor": "long", "check": "long", "start": "int", "count": "int"}
+    typed = [F.lit(0).cast(kind).alias(name) for name, kind in numbers.items()]
+    schema = found.select("_id", "_mark", *typed, F.lit(None).cast("binary").alias("body")).schema
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
