@@ -198,10 +198,10 @@ def order_analytics_figures(lines: DataFrame, orders: DataFrame, customers: Data
         F.col("n_rows").alias("enriched_rows"), F.col("n_cols").alias("enriched_cols"))
     empty = filter_all_null(enrich_order_lines(lines, orders, customers)).agg(
         F.count(F.lit(1)).alias("all_null_rows"))
-    one = F.lit(1).alias("_one")  # each side is a single row
-    joined = accounts.select("*", one).join(enriched.select("*", one), "_one").join(empty.select("*", one), "_one")
-    return joined.select("account_rows", F.col("account_cols").cast("int"), "enriched_rows",
-                         F.col("enriched_cols").cast("int"), "all_null_rows")
+    parts = accounts.unionByName(enriched, allowMissingColumns=True).unionByName(empty, allowMissingColumns=True)
+    kinds = {"account_rows": "long", "account_cols": "int", "enriched_rows": "long", "enriched_cols": "int",
+             "all_null_rows": "long"}
+    return parts.agg(*[F.max(c).cast(kind).alias(c) for c, kind in kinds.items()])
 
 
 # Reference SQL (DuckDB, source tables as views under their names) for tests.
