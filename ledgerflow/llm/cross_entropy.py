@@ -1,8 +1,9 @@
 """Score documents by how much better a target model predicts them than a background model.
 
-Both models are word-pair models with the same vocabulary: words and pairs are hashed to a fixed
-number of classes, which bounds what is broadcast however large the corpus is.  Counts cover all
-documents.  A word's probability after another one falls back on its probability alone.
+Both models predict each byte of a text from the five before it, so they share one vocabulary in
+every language.  Their counts are kept per distinct run of bytes: they grow with the corpus and
+are never brought together in one place.  Texts are handled in blocks; each block sends every run
+it holds once, and hears back how often the whole corpus has it.
 """
 
 from __future__ import annotations
@@ -11,109 +12,134 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerflow.llm.quality_rules import repeats
-from ledgerflow.llm.storage import stored
-from ledgerflow.llm.texts import SpanHashes, Texts, map_texts, mix, slices
+from ledgerflow.llm.texts import Texts, slices
 
-#: Classes of words and of word pairs, powers of two.
-WORDS = 1 << 16
-PAIRS = 1 << 20
-#: Weight of the single-word estimate, in observations.
+#: Text bytes of a block; larger blocks send fewer rows and take more memory.
+BLOCK_BYTES = 1 << 25
+#: Bytes before the predicted one, and those that the fallback looks at.
+CONTEXT, SHORT_CONTEXT = 5, 2
+#: Weight of the fallback, in observations.
 FALLBACK = 8.0
 
+COUNTS = {"block": pa.int64(), "gram": pa.int64(), "target": pa.int64(), "background": pa.int64()}
+SCORES = {"n_tokens": pa.int64(), "target_loss": pa.float64(), "background_loss": pa.float64(), "score": pa.float64()}
+
+
+def grams_of(texts: Texts) -> np.ndarray:
+    """Each byte with those before it in its text (0 before the start), the byte itself lowest."""
+    place = np.arange(len(texts.data)) - np.repeat(texts.bounds[:-1], texts.sizes)
+    grams = texts.data.astype(np.uint64)
+    for back in range(1, CONTEXT + 1):
+        before = np.zeros(len(grams), np.uint64)
+        before[back:] = texts.data[:-back]
+        before[place < back] = 0
+        grams |= before << np.uint64(8 * back)
+    return grams
+
+
+def related(grams: np.ndarray) -> list[np.ndarray]:
+    """The grams, their contexts, their last bytes only and the contexts of those, told apart by the top byte."""
+    short = grams & np.uint64((1 << 8 * (SHORT_CONTEXT + 1)) - 1)
+    kinds = (grams, grams >> np.uint64(8), short, short >> np.uint64(8))
+    return [x | np.uint64(kind << 56) for kind, x in enumerate(kinds)]
+
+
+def summed(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct grams and the sums of their columns of ``counts``."""
+    values, inverse = np.unique(grams, return_inverse=True)
+    return values, np.stack([np.bincount(inverse, x, len(values)) for x in counts]).astype(np.int64)
+
+
+def parts(rows: pa.Table, wanted: pa.ChunkedArray) -> Iterator[tuple[pa.Array, Texts, np.ndarray]]:
+    """Ids, texts and whether they are in the target, for some rows at a time (under 2**16)."""
+    inside = pc.is_in(rows.column(0), value_set=wanted.combine_chunks().drop_null())
+    for batch in rows.append_column("inside", inside).to_batches(max_chunksize=1 << 15):
+        for part in slices(batch, rows.column_names[1], 1 << 21):
+            yield part.column(0), Texts(part.column(1)), part.column("inside").to_numpy(zero_copy_only=False)
+
+
+def count_block(rows: pa.Table, wanted: pa.Table) -> pa.Table:
+    """How often the block's target texts, and all its texts, have each gram."""
+    grams, counts = [np.zeros(0, np.uint64)], [np.zeros((2, 0), np.int64)]
+    for _, texts, inside in parts(rows, wanted.column("wanted")):
+        every = grams_of(texts)
+        values, background = np.unique(every, return_counts=True)
+        some, seen = np.unique(every[np.repeat(inside, texts.sizes)], return_counts=True)
+        target = np.zeros(len(values), np.int64)
+        target[np.searchsorted(values, some)] = seen
+        grams.append(values)
+        counts.append(np.stack([target, background]))
+    values, sums = summed(np.concatenate(grams), np.concatenate(counts, axis=1))
+    values, sums = summed(np.concatenate(related(values)), np.tile(sums, 4))
+    block = np.full(len(values), rows.column("block")[0].as_py() if len(values) else 0)
+    return pa.table([block, values.view(np.int64), *sums], pa.schema(COUNTS))
+
+
+class ByteModel:
+    """Smoothed predictions for a block's grams, from the corpus counts of all their related grams."""
+
+    def __init__(self, known: np.ndarray, counts: np.ndarray, grams: np.ndarray):
+        self.seen, self.context, short, short_context = (counts[np.searchsorted(known, x)] for x in related(grams))
+        self.fallback = (short + FALLBACK / 256) / (short_context + FALLBACK)
+
+    def loss(self, at: np.ndarray, own: np.ndarray, own_context: np.ndarray) -> np.ndarray:
+        """Negative log-probability, in nats, of the grams numbered ``at`` without their own text's counts."""
+        seen, context = self.seen[at] - own, self.context[at] - own_context
+        return -np.log((seen + FALLBACK * self.fallback[at]) / (context + FALLBACK))
+
+
+def score_block(rows: pa.Table, known: pa.Table) -> pa.Table:
+    """Score the block's texts; ``known`` has the corpus counts of its grams and the target's ids."""
+    wanted, known = known.column("wanted"), known.filter(pc.is_valid(known.column("gram"))).sort_by("gram")
+    every = known.column("gram").to_numpy().view(np.uint64)
+    grams = every[every < 1 << 56]
+    target, background = (ByteModel(every, known.column(c).to_numpy(), grams) for c in ("target", "background"))
+    schema = pa.schema([rows.schema.field(0), *SCORES.items()])
+    out = [schema.empty_table()]
+    for ids, texts, inside in parts(rows, wanted):
+        # one row per text and gram, sorted, so that grams of one context stand together
+        owner = np.repeat(np.arange(len(texts), dtype=np.uint64), texts.sizes)
+        row, own = np.unique(owner << np.uint64(48) | grams_of(texts), return_counts=True)
+        first = np.append(True, row[1:] >> np.uint64(8) != row[:-1] >> np.uint64(8))[: len(row)]
+        own_context = np.bincount(np.cumsum(first) - 1, own)[np.cumsum(first) - 1].astype(np.int64)
+        owner = (row >> np.uint64(48)).astype(np.int64)
+        at = np.searchsorted(grams, row & np.uint64((1 << 48) - 1))
+        less = inside[owner]
+        near = np.bincount(owner, own * target.loss(at, own * less, own_context * less), len(texts))
+        far = np.bincount(owner, own * background.loss(at, own, own_context), len(texts))
+        near, far, none = near / np.maximum(1, texts.sizes), far / np.maximum(1, texts.sizes), texts.sizes == 0
+        out.append(pa.table([ids, texts.sizes, pa.array(near, mask=none), pa.array(far, mask=none), far - near], schema))
+    return pa.concat_tables(out)
 
-def word_classes(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Per word: its text, class, the class of the word before (0 at the start) and the pair's class."""
-    starts, ends = texts.words()
-    owner = texts.owner(starts)
-    hashes = SpanHashes(texts.data).spans(starts, ends)
-    before = np.concatenate([np.zeros(min(1, len(hashes)), np.uint64), hashes[:-1]])
-    before[np.append(True, owner[1:] != owner[:-1])[: len(owner)]] = 0
-    word = 1 + (hashes % np.uint64(WORDS - 1)).astype(np.int64)
-    context = np.where(before == 0, 0, 1 + (before % np.uint64(WORDS - 1)).astype(np.int64))
-    pair = (mix(before + mix(hashes)) & np.uint64(PAIRS - 1)).astype(np.int64)
-    return owner, word, context, pair
 
+def score_documents(docs: DataFrame, target: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``id, n_tokens, target_loss, background_loss, score`` per document; tokens are bytes.
 
-def gram_counts(docs: DataFrame, text_column: str = "text", target_column: str = "is_target") -> DataFrame:
-    """``kind, class, target, background``: how often each class occurs in target and in all documents.
-
-    Kind 0 counts words, 1 words as contexts, 2 pairs.  Each task sums its documents first.
+    ``target`` lists the ids of the documents that stand for the wanted kind of text.  Losses
+    are means per token, each text judged by what the others say; ``score`` is the background's
+    minus the target's, so higher is closer to the target.  Empty and null texts have null losses
+    and score 0.  Documents without an id are never in the target.
     """
+    size = docs.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = [np.zeros((2, n), np.int64) for n in (WORDS, WORDS, PAIRS)]
-        for batch in batches:
-            for part in slices(batch, text_column):
-                owner, word, context, pair = word_classes(Texts(part.column(text_column)))
-                target = part.column(target_column).to_numpy(zero_copy_only=False).astype(bool)[owner]
-                for total, values in zip(sums, (word, context, pair), strict=True):
-                    np.add.at(total[0], values[target], 1)
-                    np.add.at(total[1], values, 1)
-        for kind, total in enumerate(sums):
-            seen = np.flatnonzero(total[1])
-            columns = [pa.array(np.full(len(seen), kind, np.int32)), pa.array(seen.astype(np.int32))]
-            yield pa.RecordBatch.from_arrays([*columns, *(pa.array(x[seen]) for x in total)], ["kind", "class", "target", "background"])
-
-    counts = docs.select(text_column, target_column).mapInArrow(count, "kind int, class int, target bigint, background bigint")
-    return counts.groupBy("kind", "class").agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
-
-
-class PairModel:
-    """Smoothed probabilities of words after words."""
-
-    def __init__(self, words: np.ndarray, contexts: np.ndarray, pairs: np.ndarray):
-        self.total = float(words.sum())
-        self.counts = [x.astype(np.float32) for x in (words, contexts, pairs)]
+    def block(key: Column) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(1 + size // BLOCK_BYTES)).alias("block")
 
-    def loss(self, classes: list[np.ndarray], own: list[np.ndarray], size: np.ndarray) -> np.ndarray:
-        """Negative log-probability of each word, in nats, without what its own text added to the counts.
+    key = F.coalesce(F.col(id_column).cast("string"), text_column)
+    rows = docs.select(id_column, text_column, block(key)).groupBy("block")
+    wanted = target.select(F.col(id_column).cast(docs.schema[id_column].dataType).alias("wanted"))
+    wanted = wanted.where("wanted IS NOT NULL").distinct().select(block(F.col("wanted").cast("string")), "wanted")
 
-        ``own`` and ``size`` are those additions: per class, and in words; 0 for texts that the
-        model has not seen.
-        """
-        word, context, pair = (count[at] - less for count, at, less in zip(self.counts, classes, own, strict=True))
-        alone = (word + 1) / (self.total - size + WORDS)
-        return -np.log((pair + FALLBACK * alone) / (context + FALLBACK))
-
-
-def score_documents(docs: DataFrame, target: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``id, n_tokens, target_loss, background_loss, score`` per document.
-
-    ``target`` lists the ids of the documents that stand for the wanted kind of text.  Losses
-    are means per word, each text judged by what the others say; ``score`` is the background's minus the target's, so higher is closer
-    to the target.  Texts without words, null ones too, have null losses and score 0.
-    """
-    wanted = target.select(F.col(id_column).alias("_wanted")).where("_wanted IS NOT NULL").distinct()
-    rows = docs.select(F.col(id_column), F.col(text_column))
-    # ids grow with the corpus, so they are merged by shuffle, and the texts are shuffled only once
-    marked = rows.join(wanted.hint("merge"), F.col(id_column) == F.col("_wanted"), "left")
-    marked = stored(marked.select(id_column, text_column, F.col("_wanted").isNotNull().alias("is_target")), "marked-texts")
-    counts = gram_counts(marked, text_column).toArrow()
-    kind, place = counts.column("kind").to_numpy(), counts.column("class").to_numpy()
-    models = []
-    for name in ("target", "background"):
-        values = counts.column(name).to_numpy()
-        sums = [np.bincount(place[kind == i], values[kind == i], minlength=n) for i, n in enumerate((WORDS, WORDS, PAIRS))]
-        models.append(PairModel(*sums))
-    shared = docs.sparkSession.sparkContext.broadcast(models)
-
-    def score(texts: Texts, part: pa.RecordBatch) -> list[pa.Array]:
-        owner, *classes = word_classes(texts)
-        size = np.bincount(owner, minlength=len(texts))
-        own = [repeats(owner, x.astype(np.uint64))[0] for x in classes]
-        in_target = part.column("is_target").to_numpy(zero_copy_only=False).astype(np.int64)[owner]
-        losses = (
-            shared.value[0].loss(classes, [x * in_target for x in own], size[owner] * in_target),
-            shared.value[1].loss(classes, own, size[owner]),
-        )
-        near, far = (np.bincount(owner, x, minlength=len(texts)) / np.maximum(1, size) for x in losses)
-        none = size == 0
-        return [pa.array(size, pa.int64()), pa.array(near, mask=none), pa.array(far, mask=none), pa.array(far - near)]
+    counts = rows.cogroup(wanted.groupBy("block")).applyInArrow(count_block, ", ".join(f"{c} bigint" for c in COUNTS))
+    everywhere = Window.partitionBy("gram")  # at most one row per block
+    totals = [F.sum(c).over(everywhere).alias(c) for c in ("target", "background")]
+    known = counts.select("block", "gram", *totals).unionByName(wanted, allowMissingColumns=True)
 
     added = StructType.fromDDL("n_tokens bigint, target_loss double, background_loss double, score double")
-    return map_texts(marked, text_column, added, score, [id_column, "is_target"]).drop("is_target")
+    schema = StructType([docs.schema[id_column], *added.fields])
+    return rows.cogroup(known.groupBy("block")).applyInArrow(score_block, schema)

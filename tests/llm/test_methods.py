@@ -1,5 +1,6 @@
 """Operators against brute force on small made-up rows, exact round trips and held-out accuracy."""
 
+import math
 import os
 import re
 from collections import Counter
@@ -199,6 +200,44 @@ def test_cross_entropy_prefers_texts_like_the_target(spark):
     assert unseen_good.min() > junk.max()
 
 
+def plain_losses(texts, target):
+    """Mean loss per byte of each text under a target's and the whole corpus's texts, itself left out."""
+    def grams(which, size):
+        return Counter(g for i in which for g in cut(texts[i], size))
+
+    def cut(text, size):
+        padded = bytes(5) + text.encode()
+        return [padded[i - size + 1 : i + 1] for i in range(5, len(padded))]
+
+    k, losses = cross_entropy.FALLBACK, []
+    for group in (target, range(len(texts))):
+        short = grams(group, 3)
+        short_context = Counter()
+        for g, n in short.items():
+            short_context[g[:-1]] += n
+        for i, text in enumerate(texts):
+            long, context = grams([j for j in group if j != i], 6), Counter()
+            for g, n in long.items():
+                context[g[:-1]] += n
+            fallback = {g: (short[g[3:]] + k / 256) / (short_context[g[3:-1]] + k) for g in cut(text, 6)}
+            each = [-math.log((long[g] + k * fallback[g]) / (context[g[:-1]] + k)) for g in cut(text, 6)]
+            losses.append(sum(each) / len(each))
+    return np.array(losses).reshape(2, -1).T
+
+
+@pytest.mark.parametrize("block_bytes", [1 << 25, 200])
+def test_cross_entropy_matches_plain_counting(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(cross_entropy, "BLOCK_BYTES", block_bytes)
+    rng = draw(4)
+    texts = [" ".join(f"w{x}" for x in rng.integers(0, 12, rng.integers(1, 30))) for _ in range(40)]
+    texts[5] = texts[6] = "only here only here"
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id BIGINT, text STRING")
+    out = cross_entropy.score_documents(docs, docs.where("doc_id % 3 = 0")).toPandas().sort_values("doc_id")
+    want = plain_losses(texts, range(0, 40, 3))
+    np.testing.assert_allclose(out[["target_loss", "background_loss"]], want)
+    np.testing.assert_allclose(out["score"], want[:, 1] - want[:, 0], atol=1e-12)
+
+
 def test_page_text_leaves_out_everything_around_it():
     # a made-up page with unclosed tags
     page = """<html><head><title>x</title></head><body><header><h1>Site</h1></header><div id="menu"><a href=1>Home</a></div>

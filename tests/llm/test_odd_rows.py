@@ -72,7 +72,7 @@ def test_cross_entropy_rows(docs):
     target = docs.where("doc_id IN (5, 7)")
     out = {r["doc_id"]: r for r in cross_entropy.score_documents(docs, target).collect()}
     assert out[1]["n_tokens"] == 0 and out[1]["target_loss"] is None and out[1]["score"] == 0
-    assert out[5]["n_tokens"] == 60_000
+    assert out[5]["n_tokens"] == len(LONG)
     assert cross_entropy.score_documents(docs.limit(0), target).count() == 0
     assert cross_entropy.score_documents(docs, target.limit(0)).count() == len(ROWS)
 
