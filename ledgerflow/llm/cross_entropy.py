@@ -1,6 +1,6 @@
 """Score documents by how much better a target model predicts them than a background model.
 
-Both models predict each byte of a text from the five before it, so they share one vocabulary in
+Both models predict each byte of a text from the four before it, so they share one vocabulary in
 every language.  Their counts are kept per distinct run of bytes: they grow with the corpus and
 are never brought together in one place.  Texts are handled in blocks; each block sends every run
 it holds once, and hears back how often the whole corpus has it.
@@ -22,7 +22,7 @@ from ledgerflow.llm.texts import Texts, slices
 #: Text bytes of a block; larger blocks send fewer rows and take more memory.
 BLOCK_BYTES = 1 << 25
 #: Bytes before the predicted one, and those that the fallback looks at.
-CONTEXT, SHORT_CONTEXT = 5, 2
+CONTEXT, SHORT_CONTEXT = 4, 2
 #: Weight of the fallback, in observations.
 FALLBACK = 8.0
 

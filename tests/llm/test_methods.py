@@ -206,8 +206,8 @@ def plain_losses(texts, target):
         return Counter(g for i in which for g in cut(texts[i], size))
 
     def cut(text, size):
-        padded = bytes(5) + text.encode()
-        return [padded[i - size + 1 : i + 1] for i in range(5, len(padded))]
+        padded = bytes(4) + text.encode()
+        return [padded[i - size + 1 : i + 1] for i in range(4, len(padded))]
 
     k, losses = cross_entropy.FALLBACK, []
     for group in (target, range(len(texts))):
@@ -216,11 +216,11 @@ def plain_losses(texts, target):
         for g, n in short.items():
             short_context[g[:-1]] += n
         for i, text in enumerate(texts):
-            long, context = grams([j for j in group if j != i], 6), Counter()
+            long, context = grams([j for j in group if j != i], 5), Counter()
             for g, n in long.items():
                 context[g[:-1]] += n
-            fallback = {g: (short[g[3:]] + k / 256) / (short_context[g[3:-1]] + k) for g in cut(text, 6)}
-            each = [-math.log((long[g] + k * fallback[g]) / (context[g[:-1]] + k)) for g in cut(text, 6)]
+            fallback = {g: (short[g[2:]] + k / 256) / (short_context[g[2:-1]] + k) for g in cut(text, 5)}
+            each = [-math.log((long[g] + k * fallback[g]) / (context[g[:-1]] + k)) for g in cut(text, 5)]
             losses.append(sum(each) / len(each))
     return np.array(losses).reshape(2, -1).T
 
