@@ -13,11 +13,13 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerflow.plans import address_history as ah
 from ledgerflow.plans import exports, landing
 from ledgerflow.plans import order_analytics as oa
 from ledgerflow.plans import order_changes as oc
+from ledgerflow.plans import order_facts as of
 from ledgerflow.plans import order_reports as orp
 from ledgerflow.plans import quality_checks as qc
 from ledgerflow.plans import scd2
@@ -135,6 +137,19 @@ def product_quantity_ranking(spark: SparkSession, root: str) -> DataFrame:
                                         read_table(spark, root, "product_catalog"))
 
 
+def order_fact_load(spark: SparkSession, root: str) -> DataFrame:
+    """The order line fact table, stored by order month; its latest month is loaded a second time,
+    as after a correction."""
+    lines, orders, accounts = _order_tables(spark, root)
+    catalog, history = read_table(spark, root, "product_catalog"), read_table(spark, root, "address_history")
+    out = f"{scratch_path(spark, 'order_facts')}/facts"
+    of.store_facts(of.order_facts(lines, orders, accounts, catalog, history), out)
+    latest = orders.agg(F.trunc(F.max("orderdate"), "month")).first()[0]
+    month = of.orders_of_month(orders, latest)
+    of.store_facts(of.order_facts(lines, month, accounts, catalog, history), out)
+    return of.read_facts(spark, out)
+
+
 def category_revenue_report(spark: SparkSession, root: str) -> DataFrame:
     """Monthly lines, quantity and revenue per product category."""
     lines, orders, _ = _order_tables(spark, root)
