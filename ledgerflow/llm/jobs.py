@@ -107,7 +107,7 @@ def nearest_vectors(spark: SparkSession, source_root: str) -> DataFrame:
 
 
 def closeness_to_good_text(spark: SparkSession, source_root: str) -> DataFrame:
-    """Per document: per-word losses under models of well-rated and of all text, and their difference."""
+    """Per document: per-byte losses under models of well-rated and of all text, and their difference."""
     docs = table(spark, source_root, "documents").select("doc_id", "text")
     return cross_entropy.score_documents(docs, table(spark, source_root, "labels").where("quality = 1"))
 
