@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from ledgerflow.llm.components import connected_components, joined_labels
 from ledgerflow.llm.storage import stored
-from ledgerflow.llm.texts import Texts, map_texts
+from ledgerflow.llm.texts import Texts, map_texts, row_key
 
 SEED = 42
 BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
@@ -204,8 +204,14 @@ def near_duplicates(
 
 
 def one_per_group(docs: DataFrame, words: int = 3, radius: int = 3, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The documents whose id is the smallest of their group of near duplicates."""
-    groups = near_duplicates(docs, words, radius, id_column, text_column)
-    first = groups.where(F.col("component").eqNullSafe(F.col(id_column))).select(id_column).distinct()
-    first = first.withColumnRenamed(id_column, "_kept_id")
-    return docs.join(first, F.col(id_column).eqNullSafe(F.col("_kept_id")), "left_semi")
+    """One row of each group of near duplicates: the one with the smallest id.
+
+    Rows that share an id are told apart by their other columns, and equal rows are reduced to
+    one.  A row without an id is only kept if no other in its group has one.
+    """
+    rows = docs.withColumn("_row", row_key(docs))
+    order = F.struct(F.col(id_column).isNull().alias("unnamed"), F.col(id_column).alias("id"), "_row")
+    groups = near_duplicates(rows.select(order.alias("_order"), text_column), words, radius, "_order", text_column)
+    first = groups.select(F.col("component._row").alias("_kept_row")).distinct()
+    kept = rows.join(first, F.col("_row") == F.col("_kept_row"), "left_semi")
+    return kept.dropDuplicates(["_row"]).select(docs.columns)

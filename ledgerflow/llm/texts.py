@@ -12,7 +12,8 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 BLANK = np.zeros(256, bool)
@@ -141,6 +142,11 @@ def map_texts(
     return df.select(*dict.fromkeys([*kept, column])).mapInArrow(run, schema)
 
 
+def row_key(df: DataFrame) -> Column:
+    """A key for the rows of ``df`` that only rows with the same value in every column share."""
+    return F.sha2(F.to_json(F.struct(*df.columns)), 256)
+
+
 def word_counts(texts: Texts) -> np.ndarray:
     starts, _ = texts.words()
     return np.bincount(texts.owner(starts), minlength=len(texts)).astype(np.int64)
