@@ -13,6 +13,7 @@ from ledgerflow.llm import packing, quality_rules, repeated_spans, simhash, sour
 from ledgerflow.llm.jobs import SAMPLE, table, token_ranks
 from ledgerflow.llm.labelled import labelled_sample
 from ledgerflow.llm.storage import stored
+from ledgerflow.llm.texts import row_key
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,8 +38,10 @@ def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources meet their target weights."""
-    copies = source_mixing.mix_sources(docs).where("copies > 0").select(F.col("doc_id").alias("_id"), "copies").distinct()
-    out = docs.join(copies, docs["doc_id"] == copies["_id"])
+    # ids can be missing or shared, so rows are named by all their columns, and equal rows add up
+    rows = docs.withColumn("_row", row_key(docs))
+    copies = source_mixing.mix_sources(rows, id_column="_row").groupBy("_row").agg(F.sum("copies").cast("int").alias("copies"))
+    out = rows.dropDuplicates(["_row"]).join(copies.where("copies > 0"), "_row")
     return out.withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
 
 

@@ -17,3 +17,11 @@ def test_a_repeated_row_is_kept_once(spark):
     docs = corpus_pipeline.drop_near_copies(spark, documents(spark, rows), "")
     docs = corpus_pipeline.cut_repeated_text(spark, docs, "")
     assert sorted(r["text"] for r in docs.collect()) == sorted(prose(x) for x in ("river", "stone", "cloud"))
+
+
+def test_the_mix_takes_rows_without_an_id_or_with_a_shared_one(spark):
+    # one source is taken one and a half times: each row once or twice
+    rows = [(i if i % 3 else None, prose(f"t{i}x", 20), "a") for i in range(30)] + [(1, prose("other", 20), "a")] * 2
+    out = [r["text"] for r in corpus_pipeline.mix(spark, documents(spark, rows), "").collect()]
+    assert set(out) == {text for _, text, _ in rows}
+    assert abs(len(out) - 1.5 * len(rows)) <= 1
