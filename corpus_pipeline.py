@@ -28,8 +28,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove text that repeats elsewhere; documents left without text go."""
-    out = repeated_spans.remove_repeated_text(docs, length=400, as_text=True)
+    """Remove passages of over 50 words that repeat elsewhere; documents left without text go."""
+    out = repeated_spans.remove_repeated_text(docs, words=51, as_text=True)
     cut = F.size("removed") > 0
     out = out.withColumn("text", F.when(cut, F.col("kept")).otherwise(F.col("text")))
     out = out.withColumn("n_chars", F.when(cut, F.length("text")).otherwise(F.col("n_chars")))

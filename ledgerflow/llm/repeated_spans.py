@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerflow.llm.storage import stored
-from ledgerflow.llm.texts import SpanHashes, Texts, map_texts, slices
+from ledgerflow.llm.texts import BLANK, SpanHashes, Texts, map_texts, slices
 
 GRAM = 16
 #: Runs of one anchor that are indexed together; more are told apart by whole-string hashes.
@@ -277,6 +277,56 @@ def repeated_spans(docs: DataFrame, length: int, id_column: str, text_column: st
     )
 
 
+def word_borders(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of words; a kana or Chinese character is one, having no blanks around it."""
+    lead = (texts.data >= 0xE3) & (texts.data <= 0xE9)
+    single = lead.copy()
+    single[1:] |= lead[:-1]
+    single[2:] |= lead[:-2]
+    starts, ends = texts.pieces(~BLANK[texts.data] & ~single)
+    own = np.flatnonzero(lead)
+    return np.sort(np.concatenate([starts, own])), np.sort(np.concatenate([ends, own + 3]))
+
+
+def repeated_word_spans(docs: DataFrame, words: int, id_column: str, text_column: str) -> DataFrame:
+    """Like :func:`repeated_spans`, for strings of ``words`` whole words instead of a fixed length.
+
+    The shortest such string has one byte per word and one between them.  Repeated strings of
+    that length are found first; only the words inside them are compared.
+    """
+    rough = repeated_spans(docs, 2 * words - 1, id_column, text_column)
+    rough = rough.withColumnsRenamed({"_id": "_key", "_mark": "_key_mark"})
+    texts = docs.select(F.col(id_column).alias("_id"), F.coalesce(text_column, F.lit("")).alias("_text"))
+    texts = texts.withColumn("_mark", F.xxhash64("_text"))
+    found = texts.join(rough, F.col("_id").eqNullSafe(F.col("_key")) & (F.col("_mark") == F.col("_key_mark")))
+
+    def strings_of(slice_texts: Texts, rows: pa.RecordBatch) -> list[pa.Array]:
+        spans, bounds = rows.column("spans"), slice_texts.bounds
+        row = np.repeat(np.arange(len(rows)), pc.list_value_length(spans).to_numpy())
+        lo, hi = (x.to_numpy().astype(np.int64) for x in spans.flatten().flatten())
+        lo, hi = merged(bounds[row] + lo, np.minimum(bounds[row] + hi, bounds[row + 1]))
+        starts, ends = word_borders(slice_texts)
+        count = max(0, len(starts) - words + 1)
+        starts, ends = starts[:count], ends[words - 1 :][:count]
+        span = np.searchsorted(lo, starts, side="right") - 1
+        owner = slice_texts.owner(starts)
+        inside = (span >= 0) & (ends <= hi[span]) & (ends <= bounds[owner + 1])
+        starts, ends, owner = starts[inside], ends[inside], owner[inside]
+        hashes = SpanHashes(slice_texts.data)
+        key, check = hashes.spans(starts, ends).view(np.int64), hashes.spans(starts, (starts + ends) // 2).view(np.int64)
+        begin, end = (pa.array(x - bounds[owner], pa.int32()) for x in (starts, ends))
+        strings = pa.StructArray.from_arrays([pa.array(key), pa.array(check), begin, end], ["key", "check", "start", "end"])
+        offsets = np.searchsorted(owner, np.arange(len(slice_texts) + 1)).astype(np.int32)
+        return [pa.ListArray.from_arrays(pa.array(offsets), strings)]
+
+    added = StructType.fromDDL("strings array<struct<key:bigint,check:bigint,start:int,end:int>>")
+    strings = map_texts(found, "_text", added, strings_of, ["_id", "_mark", "spans"])
+    strings = stored(strings.select("_id", "_mark", F.explode("strings").alias("s")).select("_id", "_mark", "s.*"), "word-strings")
+    equal = strings.groupBy("key", "check").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    same = strings.join(equal, ["key", "check"])
+    return same.groupBy("_id", "_mark").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+
+
 def _pieces(found: DataFrame, length: int) -> DataFrame:
     """One row per run with its text; for common anchors one row per string with its hashes only."""
     numbers = {"anchor": "long", "check": "long", "start": "int", "count": "int"}
@@ -324,7 +374,12 @@ def merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def remove_repeated_text(
-    docs: DataFrame, length: int = 400, id_column: str = "doc_id", text_column: str = "text", as_text: bool = False
+    docs: DataFrame,
+    length: int = 400,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    as_text: bool = False,
+    words: int | None = None,
 ) -> DataFrame:
     """``docs`` with ``removed`` (byte ranges that repeat, joined and in order) and ``kept``.
 
@@ -332,9 +387,13 @@ def remove_repeated_text(
     drops such halves and returns text.  Null texts
     count as empty; texts under ``length`` bytes, having no such string, stay whole.  Repeated
     rows are copies of each other, so both lose their text.  Columns called ``removed`` or
-    ``kept`` are replaced.
+    ``kept`` are replaced.  With ``words``, strings of so many whole words count, whatever their
+    length in bytes.
     """
-    spans = repeated_spans(docs, length, id_column, text_column)
+    if words is None:
+        spans = repeated_spans(docs, length, id_column, text_column)
+    else:
+        spans = repeated_word_spans(docs, words, id_column, text_column)
     spans = spans.withColumnsRenamed({"_id": "_span_id", "_mark": "_span_mark", "spans": "_spans"})
     kept = [c for c in docs.columns if c not in ("removed", "kept")]
     rows = docs.withColumn("_row_mark", F.xxhash64(F.coalesce(text_column, F.lit(""))))
