@@ -4,8 +4,8 @@ A page is read as blocks of text, each with its path of tags from the root.  Blo
 look alike, so text length, punctuation and link text are summed per path: article paragraphs
 are long and punctuated, menus are short and linked.  The ratio of a block's path is smoothed
 with its neighbours in the same container, which keeps headings beside paragraphs, and blocks
-above a share of the page's best ratio are the main text.  Parts that say what they are (menus,
-forms, adverts, comments and such, by tag or name) never count.
+above a share of the page's best ratio are the main text.  Menus, footers and such, by tag, never
+count, nor do forms and parts named as adverts, comments and the like.  Articles that hold little of the page are teasers.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that hold no main text.
 APART = frozenset("head nav footer aside form button select menu dialog object canvas".split())
-#: Words in class, id or role that mark a part as something other than main text.
+#: Words in class, id or role that speak against main text.
 APART_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
     "footer login masthead menu modal nav navbar navigation newsletter notice notices pager pagination popup promo "
@@ -53,6 +53,8 @@ PUNCTUATION = re.compile(r"[.,;:!?…、。，！？]")
 SMOOTHING = (0.25, 0.5, 0.25)
 #: Share of the page's best ratio from which a block counts as main text.
 THRESHOLD = 0.08
+#: Weights of the ratios in an article with under half of the page's text, and in one with more.
+TEASER, ARTICLE = 0.1, 4.0
 
 
 @dataclass
@@ -63,11 +65,13 @@ class Block:
     pieces: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
+    weight: float = 1.0
+    articles: tuple[int, ...] = ()
 
 
 def blocks_of(page: str) -> list[Block]:
-    """The page's text blocks in order, without parts that are marked as something else."""
-    stack: list[tuple[str, str, bool]] = []  # tag, label, apart from the main text
+    """The page's text blocks in order, without parts whose tag says that they are something else."""
+    stack: list[tuple[str, str, bool, float, int]] = []  # tag, label, apart from the main text, weight, start
     blocks: list[Block] = []
     current: Block | None = None
     at = 0
@@ -79,10 +83,12 @@ def blocks_of(page: str) -> list[Block]:
         if current is None:
             if piece.isspace():
                 return
-            current = Block(tuple(label for tag, label, _ in stack if tag not in INLINE))
+            current = Block(tuple(x[1] for x in stack if x[0] not in INLINE))
+            current.weight = stack[-1][3] if stack else 1.0
+            current.articles = tuple(x[4] for x in stack if x[0] == "article")
             blocks.append(current)
         current.pieces.append(piece)
-        if any(tag == "a" for tag, _, _ in stack):
+        if any(x[0] == "a" for x in stack):
             current.linked += len(piece.strip())
 
     for token in TOKEN.finditer(page):
@@ -108,8 +114,11 @@ def blocks_of(page: str) -> list[Block]:
             names = " ".join("".join(x) for x in NAMES.findall(token[4])).lower()
             inside = any(x[0] in ("article", "main") for x in stack)
             apart = tag in APART or (tag == "header" and not inside)
-            apart = apart or not APART_NAMES.isdisjoint(re.split(r"[^a-z]+", names)) and tag not in ("html", "body", "article", "main")
-            stack.append((tag, f"{tag}.{names}" if names else tag, apart or bool(stack and stack[-1][2])))
+            named = not APART_NAMES.isdisjoint(re.split(r"[^a-z]+", names)) and tag not in ("html", "body", "article", "main")
+            weight = (stack[-1][3] if stack else 1.0)
+            apart = apart or named
+            label = f"{tag}.{names}" if names else tag
+            stack.append((tag, label, apart or bool(stack and stack[-1][2]), weight, token.start()))
     text(UNFINISHED.sub("", page[at:]))
     for block in blocks:
         block.text = " ".join(html.unescape("".join(block.pieces)).split())
@@ -127,23 +136,34 @@ def path_ratios(blocks: list[Block]) -> np.ndarray:
     return np.array([text / n * (1 + marks / n) for n, text, marks in (sums[b.path] for b in blocks)])
 
 
+def article_weights(blocks: list[Block]) -> np.ndarray:
+    """Per block, what the articles around it say: most of the page's text, a teaser, or nothing."""
+    held: dict[int, float] = defaultdict(float)
+    sizes = [b.weight * max(0, len(b.text) - b.linked) for b in blocks]
+    for block, size in zip(blocks, sizes, strict=True):
+        for article in block.articles:
+            held[article] += size
+    most = [max((held[a] for a in b.articles), default=None) for b in blocks]
+    return np.array([1.0 if x is None else ARTICLE if 2 * x > sum(sizes) else TEASER for x in most])
+
+
 def main_text(page: str | None) -> str:
     """The page's main text, one line per block; empty if it has none."""
     blocks = blocks_of(page or "")
-    named = [any(x.split(".")[0] in ("article", "main") for x in b.path) for b in blocks]
-    if any(named):
-        blocks = [b for b, inside in zip(blocks, named, strict=True) if inside]
     if not blocks:
         return ""
-    ratios = path_ratios(blocks)
+    weights = np.array([b.weight for b in blocks])
+    ratios = path_ratios(blocks) * weights
     parents = [b.path[:-1] for b in blocks]
     smooth = np.zeros(len(blocks))
     for i, parent in enumerate(parents):
         for step, weight in zip((-1, 0, 1), SMOOTHING, strict=True):
             j = i + step
-            smooth[i] += weight * ratios[j if 0 <= j < len(blocks) and parents[j] == parent else i]
-    # an article says itself that it is main text; only its link lists are left out
-    least = 0.0 if any(named) else THRESHOLD * smooth.max()
+            # a doubted part gains nothing from what stands beside it
+            beside = 0 <= j < len(blocks) and parents[j] == parent and weights[j] == weights[i]
+            smooth[i] += weight * ratios[j if beside else i]
+    least = THRESHOLD * smooth.max()
+    smooth *= article_weights(blocks)
     return "\n".join(b.text for b, ratio in zip(blocks, smooth, strict=True) if ratio > least or smooth.max() == 0)
 
 

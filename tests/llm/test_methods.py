@@ -247,3 +247,15 @@ def test_page_text_leaves_out_everything_around_it():
     want = "A title\nThe first long paragraph, with commas, é; it goes on.\nSecond paragraph here, also with text.\nOne item, here.\nTwo"
     assert page_text.main_text(page) == want
     assert [page_text.main_text(x) for x in ("", None, "plain < text &amp; more", "<p>", "<div")] == ["", "", "plain < text & more", "", ""]
+
+
+PARAGRAPH = "<p>A long paragraph, with commas, that tells what happened; it goes on for a while, and then it ends.</p>"
+PARAGRAPH_TEXT = PARAGRAPH[3:-4]
+
+
+def test_articles_are_not_taken_for_main_text_by_their_tag():
+    # made-up pages: text in plain parts beside teasers, and a menu and a notice inside the main part
+    teasers = "<div>" + '<article><h3><a href="x">Other</a></h3><p>Short, other news.</p></article>' * 3 + "</div>"
+    assert page_text.main_text(f"<body><div>{PARAGRAPH * 5}</div>{teasers}</body>") == "\n".join([PARAGRAPH_TEXT] * 5)
+    around = '<div><a href="x">Home</a> | <a href="y">News</a></div>', "<div><span>All rights reserved</span></div>"
+    assert page_text.main_text(f"<main>{around[0]}<section>{PARAGRAPH * 5}</section>{around[1]}</main>") == "\n".join([PARAGRAPH_TEXT] * 5)
