@@ -5,7 +5,8 @@ look alike, so text length, punctuation and link text are summed per path: artic
 are long and punctuated, menus are short and linked.  The ratio of a block's path is smoothed
 with its neighbours in the same container, which keeps headings beside paragraphs, and blocks
 above a share of the page's best ratio are the main text.  Menus, footers and such, by tag, never
-count, nor do forms and parts named as adverts, comments and the like.  Articles that hold little of the page are teasers.
+count.  Forms and parts named as adverts, comments and the like count far less than the rest, so a
+whole page inside one still has its text.  Articles that hold little of the page are teasers.
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ INLINE = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that hold no main text.
-APART = frozenset("head nav footer aside form button select menu dialog object canvas".split())
+APART = frozenset("head nav footer aside button select menu dialog object canvas".split())
 #: Words in class, id or role that speak against main text.
 APART_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
@@ -53,8 +54,9 @@ PUNCTUATION = re.compile(r"[.,;:!?…、。，！？]")
 SMOOTHING = (0.25, 0.5, 0.25)
 #: Share of the page's best ratio from which a block counts as main text.
 THRESHOLD = 0.08
-#: Weights of the ratios in an article with under half of the page's text, and in one with more.
-TEASER, ARTICLE = 0.1, 4.0
+#: Weights of the ratios in a form or a part named in APART_NAMES, in an article with under half of the
+#: page's text, and in one with more.
+DOUBTED, TEASER, ARTICLE = 0.001, 0.1, 4.0
 
 
 @dataclass
@@ -115,8 +117,7 @@ def blocks_of(page: str) -> list[Block]:
             inside = any(x[0] in ("article", "main") for x in stack)
             apart = tag in APART or (tag == "header" and not inside)
             named = not APART_NAMES.isdisjoint(re.split(r"[^a-z]+", names)) and tag not in ("html", "body", "article", "main")
-            weight = (stack[-1][3] if stack else 1.0)
-            apart = apart or named
+            weight = (stack[-1][3] if stack else 1.0) * (DOUBTED if named or tag == "form" else 1.0)
             label = f"{tag}.{names}" if names else tag
             stack.append((tag, label, apart or bool(stack and stack[-1][2]), weight, token.start()))
     text(UNFINISHED.sub("", page[at:]))

@@ -259,3 +259,10 @@ def test_articles_are_not_taken_for_main_text_by_their_tag():
     assert page_text.main_text(f"<body><div>{PARAGRAPH * 5}</div>{teasers}</body>") == "\n".join([PARAGRAPH_TEXT] * 5)
     around = '<div><a href="x">Home</a> | <a href="y">News</a></div>', "<div><span>All rights reserved</span></div>"
     assert page_text.main_text(f"<main>{around[0]}<section>{PARAGRAPH * 5}</section>{around[1]}</main>") == "\n".join([PARAGRAPH_TEXT] * 5)
+
+
+@pytest.mark.parametrize("tag", ['div class="layout with-sidebar"', 'div id="page" class="social-share"', 'form action="x"'])
+def test_a_wrapper_named_like_a_side_part_keeps_its_text(tag):
+    # a made-up page
+    page = f'<body><{tag}><div>{PARAGRAPH * 3}</div><div class="comments"><p>Nice, great article, thanks!</p></div></{tag.split()[0]}></body>'
+    assert page_text.main_text(page) == "\n".join([PARAGRAPH_TEXT] * 3)
