@@ -27,8 +27,8 @@ from ledgerflow.llm.labelled import labelled_sample
 
 #: Training documents of each label, at most.
 SAMPLE = 1000
-#: Documents that language identification learns from, at most.
-LANGUAGE_SAMPLE = 2000
+#: Documents of each language that language identification learns from, at most.
+LANGUAGE_SAMPLE = 500
 
 
 def table(spark: SparkSession, source_root: str, name: str) -> DataFrame:

@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -160,10 +160,15 @@ def train(sample: pd.DataFrame, rounds: int = 150, batch: int = 256, rate: float
 
 
 def language_sample(docs: DataFrame, most: int, text_column: str = "text") -> pd.DataFrame:
-    """Up to ``most`` documents with a known language, by smallest hashed id, as ``text, lang``."""
-    known = docs.where("lang IS NOT NULL").select(F.col("doc_id").alias("_id"))
-    picked = known.orderBy(F.xxhash64("_id"), "_id").limit(most).distinct()
-    found = docs.where("lang IS NOT NULL").join(F.broadcast(picked), F.col("doc_id") == F.col("_id"))
+    """Up to ``most`` documents of each known language, by smallest hashed id, as ``text, lang``."""
+    known = docs.where("lang IS NOT NULL AND doc_id IS NOT NULL").select(F.col("doc_id").alias("_id"), F.col("lang").alias("_lang")).distinct()
+    place = F.shiftrightunsigned(F.xxhash64("_id"), 11) / float(1 << 53)
+    # places are spread evenly over 0..1, so about twice the wanted number is left to be ranked
+    sizes = known.groupBy("_lang").agg(F.count(F.lit(1)).alias("_size"))
+    near = known.join(F.broadcast(sizes), "_lang").where(place * F.col("_size") <= 2 * most + 100)
+    rank = F.row_number().over(Window.partitionBy("_lang").orderBy(place, "_id"))
+    picked = near.withColumn("_rank", rank).where(F.col("_rank") <= most).select("_id", "_lang")
+    found = docs.join(F.broadcast(picked), (F.col("doc_id") == F.col("_id")) & (F.col("lang") == F.col("_lang")))
     rows = found.select("_id", F.coalesce(text_column, F.lit("")).alias("text"), "lang").toPandas()
     return rows.sort_values(["_id", "lang", "text"], ignore_index=True)[["text", "lang"]]
 

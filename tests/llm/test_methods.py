@@ -266,3 +266,9 @@ def test_a_wrapper_named_like_a_side_part_keeps_its_text(tag):
     # a made-up page
     page = f'<body><{tag}><div>{PARAGRAPH * 3}</div><div class="comments"><p>Nice, great article, thanks!</p></div></{tag.split()[0]}></body>'
     assert page_text.main_text(page) == "\n".join([PARAGRAPH_TEXT] * 3)
+
+
+def test_rare_languages_are_in_the_sample(spark):
+    rows = [(i, f"text {i}", "is" if i % 400 == 7 else "en") for i in range(1200)]
+    sample = language_id.language_sample(spark.createDataFrame(rows, "doc_id BIGINT, text STRING, lang STRING"), 20)
+    assert sample["lang"].value_counts().to_dict() == {"en": 20, "is": 3}
