@@ -16,13 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.plans import address_history as ah
-from ledgerflow.plans import exports, landing
+from ledgerflow.plans import address_repair, baskets, customer_activity, exports, landing
+from ledgerflow.plans import landing_release as release
+from ledgerflow.plans import near_addresses
 from ledgerflow.plans import order_analytics as oa
 from ledgerflow.plans import order_changes as oc
 from ledgerflow.plans import order_facts as of
 from ledgerflow.plans import order_reports as orp
+from ledgerflow.plans import order_versions as ov
 from ledgerflow.plans import quality_checks as qc
-from ledgerflow.plans import scd2
+from ledgerflow.plans import scd2, unique_keys
 from ledgerflow.session import scratch_path
 from ledgerflow.sources.tables import read_table, write_bucketed_tables
 
@@ -146,7 +149,7 @@ def order_fact_load(spark: SparkSession, root: str) -> DataFrame:
     of.store_facts(of.order_facts(lines, orders, accounts, catalog, history), out)
     latest = orders.agg(F.trunc(F.max("orderdate"), "month")).first()[0]
     month = of.orders_of_month(orders, latest)
-    of.store_facts(of.order_facts(lines, month, accounts, catalog, history), out)
+    of.store_facts(of.order_facts(lines, month, accounts, catalog, history), out, months=[latest])
     return of.read_facts(spark, out)
 
 
@@ -207,6 +210,24 @@ def approx_quantity_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return orp.approx_quantity_quantiles(read_table(spark, root, "order_details"))
 
 
+def product_companions(spark: SparkSession, root: str) -> DataFrame:
+    """Each product's five closest companions in the same orders."""
+    return baskets.product_companions(read_table(spark, root, "order_details"))
+
+
+def active_customers_by_span(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct customers per category over the last 1, 3 and 12 months."""
+    lines, orders, _ = _order_tables(spark, root)
+    return customer_activity.active_customers_by_span(spark, lines, orders, read_table(spark, root, "product_catalog"),
+                                                      scratch_path(spark, "customer_sketches"))
+
+
+def customer_order_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every ordering customer scored by how recently, how often and how much they order."""
+    lines, orders, _ = _order_tables(spark, root)
+    return customer_activity.customer_order_scores(lines, orders)
+
+
 # --- order changes ---------------------------------------------------------------------------
 
 def order_update_except(spark: SparkSession, root: str) -> DataFrame:
@@ -244,6 +265,22 @@ def order_snapshot_versions(spark: SparkSession, root: str) -> DataFrame:
     return oc.read_order_state(spark, store, version)
 
 
+def order_version_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Rows that the stored orders and their merged new version hold in different numbers."""
+    snapshot, updates = _order_state_tables(spark, root)
+    store = scratch_path(spark, "order_versions")
+    version = oc.run_order_upsert(spark, store, snapshot, updates, batch_id="order_updates")
+    return ov.order_version_changes(spark, store, 0, version)
+
+
+def order_totals_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Stored order totals per customer and month, brought up to date from the update batch."""
+    snapshot, updates = _order_state_tables(spark, root)
+    out = scratch_path(spark, "order_totals")
+    version = ov.refresh_order_totals(spark, f"{out}/orders", f"{out}/totals", snapshot, updates, batch_id="order_updates")
+    return ov.read_order_totals(spark, f"{out}/totals", version)
+
+
 def order_snapshot_orc_export(spark: SparkSession, root: str) -> DataFrame:
     """The stored orders written as ORC and read back."""
     snapshot = read_table(spark, root, "order_snapshot")
@@ -361,6 +398,21 @@ def address_history_scd2(spark: SparkSession, root: str) -> DataFrame:
     return scd2.read_dimension(spark, f"{out}/dimension", version)
 
 
+def address_history_repair(spark: SparkSession, root: str) -> DataFrame:
+    """The dimension with one address per customer and day, stored as a new version."""
+    store = scratch_path(spark, "address_repair")
+    version = address_repair.run_repair(spark, store, read_table(spark, root, "address_history"))
+    return scd2.read_dimension(spark, store, version)
+
+
+def address_history_late_moves(spark: SparkSession, root: str) -> DataFrame:
+    """The repaired dimension after applying address changes of any date."""
+    history, updates = _address_tables(spark, root)
+    out = scratch_path(spark, "address_late_moves")
+    version = address_repair.run_late_moves(spark, f"{out}/dimension", history, updates, "address_updates", f"{out}/rejected")
+    return scd2.read_dimension(spark, f"{out}/dimension", version)
+
+
 def address_monthly_replay(spark: SparkSession, root: str) -> DataFrame:
     """The dimension after applying the updates month by month, one version per month."""
     history, updates = _address_tables(spark, root)
@@ -389,6 +441,16 @@ def address_uniqueness_check(spark: SparkSession, root: str) -> DataFrame:
     return qc.address_uniqueness_check(read_table(spark, root, "customer_accounts"))
 
 
+def near_equal_account_addresses(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of account addresses that share at least 80 % of their words."""
+    return near_addresses.near_equal_addresses(read_table(spark, root, "customer_accounts"))
+
+
+def table_unique_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Every smallest set of columns that identifies a row, for each source table."""
+    return unique_keys.table_unique_keys(spark, root)
+
+
 def one_customer_per_country(spark: SparkSession, root: str) -> DataFrame:
     """Per country, the account with the smallest id."""
     return qc.one_customer_per_country(read_table(spark, root, "customer_accounts"))
@@ -425,6 +487,24 @@ def landing_hold_routing(spark: SparkSession, root: str) -> DataFrame:
     return landing.read_routed(spark, f"{out}/accepted", f"{out}/hold")
 
 
+def landing_hold_release(spark: SparkSession, root: str) -> DataFrame:
+    """Held landing rows read again: those now complete are released, the others stay on hold."""
+    out = scratch_path(spark, "hold_release")
+    release.release_held(spark, read_table(spark, root, "sale_landing"), out)
+    return release.read_worked_off(spark, out)
+
+
+def sales_table_load(spark: SparkSession, root: str) -> DataFrame:
+    """The sales table: every complete sale once, with its product.  The newest landing file is
+    merged into the table that the files before it made."""
+    raw, catalog = read_table(spark, root, "sale_landing"), read_table(spark, root, "product_catalog")
+    out = scratch_path(spark, "sales_table")
+    newest = F.col("landed_at") == F.lit(raw.agg(F.max("landed_at")).first()[0]).cast("timestamp_ntz")
+    release.load_sales(spark, f"{out}/sales", f"{out}/held", raw.where(~newest), catalog, "earlier_files")
+    release.load_sales(spark, f"{out}/sales", f"{out}/held", raw.where(newest), catalog, "newest_file")
+    return release.read_sales(spark, f"{out}/sales")
+
+
 def landing_routing_csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Accepted and held landing rows written as CSV and read back under their layouts."""
     out = scratch_path(spark, "landing_csv")

@@ -20,6 +20,9 @@ from ledgerflow.sources.schemas import HOLD_SCHEMA, LANDING_SCHEMA, column_names
 
 LANDING_COLUMNS = column_names(LANDING_SCHEMA)
 HOLD_COLUMNS = column_names(HOLD_SCHEMA)
+# Which of a sale's versions counts: the last landed, then the greatest values (NULL lowest).
+LATEST_SALE_FIRST = [desc(c, nulls_first=False) for c in (
+    "landed_at", "Quantity_Sold", "Sale_Amount", "Sale_Date", "Product_ID", "Vendor_ID", "Sale_Currency")]
 
 
 def hold_rules():
@@ -106,11 +109,7 @@ def landing_sale_latest_version(raw: DataFrame) -> DataFrame:
     then product, vendor and currency text; NULL lowest).  Sales whose rows are all held do not
     appear."""
     acc = accepted(route_landing(raw, keep=("landed_at",))).drop("Hold_Reason")
-    order = [desc(c, nulls_first=False) for c in
-             ["landed_at", "Quantity_Sold", "Sale_Amount", "Sale_Date"]]
-    best = first_per_group(acc, ["Sale_ID"], order + [
-        desc("Product_ID", nulls_first=False), desc("Vendor_ID", nulls_first=False),
-        desc("Sale_Currency", nulls_first=False)])
+    best = first_per_group(acc, ["Sale_ID"], LATEST_SALE_FIRST)
     return best.select(*LANDING_COLUMNS, "landed_at")
 
 

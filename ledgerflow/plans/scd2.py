@@ -29,7 +29,6 @@ from ledgerflow.operators.joins import null_safe_join, split_by_keys
 from ledgerflow.operators.selection import asc, desc, first_per_group
 from ledgerflow.plans.address_history import DIM_COLUMNS, KEY, UNION_COLUMNS, UPDATE_COLUMNS
 from ledgerflow.session import scratch_path
-from ledgerflow.sources import fs
 from ledgerflow.sources.files import attempt_folder
 from ledgerflow.sources.snapshots import SnapshotStore
 
@@ -46,11 +45,18 @@ NOT_AFTER_LATEST = "not_after_latest_version"
 BEFORE_CLOSED_END = "before_end_of_closed_version"
 
 
+# When a merge opened a version, and when it closed one; NULL where the stored dimension says so.
+OPENED, CLOSED = "opened_on", "closed_on"
+
+
 @dataclass
 class Scd2Result:
+    """``dated`` is the dimension with the days on which this merge opened and closed its versions."""
+
     dimension: DataFrame
     rejected: DataFrame
     new_versions: DataFrame
+    dated: DataFrame
 
 
 def with_current_flag(dim: DataFrame) -> DataFrame:
@@ -72,7 +78,8 @@ def scd2_merge(dim: DataFrame, updates: DataFrame, dim_distinct: bool = False,
     touched, untouched = split_by_keys(versions, updates.select(KEY).distinct(), [KEY])
     part = _merge(touched, updates, keep)
     return Scd2Result(dimension=part.dimension.distinct().unionByName(with_current_flag(untouched)),
-                      rejected=part.rejected, new_versions=part.new_versions)
+                      rejected=part.rejected, new_versions=part.new_versions,
+                      dated=part.dated.unionByName(untouched, allowMissingColumns=True))
 
 
 def _merge(d: DataFrame, updates: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> Scd2Result:
@@ -124,26 +131,24 @@ def _merge(d: DataFrame, updates: DataFrame, keep: Callable[[DataFrame], DataFra
 
     # Close the open latest version of each such customer; the closing side has one row per
     # customer, so the join adds no rows.
+    closed = F.when(F.col("endDate").isNull(), F.col("_close_on"))
     carried = null_safe_join(d, closing, [KEY, "address", "effectiveDate"], "left").select(
-        KEY, "address", "effectiveDate",
-        F.when(F.col("endDate").isNull(), F.col("_close_on")).otherwise(F.col("endDate"))
-        .alias("endDate"))
-    result = with_current_flag(carried.unionByName(new_versions))
-    return Scd2Result(dimension=result, rejected=rejected, new_versions=new_versions)
+        KEY, "address", "effectiveDate", F.coalesce("endDate", closed).alias("endDate"),
+        F.lit(None).cast("date").alias(OPENED), closed.alias(CLOSED))
+    dated = carried.unionByName(new_versions.withColumns({OPENED: F.col("effectiveDate"), CLOSED: F.col("endDate")}))
+    return Scd2Result(dimension=with_current_flag(dated), rejected=rejected, new_versions=new_versions, dated=dated)
 
 
 def run_scd2(spark: SparkSession, store_root: str | SnapshotStore, dim: DataFrame,
-             updates: DataFrame, batch_id: str, rejects_root: str,
-             version_unchanged: bool = False) -> int:
+             updates: DataFrame, batch_id: str, rejects_root: str) -> int:
     """Apply an update batch to the stored dimension and commit the result as a new version.
 
     The store starts from ``dim`` as version 0.  Rejected updates are written with their
     reasons under ``rejects_root/batch=<batch_id>/attempt=<id>``.  Version 0 is the dimension
     as given.  A stopped run leaves the previous version current; rerunning a committed batch
     writes nothing, and neither does a batch that changes nothing (every update rejected or
-    equal to the address in force) once the stored dimension is in merged form -- unless
-    ``version_unchanged`` asks for a version per batch, which then shares the previous
-    version's files.  Returns the version holding the result.
+    equal to the address in force) once the stored dimension is in merged form.  Returns the
+    version holding the result.
     """
     store = store_root if isinstance(store_root, SnapshotStore) else SnapshotStore(spark, store_root)
     store.initialize(dim.select(*DIM_COLUMNS))
@@ -151,7 +156,7 @@ def run_scd2(spark: SparkSession, store_root: str | SnapshotStore, dim: DataFram
     if done is not None:
         return done
     distinct = store.properties().get("distinct", False)
-    merged = scd2_merge(store.read(), updates, dim_distinct=distinct, keep=store_checked)
+    merged = scd2_merge(dimension_version(store), updates, dim_distinct=distinct, keep=store_checked)
     # The side output and the change check are independent jobs; run them side by side.
     with ThreadPoolExecutor(max_workers=2) as pool:
         side = pool.submit(merged.rejected.write.parquet,
@@ -160,7 +165,7 @@ def run_scd2(spark: SparkSession, store_root: str | SnapshotStore, dim: DataFram
         side.result()
         unchanged = unchanged.result()
     if unchanged and distinct:
-        return store.commit_unchanged(batch_id) if version_unchanged else store.current_version()
+        return store.current_version()
     # Changed, or the current version is still the dimension as given (repeated rows, flags
     # not derived from the end date): store the merged dimension, which the batches after it
     # can merge incrementally.
@@ -180,25 +185,54 @@ def _safe(batch_id: str) -> str:
 
 def replay_monthly(spark: SparkSession, store_root: str, dim: DataFrame, updates: DataFrame,
                    rejects_root: str, batch_prefix: str = "month") -> int:
-    """Apply the updates as monthly batches in date order, as a scheduled job would: each
-    month is merged into the version left by the month before and committed as its own
-    version, with that month's rejected updates in a side output.  Updates without a date form
-    one batch applied first.  Reruns skip months already committed.  Returns the last version.
+    """Apply the updates as monthly batches in date order, with one stored version per month.
+
+    Merging month by month gives the same dimension as merging all months at once, so all are merged
+    and written once, each row with the days on which it was opened and closed.  The months'
+    versions share these files and differ in the month up to which they read them.  Updates without
+    a date form one batch applied first.  Rejected updates are written by month.  Reruns skip
+    months already committed.  Returns the last version.
     """
     store = SnapshotStore(spark, store_root)
-    version = store.initialize(dim.select(*DIM_COLUMNS))
-    # the updates are stored once by month, so each batch reads only its own files
-    by_month = scratch_path(spark, "monthly-updates")
+    store.initialize(dim.select(*DIM_COLUMNS))
     month = F.coalesce(F.date_format("effectiveDate", "yyyy-MM"), F.lit(UNDATED))
-    (updates.select(*UPDATE_COLUMNS, month.alias("month")).repartition("month")
-     .write.partitionBy("month").parquet(by_month))
-    months = {name.partition("=")[2] for name in fs.list_names(spark, by_month) if name.startswith("month=")}
-    for label in sorted(months, key=lambda m: (m != UNDATED, m)):
-        batch = spark.read.schema(updates.select(*UPDATE_COLUMNS).schema).parquet(f"{by_month}/month={label}")
-        version = run_scd2(spark, store, dim, batch, f"{batch_prefix}-{label}", rejects_root,
-                           version_unchanged=True)
-    return version
+    labels = [r[0] for r in updates.select(month).distinct().collect()]  # at most one per calendar month
+    labels = sorted((m for m in labels if store.version_of_batch(f"{batch_prefix}-{m}") is None), key=_month_number)
+    if not labels:
+        return store.current_version()
+    merged = scd2_merge(dimension_version(store), updates.where(month.isin(labels)),
+                        dim_distinct=store.properties().get("distinct", False), keep=store_checked)
+    span = f"batch={batch_prefix}-{labels[0]}-to-{labels[-1]}"
+    rejected = merged.rejected.withColumn("month", month).hint("rebalance", "month")
+    rejected.write.partitionBy("month").parquet(attempt_folder(rejects_root, span))
+
+    def up_to(label: str) -> dict:
+        return {**DISTINCT_VERSION, "up_to_month": _month_number(label)}
+
+    store.write(merged.dated, f"{batch_prefix}-{labels[0]}", properties=up_to(labels[0]))
+    for label in labels[1:]:
+        store.commit_unchanged(f"{batch_prefix}-{label}", properties=up_to(label))
+    return store.current_version()
+
+
+def _month_number(label: str) -> int:
+    """Months since year 0; the undated batch comes before them all."""
+    return -1 if label == UNDATED else int(label[:-3]) * 12 + int(label[-2:])
+
+
+def dimension_version(store: SnapshotStore, version: int | None = None) -> DataFrame:
+    """The dimension as of a stored version (the current one by default)."""
+    rows = store.read(version)
+    last = store.properties(version).get("up_to_month")
+    if last is None:
+        return rows.select(*DIM_COLUMNS)
+
+    def later(day: str) -> F.Column:
+        return F.coalesce(F.year(day) * 12 + F.month(day) > last, F.lit(False))
+
+    end = F.when(~later(CLOSED), F.col("endDate")).alias("endDate")
+    return with_current_flag(rows.where(~later(OPENED)).select(*UPDATE_COLUMNS, end).distinct())
 
 
 def read_dimension(spark: SparkSession, store_root: str, version: int | None = None) -> DataFrame:
-    return SnapshotStore(spark, store_root).read(version).select(*DIM_COLUMNS)
+    return dimension_version(SnapshotStore(spark, store_root), version)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -36,13 +36,21 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}/{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the checkpoint root and read it back, so that later steps
+    neither compute it again nor depend on the executors that computed it."""
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def recommended_conf(total_cores: int, input_bytes: int | None = None) -> dict[str, str]:
     """Session settings for running these jobs at scale.
 
     Shuffle partitions start at the larger of three per core and one per 128 MiB of input
     (adaptive execution then merges small ones), scans split files at 256 MiB, and skewed
     join partitions are split at runtime.  Broadcasts stay with Spark's measured-size
-    threshold; the jobs broadcast explicitly only after a size check.
+    threshold; the jobs broadcast by hint only what is small by construction.
     """
     partitions = 3 * total_cores
     if input_bytes:

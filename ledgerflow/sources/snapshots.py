@@ -90,8 +90,9 @@ class SnapshotStore:
         data = self.manifests()[version].get("data_version", version)
         return self.spark.read.parquet(self._version_path(data))
 
-    def commit_unchanged(self, batch_id: str) -> int:
-        """Commit ``batch_id`` as a new version equal to the current one, sharing its files."""
+    def commit_unchanged(self, batch_id: str, properties: dict | None = None) -> int:
+        """Commit ``batch_id`` as a new version that shares the files of the current one, and its
+        properties unless others are given."""
         done = self.version_of_batch(batch_id)
         if done is not None:
             return done
@@ -101,7 +102,7 @@ class SnapshotStore:
         version = self._next_free_version()
         manifest = {"version": version, "batch_id": batch_id, "parent": parent,
                     "data_version": self.manifests()[parent].get("data_version", parent),
-                    "properties": self.manifests()[parent].get("properties", {})}
+                    "properties": self.properties(parent) if properties is None else properties}
         fs.write_text_atomically(self.spark, self._manifest_path(version), json.dumps(manifest))
         self.manifests()[version] = manifest
         return version

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.plans.address_history import DIM_COLUMNS
-from ledgerflow.plans.scd2 import DISTINCT_VERSION, scd2_merge, store_checked
+from ledgerflow.plans.scd2 import DISTINCT_VERSION, dimension_version, scd2_merge, store_checked
 from ledgerflow.sources.files import attempt_folder
 from ledgerflow.sources.schemas import ADDRESS_UPDATES
 from ledgerflow.sources.snapshots import SnapshotStore
@@ -35,7 +35,7 @@ def start_address_scd2_stream(spark: SparkSession, updates_dir: str, store_root:
         if store.version_of_batch(tag) is not None:
             return
         distinct = store.properties().get("distinct", False)
-        merged = scd2_merge(store.read(), batch, dim_distinct=distinct, keep=store_checked)
+        merged = scd2_merge(dimension_version(store), batch, dim_distinct=distinct, keep=store_checked)
         merged.rejected.write.parquet(attempt_folder(rejects_dir, f"stream={stream}/batch_id={batch_id:08d}"))
         if not distinct or not merged.new_versions.isEmpty():
             store.write(merged.dimension, batch_id=tag, properties=DISTINCT_VERSION)

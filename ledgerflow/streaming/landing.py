@@ -38,7 +38,7 @@ def landing_stream(spark: SparkSession, input_dir: str, max_files_per_trigger: i
     return reader.parquet(input_dir)
 
 
-def _batch_folder(spark: SparkSession, checkpoint_dir: str, root: str, batch_id: int) -> str:
+def batch_folder(spark: SparkSession, checkpoint_dir: str, root: str, batch_id: int) -> str:
     stream = stream_id(spark, checkpoint_dir)
     return attempt_folder(root, f"{STREAM_COLUMN}={stream}/{BATCH_COLUMN}={batch_id:08d}")
 
@@ -57,9 +57,9 @@ def start_routing_stream(spark: SparkSession, input_dir: str, accepted_dir: str,
         batch = batch.persist()
         try:
             accepted(batch).select(*LANDING_COLUMNS).write.parquet(
-                _batch_folder(spark, checkpoint_dir, accepted_dir, batch_id))
+                batch_folder(spark, checkpoint_dir, accepted_dir, batch_id))
             batch.where(F.col("Hold_Reason").isNotNull()).select(*HOLD_COLUMNS).write.parquet(
-                _batch_folder(spark, checkpoint_dir, hold_dir, batch_id))
+                batch_folder(spark, checkpoint_dir, hold_dir, batch_id))
         finally:
             batch.unpersist()
 
@@ -98,7 +98,7 @@ def start_daily_totals_stream(spark: SparkSession, input_dir: str, output_dir: s
                       "n_sales", "total_amount"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.parquet(_batch_folder(spark, checkpoint_dir, output_dir, batch_id))
+        batch.write.parquet(batch_folder(spark, checkpoint_dir, output_dir, batch_id))
 
     writer = (totals.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint_dir))

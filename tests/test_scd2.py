@@ -143,3 +143,23 @@ def test_batch_without_changes_on_fresh_store(spark, tmp_path):
                           spark.createDataFrame(upd, ADDRESS_UPDATES), "b2",
                           str(tmp_path / "rejected"))
     assert again == version
+
+
+def test_every_month_of_a_replay_equals_merging_up_to_it(spark, tmp_path):
+    """Made-up moves, among them one that closes a version on the day another one ended."""
+    dim = [(1, "A", d("2020-01-01"), None, True), (1, "A", d("2020-01-01"), d("2024-02-10"), False),
+           (2, "B", d("2020-01-01"), d("2024-02-01"), False)]
+    upd = [(1, "X", d("2024-02-10")), (1, "Y", d("2024-04-01")), (2, "C", d("2024-02-01")), (2, "C", d("2024-03-09")),
+           (3, "N", None), (3, "M", d("2024-01-31")), (2, "old", d("2019-05-05"))]
+    history, updates = spark.createDataFrame(dim, ADDRESS_HISTORY), spark.createDataFrame(upd, ADDRESS_UPDATES)
+    store = str(tmp_path / "dim")
+    version = scd2.replay_monthly(spark, store, history, updates, str(tmp_path / "rejected"))
+    months = ["2019-05", "2024-01", "2024-02", "2024-03", "2024-04"]
+    assert version == len(months) + 1  # the undated updates are a batch as well
+    merged = scd2.scd2_merge(history, updates.where("effectiveDate IS NULL")).dimension
+    for number, month in enumerate(["none", *months], 1):
+        merged = scd2.scd2_merge(merged, updates.where(f"date_format(effectiveDate, 'yyyy-MM') = '{month}'")).dimension
+        merged = spark.createDataFrame(merged.collect(), ADDRESS_HISTORY)
+        got = scd2.read_dimension(spark, store, number)
+        assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, merged.collect()), key=repr), month
+    assert scd2.replay_monthly(spark, store, history, updates, str(tmp_path / "rejected")) == version
