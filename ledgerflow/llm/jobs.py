@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm import (
     cross_entropy,
+    divergence,
     language_id,
+    ordered_packing,
     packing,
     page_text,
+    periodic_runs,
     quality_neighbours,
     quality_rules,
     simhash,
@@ -40,9 +43,9 @@ def fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 
 
-def token_ranks() -> str:
-    """The default vocabulary file, in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
+    """A tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def repeated_text_removal(spark: SparkSession, source_root: str) -> DataFrame:
@@ -90,14 +93,16 @@ def quality_by_neighbours(spark: SparkSession, source_root: str) -> DataFrame:
 def token_packing(spark: SparkSession, source_root: str) -> DataFrame:
     """Per piece of a document: its tokens and its place in a sequence of 2048 tokens."""
     docs = table(spark, source_root, "documents").select("doc_id", "text")
-    return packing.pack_documents(docs, token_ranks(), capacity=2048)
+    return packing.pack_documents(docs, tokenizer_file(), capacity=2048)
 
 
 def quality_verdicts(spark: SparkSession, source_root: str) -> DataFrame:
     """Per document: counted text properties, whether base rules fail it, and whether it is kept."""
     docs = table(spark, source_root, "documents").select("doc_id", "text")
     sample = labelled_sample(docs, table(spark, source_root, "labels"), "quality", SAMPLE)
-    return quality_rules.apply_rules(docs, sample).drop("text")
+    out = quality_rules.apply_rules(docs, sample)
+    columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return out.select(*columns, *(c for c in out.columns if c not in (*columns, "text")))
 
 
 def nearest_vectors(spark: SparkSession, source_root: str) -> DataFrame:
@@ -125,3 +130,35 @@ def page_main_text(spark: SparkSession, source_root: str) -> DataFrame:
     pages = table(spark, source_root, "pages").select("page_id", "url", "html")
     out = page_text.extract_text(pages)
     return out.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Per document ``doc_id, text``: its periodic runs, the longest of them, and checksums of all
+    runs and of the text with each run cut to one period."""
+    out = periodic_runs.periodic_runs(docs.select("doc_id", "text"))
+    longest = F.array_min(F.transform("runs", lambda r: F.struct((-r["length"]).alias("l"), r["start"].alias("s"), r["period"].alias("p"))))
+    line = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    listed = F.concat(F.array_join(line, "\n"), F.when(F.size("runs") > 0, "\n").otherwise(""))
+    out = out.withColumn("longest", longest)
+    length, period = -F.col("longest.l"), F.col("longest.p")
+    return out.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        F.col("longest.s").alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.expr("-longest.l * 1000 div longest.p").alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def ordered_token_packing(spark: SparkSession, source_root: str) -> DataFrame:
+    """Per piece of a document: its place in sequences that keep the documents' order."""
+    docs = table(spark, source_root, "documents").select("doc_id", "text")
+    return ordered_packing.pack_in_order(docs, tokenizer_file("word_bpe_49k.json"), capacity=2048, end_mark=1)
+
+
+def source_word_divergence(spark: SparkSession, source_root: str) -> DataFrame:
+    """Per source of a language: how far the other sources' words are from its own, and its marked words."""
+    return divergence.source_divergence(table(spark, source_root, "documents"), least_documents=30, most_terms=50)

@@ -7,72 +7,20 @@ Pieces are packed in groups of about ``GROUP`` by hash, each on its own.
 
 from __future__ import annotations
 
-import base64
 import math
-import re
-from array import array
-from collections.abc import Callable, Iterator
-from functools import lru_cache
+from collections.abc import Iterator
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.storage import stored
 from ledgerflow.llm.texts import slices
+from ledgerflow.llm.tokenizing import tokenizer
 
 GROUP = 50_000
-#: Words whose ids one worker remembers.
-REMEMBERED = 400_000
-BLANKS = re.compile(r" \s")
-SPACE = re.compile(r" (?=\S)")
-
-
-#: How the vocabulary's texts are split before merging: contractions, letters, digits, marks, blanks.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-
-class Remembered(dict):
-    """Ids of words after a space, each computed when first asked for."""
-
-    def __init__(self, encode: Callable[[str], list[int]]):
-        super().__init__()
-        self.encode = encode
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self[word] = array("I", self.encode(" " + word)).tobytes()
-        return ids
-
-
-class ByteTokenizer:
-    """Token ids of whole texts from a byte-level rank file, remembering those of words.
-
-    Such a tokenizer always starts a new token at a space before a visible character, so texts
-    are cut there and each distinct part is encoded once.
-    """
-
-    def __init__(self, path: str):
-        with open(path, "rb") as lines:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encode = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-        self.known = Remembered(self.encode)
-
-    def ids(self, text: str) -> bytes:
-        """Ids as 32-bit numbers, least byte first."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        odd = text.endswith(" ") or BLANKS.search(text)
-        head, *words = SPACE.split(text) if odd else text.split(" ")
-        return array("I", self.encode(head)).tobytes() + b"".join(map(self.known.__getitem__, words))
-
-
-@lru_cache(maxsize=2)
-def tokenizer(path: str) -> ByteTokenizer:
-    """The tokenizer of a file, read once per worker."""
-    return ByteTokenizer(path)
 
 
 def cut(ids: bytes, capacity: int) -> Iterator[tuple[int, int, int]]:
@@ -121,12 +69,12 @@ def pack_documents(
     shape = rows.select("_id", F.lit(0).alias("piece"), *(F.lit(0).cast("long").alias(c) for c in names[2:])).schema
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = tokenizer(tokenizer_path).ids
+        encode = tokenizer(tokenizer_path).encode
         for batch in batches:
             for part in slices(batch, "_text"):
                 found = [
                     (row, piece, *spans)
-                    for row, ids in enumerate(map(encode, part.column("_text").to_pylist()))
+                    for row, ids in enumerate(encode(part.column("_text").to_pylist()))
                     for piece, spans in enumerate(cut(ids + b"\0\0\0\0", capacity))
                 ]
                 row, piece, *spans = (np.array(x, np.int64) for x in zip(*found, strict=True))

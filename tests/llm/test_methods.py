@@ -25,6 +25,7 @@ from ledgerflow.llm import (
     top_vectors,
 )
 from ledgerflow.llm.texts import Texts
+from ledgerflow.llm.tokenizing import TextTokenizer
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 
@@ -156,16 +157,24 @@ def test_language_network_learns_and_its_gradients_are_right():
     assert [trained.languages[i] for i in found] == [x for _, x in rows[80:]]
 
 
-def test_ids_equal_the_reference_tokenizer_and_packing_is_whole(spark):
-    folder = os.environ["TOKENIZER_DIR"]
-    reference = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    texts = ["a² x y  z\r\n\t q", " hi", " ", "", "a  b   c ", "x \n\n y  z  　", "İx é　a\x1c b \x1c", "it's 12 dogs" * 99]
-    own = packing.ByteTokenizer(os.path.join(folder, "byte_bpe_50k.tiktoken"))
-    for text in texts:
-        assert np.frombuffer(own.ids(text), "<u4").tolist() == reference.encode(text, add_special_tokens=False).ids
+ODD_TEXTS = ["a² x y  z\r\n\t q", " hi", " ", "", "a  b   c ", "x \n\n y  z  　", "İx é　a\x1c b \x1c", "it's 12 dogs" * 99]
+ODD_TEXTS += ["<|endoftext|> a", "a  <|endoftext|>  b<|endoftext|><|startoftext|>x", "é ΑΣ ΣΑΣ. 'Sx DON'T '''s", "日本語。" * 50, "á" * 40]
 
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_ids_equal_the_whole_tokenizer(name):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    reference, own = Tokenizer.from_file(path), TextTokenizer(path)
+    for _ in range(2):  # the second time from memory
+        for text, ids in zip(ODD_TEXTS, own.encode(ODD_TEXTS), strict=True):
+            assert np.frombuffer(ids, "<u4").tolist() == reference.encode(text, add_special_tokens=False).ids, text
+    assert max(map(len, own.known)) <= 32
+
+
+def test_packing_is_whole(spark):
+    folder, texts = os.environ["TOKENIZER_DIR"], ODD_TEXTS
     docs = spark.createDataFrame(list(enumerate(texts * 20)), "doc_id BIGINT, text STRING")
-    rows = packing.pack_documents(docs, os.path.join(folder, "byte_bpe_50k.tiktoken"), 64).toPandas()
+    rows = packing.pack_documents(docs, os.path.join(folder, "byte_bpe_50k.json"), 64).toPandas()
     for _, one in rows.groupby("doc_id"):
         one = one.sort_values("piece")
         assert (one["start"] == one["length"].cumsum() - one["length"]).all() and (one["length"].iloc[1:] == 64).all()

@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm import (
     cross_entropy,
+    divergence,
     language_id,
+    ordered_packing,
     packing,
     page_text,
+    periodic_runs,
     quality_neighbours,
     quality_rules,
     repeated_spans,
@@ -46,7 +49,7 @@ def docs(spark):
 
 
 def ranks():
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 OPERATORS = {
@@ -57,6 +60,7 @@ OPERATORS = {
     "neighbours": lambda d: quality_neighbours.score_quality(d, GOOD),
     "rules": lambda d: quality_rules.apply_rules(d, GOOD),
     "languages": lambda d: language_id.identify_languages(d, LANGUAGES),
+    "periodic runs": lambda d: periodic_runs.periodic_runs(d),
     "pages": lambda d: page_text.extract_text(d, "text"),
 }
 
@@ -84,6 +88,20 @@ def test_packing_rows(docs):
     assert packing.pack_documents(docs.limit(0), ranks()).count() == 0
 
 
+def test_ordered_packing_rows(docs):
+    out = ordered_packing.pack_in_order(docs, ranks(), capacity=64)
+    assert [tuple(r) for r in out.where("doc_id = 1").select("length", "doc_tokens").collect()] == [(1, 1)]
+    assert out.where("doc_id = 7 AND start = 0").count() == 2
+    assert ordered_packing.pack_in_order(docs.limit(0), ranks()).count() == 0
+
+
+def test_divergence_rows(docs):
+    out = {tuple(r)[:4]: r.value for r in divergence.source_divergence(docs, least_documents=2).collect()}
+    assert {k[1] for k in out if k[0] == "en"} == {"", "a", "b", "c"}
+    assert out["", "a", "pair", ""] == 0  # no word is in two of these documents
+    assert divergence.source_divergence(docs.limit(0)).count() == 0
+
+
 def test_models_without_labels(docs):
     none, one = GOOD.head(0), GOOD.head(3)
     assert quality_neighbours.score_quality(docs, none).where("score = 0.5").count() == len(ROWS)
