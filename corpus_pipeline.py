@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import packing, quality_rules, repeated_spans, simhash, source_mixing
-from ledgerflow.llm.jobs import SAMPLE, table, token_ranks
+from ledgerflow.llm.jobs import SAMPLE, table, tokenizer_file
 from ledgerflow.llm.labelled import labelled_sample
 from ledgerflow.llm.storage import stored
 from ledgerflow.llm.texts import row_key
@@ -47,7 +47,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place the documents' tokens in sequences of 2048."""
-    return packing.pack_documents(docs, token_ranks(), capacity=2048)
+    return packing.pack_documents(docs, tokenizer_file(), capacity=2048)
 
 
 STAGES = [
