@@ -24,7 +24,7 @@ SEPARATORS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 #: Text bytes counted at once, and rows of counts that a worker adds up before it passes them on.
 COUNTED_BYTES, COUNTED_ROWS = 1 << 22, 1 << 19
 #: Words times sources of a shard, about.
-SHARD_CELLS = 1 << 21
+SHARD_CELLS = 1 << 16
 #: Probabilities are whole numbers out of this.
 SCALE_STEPS, SCALE_STEP = 3, 1000
 #: Occurrences that every word of the vocabulary has in advance.
@@ -56,7 +56,8 @@ def added_up(counts: list[pa.Table]) -> pa.Table:
 
 
 def term_counts(docs: DataFrame) -> DataFrame:
-    """``lang, source, term, n, docs`` over all rows of ``docs`` (``lang, source, text``, no NULLs)."""
+    """``lang, source, term, n, docs`` over all rows of ``docs`` (``lang, source, text``, no NULLs), dealt
+    out by language and word.  Workers have added up their counts already, so these go straight there."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.Table] = []
@@ -73,7 +74,7 @@ def term_counts(docs: DataFrame) -> DataFrame:
             yield from added_up(waiting).to_batches(1 << 16)
 
     partial = docs.select(*GROUP, "text").mapInArrow(count, COUNTS)
-    return partial.groupBy(*GROUP, "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    return partial.repartition("lang", "term").groupBy(*GROUP, "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
 
 
 def probability(count: np.ndarray, total: np.ndarray) -> np.ndarray:
@@ -94,11 +95,11 @@ def source_divergence(docs: DataFrame, least_documents: int = 30, most_terms: in
     of the language.
     """
     docs = docs.select(*(F.coalesce(c, F.lit("")).alias(c) for c in (*GROUP, "text")))
-    counts = stored(term_counts(docs), "term-counts")
-    known = counts.groupBy("lang", "term").agg(F.sum("docs").alias("_docs"), F.sum("n").alias("in_lang"))
-    known = known.where(F.col("_docs") >= least_documents).select("lang", "term", "in_lang")
-    kept = stored(counts.join(known, ["lang", "term"]).select(*GROUP, "term", "n", "in_lang"), "kept-terms")
-    sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("v"), F.sum("in_lang").alias("lang_total"))
+    everywhere = Window.partitionBy("lang", "term")  # a row per source
+    counts = term_counts(docs).withColumns({"_docs": F.sum("docs").over(everywhere), "in_lang": F.sum("n").over(everywhere)})
+    kept = stored(counts.where(F.col("_docs") >= least_documents).select(*GROUP, "term", "n", "in_lang"), "kept-terms")
+    sizes = kept.groupBy("lang", "term").agg(F.max("in_lang").alias("in_lang"))
+    sizes = sizes.groupBy("lang").agg(F.count(F.lit(1)).alias("v"), F.sum("in_lang").alias("lang_total"))
     totals = kept.groupBy(*GROUP).agg(F.sum("n").alias("total"))
     groups = docs.select(*GROUP).distinct().join(totals, GROUP, "left").join(sizes, "lang", "left")
     groups = stored(groups.na.fill(0, ["total", "v", "lang_total"]), "source-groups")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.storage import stored
 from ledgerflow.llm.texts import slices
-from ledgerflow.llm.tokenizing import tokenizer
+from ledgerflow.llm.tokenizing import ENCODED_BYTES, tokenizer
 
 GROUP = 50_000
 
@@ -71,7 +71,7 @@ def pack_documents(
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = tokenizer(tokenizer_path).encode
         for batch in batches:
-            for part in slices(batch, "_text"):
+            for part in slices(batch, "_text", ENCODED_BYTES):
                 found = [
                     (row, piece, *spans)
                     for row, ids in enumerate(encode(part.column("_text").to_pylist()))

@@ -17,13 +17,16 @@ import tiktoken
 from tokenizers import Tokenizer
 
 #: Parts whose ids one worker remembers, and their greatest length in characters.
-REMEMBERED, SHORT = 300_000, 32
+REMEMBERED, SHORT = 800_000, 32
+#: Text bytes to encode at once: new words are gathered from all of them.
+ENCODED_BYTES = 1 << 20
 BLANKS = re.compile(r" \s")
 SPACE = re.compile(r" (?=\S)")
-#: How texts are split before merging, for a byte-level vocabulary and for printable ASCII with word ends:
+#: How texts are split before merging, for a byte-level vocabulary and for Latin text with word ends:
 #: contractions, letters, digits, marks.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^ a-z0-9]+")
+WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^ a-z0-9ß-öø-ÿ]+")
+LATIN = re.compile(r"[ -~À-ÖØ-öø-ÿ]*")
 #: Byte-level vocabularies write each byte as one visible character: itself, or the next from 256 on.
 VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 BYTE_OF = {chr(b): b for b in VISIBLE} | {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(VISIBLE)))}
@@ -45,6 +48,7 @@ class TextTokenizer:
         self.added = re.compile("|".join(re.escape(t["content"]) for t in content["added_tokens"]) or r"(?!)")
         self.keeps_spaces = not content["model"].get("end_of_word_suffix")
         self.known: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
         vocabulary = content["model"]["vocab"]
         if self.keeps_spaces:
             ranks = {bytes(map(BYTE_OF.__getitem__, token)): i for token, i in vocabulary.items() if not self.added.fullmatch(token)}
@@ -68,14 +72,17 @@ class TextTokenizer:
         """Ids of parts not met before.  Ordinary ones take a shorter way to the same ids."""
         if self.keeps_spaces:
             return [self.whole([x])[0] if self.added.search(x) else array("I", self.plain(x)).tobytes() for x in parts]
-        words = [WORDS.findall(x.lower()) if x.isascii() and x.isprintable() and not self.added.search(x) else None for x in parts]
+        words = [WORDS.findall(x.lower()) if LATIN.fullmatch(x) and not self.added.search(x) else None for x in parts]
         # words are encoded many at a time; each one's ids end with one that closes a word
-        new = list(set().union(*filter(None, words)))
+        new = list(set().union(*filter(None, words)) - self.words.keys())
         joined = b"".join(self.whole([" ".join(new[i : i + 100]) for i in range(0, len(new), 100)]))
         stops = (4 * np.flatnonzero(self.last[np.frombuffer(joined, np.uint32)]) + 4).tolist()
-        found = {word: joined[a:b] for word, a, b in zip(new, [0, *stops], stops, strict=False)}
+        self.words.update({word: joined[a:b] for word, a, b in zip(new, [0, *stops], stops, strict=False)})
         others = iter(self.whole([x for x, own in zip(parts, words, strict=True) if own is None]))
-        return [next(others) if own is None else b"".join(map(found.__getitem__, own)) for own in words]
+        found = [next(others) if own is None else b"".join(map(self.words.__getitem__, own)) for own in words]
+        if len(self.words) > REMEMBERED or len(max(new, key=len, default="")) > SHORT:
+            self.words.clear()
+        return found
 
     def whole(self, texts: list[str]) -> list[bytes]:
         return [array("I", found.ids).tobytes() for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
