@@ -51,8 +51,10 @@ def related(grams: np.ndarray) -> list[np.ndarray]:
 
 def summed(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct grams and the sums of their columns of ``counts``."""
-    values, inverse = np.unique(grams, return_inverse=True)
-    return values, np.stack([np.bincount(inverse, x, len(values)) for x in counts]).astype(np.int64)
+    order = np.argsort(grams, kind="stable")  # quick on a few sorted pieces
+    grams = grams[order]
+    first = np.flatnonzero(np.append(True, grams[1:] != grams[:-1])[: len(grams)])
+    return grams[first], np.add.reduceat(counts[:, order], first, axis=1) if len(first) else counts
 
 
 def parts(rows: pa.Table, wanted: pa.ChunkedArray) -> Iterator[tuple[pa.Array, Texts, np.ndarray]]:
@@ -65,19 +67,32 @@ def parts(rows: pa.Table, wanted: pa.ChunkedArray) -> Iterator[tuple[pa.Array, T
 
 def count_block(rows: pa.Table, wanted: pa.Table) -> pa.Table:
     """How often the block's target texts, and all its texts, have each gram."""
-    grams, counts = [np.zeros(0, np.uint64)], [np.zeros((2, 0), np.int64)]
+    sums = [(np.zeros(0, np.uint64), np.zeros((2, 0), np.int64))]
     for _, texts, inside in parts(rows, wanted.column("wanted")):
         every = grams_of(texts)
         values, background = np.unique(every, return_counts=True)
         some, seen = np.unique(every[np.repeat(inside, texts.sizes)], return_counts=True)
         target = np.zeros(len(values), np.int64)
         target[np.searchsorted(values, some)] = seen
-        grams.append(values)
-        counts.append(np.stack([target, background]))
-    values, sums = summed(np.concatenate(grams), np.concatenate(counts, axis=1))
-    values, sums = summed(np.concatenate(related(values)), np.tile(sums, 4))
+        sums.append((values, np.stack([target, background])))
+        # added up as they come, small ones first, so that few are held at once
+        while len(sums) > 1 and len(sums[-2][0]) < 2 * len(sums[-1][0]):
+            sums.append(added(sums.pop(), sums.pop()))
+    while len(sums) > 1:
+        sums.append(added(sums.pop(), sums.pop()))
+    kinds = [summed(x, sums[0][1]) for x in related(sums[0][0])]
+    values, counts = np.concatenate([x for x, _ in kinds]), np.concatenate([x for _, x in kinds], axis=1)
     block = np.full(len(values), rows.column("block")[0].as_py() if len(values) else 0)
-    return pa.table([block, values.view(np.int64), *sums], pa.schema(COUNTS))
+    return pa.table([block, values.view(np.int64), *counts], pa.schema(COUNTS))
+
+
+def added(one: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    return summed(np.concatenate([one[0], other[0]]), np.concatenate([one[1], other[1]], axis=1))
+
+
+def shortened(counts: np.ndarray) -> np.ndarray:
+    """The same numbers in as few bytes each as the greatest needs."""
+    return counts.astype(np.min_scalar_type(int(counts.max(initial=0))))
 
 
 class ByteModel:
@@ -95,10 +110,13 @@ class ByteModel:
 
 def score_block(rows: pa.Table, known: pa.Table) -> pa.Table:
     """Score the block's texts; ``known`` has the corpus counts of its grams and the target's ids."""
-    wanted, known = known.column("wanted"), known.filter(pc.is_valid(known.column("gram"))).sort_by("gram")
+    wanted, known = known.column("wanted"), known.select(["gram", "target", "background"]).filter(pc.is_valid(known.column("gram")))
     every = known.column("gram").to_numpy().view(np.uint64)
+    order = np.argsort(every)
+    every = every[order]
     grams = every[every < 1 << 56]
-    target, background = (ByteModel(every, known.column(c).to_numpy(), grams) for c in ("target", "background"))
+    target, background = (ByteModel(every, shortened(known.column(c).to_numpy())[order], grams) for c in ("target", "background"))
+    del known, order, every
     schema = pa.schema([rows.schema.field(0), *SCORES.items()])
     out = [schema.empty_table()]
     for ids, texts, inside in parts(rows, wanted):
