@@ -4,7 +4,8 @@ A page is read as blocks of text, each with its path of tags from the root.  Blo
 look alike, so text length, punctuation and link text are summed per path: article paragraphs
 are long and punctuated, menus are short and linked.  The ratio of a block's path is smoothed
 with its neighbours in the same container, which keeps headings beside paragraphs, and blocks
-above a share of the page's best ratio are the main text.  Menus, footers and such, by tag, never
+above a share of the page's best ratio are main text.  The element that holds them is the article,
+and its lists, tables and code belong to it as well.  Menus, footers and such, by tag, never
 count.  Forms and parts named as adverts, comments and the like count far less than the rest, so a
 whole page inside one still has its text.  Articles that hold little of the page are teasers.
 """
@@ -13,8 +14,9 @@ from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +25,14 @@ from pyspark.sql.types import StructType
 
 from ledgerflow.llm.texts import Texts, map_texts
 
+#: Comments, elements without text, declarations, and tags.  As browsers read them, a quote matters only
+#: right after an equals sign.  No part is ever read twice, so time grows with the page's length only.
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|$)|<(script|style|noscript|template|textarea|svg|iframe)\b.*?(?:</\1\s*>|$)"
-    r"|<[!?][^>]*>?|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe)\b.*?(?:</\1\s*+>|\Z)|<[!?][^>]*+>?"
+    r"|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?)*+)(?:>|\Z)",
     re.S | re.I,
 )
-UNFINISHED = re.compile(r"<[/a-zA-Z!?].*", re.S)
-NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+NAMES = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 #: Elements that do not interrupt a line of text.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike "
@@ -59,40 +62,67 @@ THRESHOLD = 0.08
 DOUBTED, TEASER, ARTICLE = 0.001, 0.1, 4.0
 
 
+#: Share of the chosen text that one element must hold to be the article.
+MOST = 0.9
+#: Share of links from which a block outside an article element is a menu.
+LINKED = 0.8
+
+
+class Element(NamedTuple):
+    """An open element: its tag, path from the root, whether it is apart from the main text, its weight,
+    number in page order, the outermost article around it (0: none), and whether it is in a link or in an article or main."""
+
+    tag: str
+    path: int
+    apart: bool
+    weight: float
+    number: int
+    article: int
+    linked: bool
+    central: bool
+
+
 @dataclass
 class Block:
-    """Text without block-level tags inside, and where it stands."""
+    """Text without block-level tags inside, and where it stands: the paths of its container and of the
+    one around that."""
 
-    path: tuple[str, ...]
+    within: Element
+    path: int
+    beside: int
     pieces: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
-    weight: float = 1.0
-    articles: tuple[int, ...] = ()
 
 
-def blocks_of(page: str) -> list[Block]:
-    """The page's text blocks in order, without parts whose tag says that they are something else."""
-    stack: list[tuple[str, str, bool, float, int]] = []  # tag, label, apart from the main text, weight, start
-    blocks: list[Block] = []
+ROOT = Element("", 0, False, 1.0, 0, 0, False, False)
+
+
+def blocks_of(page: str) -> tuple[list[Block], list[int], list[str]]:
+    """The page's text blocks in order, without parts whose tag says that they are something else; and
+    the parent and tag of each element."""
+    stack, blocks = [ROOT], []
+    parents, tags, paths, opened = [0], [""], {}, Counter()
+    path_parents = [0]
     current: Block | None = None
     at = 0
 
     def text(piece: str) -> None:
         nonlocal current
-        if not piece or (stack and stack[-1][2]):
+        top = stack[-1]
+        if not piece or top.apart or (current is None and piece.isspace()):
             return
         if current is None:
-            if piece.isspace():
-                return
-            current = Block(tuple(x[1] for x in stack if x[0] not in INLINE))
-            current.weight = stack[-1][3] if stack else 1.0
-            current.articles = tuple(x[4] for x in stack if x[0] == "article")
+            current = Block(top, top.path, path_parents[top.path])
             blocks.append(current)
         current.pieces.append(piece)
-        if any(x[0] == "a" for x in stack):
+        if top.linked:
             current.linked += len(piece.strip())
 
+    def close(depth: int) -> None:
+        opened.subtract(x.tag for x in stack[depth:])
+        del stack[depth:]
+
     for token in TOKEN.finditer(page):
         text(page[at : token.start()])
         at = token.end()
@@ -104,31 +134,39 @@ def blocks_of(page: str) -> list[Block]:
         if tag == "br":
             text(" ")
         elif token[2]:
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
-            if depth is not None and (tag not in INLINE or not any(x[0] in CONTAINERS for x in stack[depth:])):
-                del stack[depth:]
+            if opened[tag] > 0:
+                depth = next(i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag)
+                if tag not in INLINE or not any(x.tag in CONTAINERS for x in stack[depth:]):
+                    close(depth)
         elif tag not in VOID and not token[4].endswith("/"):
-            for i in range(len(stack) - 1, -1, -1):
-                if stack[i][0] in ENDS.get(tag, ()):
-                    del stack[i:]
-                elif stack[i][0] in CONTAINERS:
+            ends = ENDS.get(tag, ())
+            for i in range(len(stack) - 1, 0, -1) if ends else ():
+                if stack[i].tag in ends:
+                    close(i)
+                elif stack[i].tag in CONTAINERS:
                     break
+            top, number = stack[-1], len(parents)
             names = " ".join("".join(x) for x in NAMES.findall(token[4])).lower()
-            inside = any(x[0] in ("article", "main") for x in stack)
-            apart = tag in APART or (tag == "header" and not inside)
+            apart = top.apart or tag in APART or (tag == "header" and not top.central)
             named = not APART_NAMES.isdisjoint(re.split(r"[^a-z]+", names)) and tag not in ("html", "body", "article", "main")
-            weight = (stack[-1][3] if stack else 1.0) * (DOUBTED if named or tag == "form" else 1.0)
-            label = f"{tag}.{names}" if names else tag
-            stack.append((tag, label, apart or bool(stack and stack[-1][2]), weight, token.start()))
-    text(UNFINISHED.sub("", page[at:]))
+            weight = top.weight * (DOUBTED if named or tag == "form" else 1.0)
+            path = top.path if tag in INLINE else paths.setdefault((top.path, tag, names), len(paths) + 1)
+            if path == len(path_parents):
+                path_parents.append(top.path)
+            article = top.article or (number if tag == "article" else 0)
+            stack.append(Element(tag, path, apart, weight, number, article, top.linked or tag == "a", top.central or tag in ("article", "main")))
+            parents.append(top.number)
+            tags.append(tag)
+            opened[tag] += 1
+    text(page[at:])
     for block in blocks:
         block.text = " ".join(html.unescape("".join(block.pieces)).split())
-    return [b for b in blocks if b.text]
+    return [b for b in blocks if b.text], parents, tags
 
 
 def path_ratios(blocks: list[Block]) -> np.ndarray:
     """Per block, the fused ratio of its path: unlinked text per block times punctuation per block."""
-    sums: dict[tuple[str, ...], list[float]] = defaultdict(lambda: [0, 0, 0])
+    sums: dict[int, list[float]] = defaultdict(lambda: [0, 0, 0])
     for block in blocks:
         total = sums[block.path]
         total[0] += 1
@@ -138,34 +176,51 @@ def path_ratios(blocks: list[Block]) -> np.ndarray:
 
 
 def article_weights(blocks: list[Block]) -> np.ndarray:
-    """Per block, what the articles around it say: most of the page's text, a teaser, or nothing."""
+    """Per block, what the article around it says: most of the page's text, a teaser, or nothing."""
     held: dict[int, float] = defaultdict(float)
-    sizes = [b.weight * max(0, len(b.text) - b.linked) for b in blocks]
+    sizes = [b.within.weight * max(0, len(b.text) - b.linked) for b in blocks]
     for block, size in zip(blocks, sizes, strict=True):
-        for article in block.articles:
-            held[article] += size
-    most = [max((held[a] for a in b.articles), default=None) for b in blocks]
-    return np.array([1.0 if x is None else ARTICLE if 2 * x > sum(sizes) else TEASER for x in most])
+        held[block.within.article] += size
+    whole = sum(sizes)
+    return np.array([1.0 if a == 0 else ARTICLE if 2 * held[a] > whole else TEASER for a in (b.within.article for b in blocks)])
+
+
+def whole_article(blocks: list[Block], chosen: np.ndarray, teasers: np.ndarray, parents: list[int], tags: list[str]) -> np.ndarray:
+    """``chosen``, and what else stands in the innermost element that holds most of the chosen text.
+
+    Doubted parts and teasers stay out, and so do menus if the element is no article."""
+    held, last = np.zeros(len(parents)), list(range(len(parents)))
+    for block, taken in zip(blocks, chosen, strict=True):
+        held[block.within.number] += taken * len(block.text)
+    for number in range(len(parents) - 1, 0, -1):
+        held[parents[number]] += held[number]
+        last[parents[number]] = max(last[parents[number]], last[number])
+    part = int(np.flatnonzero(held >= MOST * held[0])[-1])
+    weight = max(b.within.weight for b, taken in zip(blocks, chosen, strict=True) if taken)
+    article = tags[part] == "article"
+    more = [part <= b.within.number <= last[part] and b.within.weight >= weight and (article or b.linked <= LINKED * len(b.text)) for b in blocks]
+    return chosen | (np.array(more) & ~teasers & (part > 0))
 
 
 def main_text(page: str | None) -> str:
-    """The page's main text, one line per block; empty if it has none."""
-    blocks = blocks_of(page or "")
+    """The page's main text, one line per block; empty if it has none, as a page of links only."""
+    blocks, parents, tags = blocks_of(page or "")
     if not blocks:
         return ""
-    weights = np.array([b.weight for b in blocks])
+    weights = np.array([b.within.weight for b in blocks])
     ratios = path_ratios(blocks) * weights
-    parents = [b.path[:-1] for b in blocks]
+    beside = np.array([b.beside for b in blocks])
     smooth = np.zeros(len(blocks))
-    for i, parent in enumerate(parents):
-        for step, weight in zip((-1, 0, 1), SMOOTHING, strict=True):
-            j = i + step
-            # a doubted part gains nothing from what stands beside it
-            beside = 0 <= j < len(blocks) and parents[j] == parent and weights[j] == weights[i]
-            smooth[i] += weight * ratios[j if beside else i]
-    least = THRESHOLD * smooth.max()
-    smooth *= article_weights(blocks)
-    return "\n".join(b.text for b, ratio in zip(blocks, smooth, strict=True) if ratio > least or smooth.max() == 0)
+    for step, weight in zip((-1, 0, 1), SMOOTHING, strict=True):
+        near = np.clip(np.arange(len(blocks)) + step, 0, len(blocks) - 1)
+        # a doubted part gains nothing from what stands beside it
+        same = (beside[near] == beside) & (weights[near] == weights)
+        smooth += weight * ratios[np.where(same, near, np.arange(len(blocks)))]
+    if smooth.max() == 0:
+        return ""
+    articles = article_weights(blocks)
+    chosen = whole_article(blocks, smooth * articles > THRESHOLD * smooth.max(), articles == TEASER, parents, tags)
+    return "\n".join(b.text for b, taken in zip(blocks, chosen, strict=True) if taken)
 
 
 def extract_text(pages: DataFrame, html_column: str = "html") -> DataFrame:

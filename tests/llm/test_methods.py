@@ -3,6 +3,7 @@
 import math
 import os
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -281,3 +282,31 @@ def test_rare_languages_are_in_the_sample(spark):
     rows = [(i, f"text {i}", "is" if i % 400 == 7 else "en") for i in range(1200)]
     sample = language_id.language_sample(spark.createDataFrame(rows, "doc_id BIGINT, text STRING, lang STRING"), 20)
     assert sample["lang"].value_counts().to_dict() == {"en": 20, "is": 3}
+
+
+STORY = "".join(f"<p>Paragraph {i} of the story says a lot, and more of it, in long lines. It ends here.</p>" for i in range(6))
+EXTRAS = "<table><tr><td>year</td><td>5</td></tr></table><ul><li>one</li><li>two, <a href=x>linked</a></li></ul><pre>x = 1</pre>"
+LINES = [f"Paragraph {i} of the story says a lot, and more of it, in long lines. It ends here." for i in range(6)]
+LINES += ["year", "5", "one", "two, linked", "x = 1"]
+
+
+@pytest.mark.parametrize("page", [
+    f"<body><ul><li><a href=a>Home</a><li><a href=b>News</a></ul><article>{STORY}{EXTRAS}<div class=ad>Buy</div></article><div>Imprint</div>",
+    f"<body><div><a href=a>Home</a><a href=b>News</a></div><div>{STORY}{EXTRAS}</div><article>Teaser one</article>",
+    f"<body><div class='layout sidebar'><div>{STORY}{EXTRAS}</div></div>",
+])
+def test_tables_lists_and_code_stay_in_the_article(page):
+    assert page_text.main_text(page).split("\n") == LINES
+
+
+def test_odd_quotes_lose_no_text_and_menus_are_no_text():
+    assert page_text.main_text("<p class=don't>Text here.</p>") == "Text here."
+    assert page_text.main_text('<p>A.</p><img alt="5" tv"><p>Between, yes.</p><img alt="5" tv"><p>End.</p>') == "A.\nBetween, yes.\nEnd."
+    assert page_text.main_text("<body><a href=a>Home</a><p><a href=b>News</a></body>") == ""
+
+
+@pytest.mark.parametrize("junk", ["<a ", "<div>a", '<div class="', '<a x=">" ', "</b>", "<b>x", "<article>a", "<!--", "<script>", "<p><a>"])
+def test_time_grows_with_the_page_only(junk):
+    start = time.perf_counter()
+    page_text.main_text(junk * (200_000 // len(junk)))
+    assert time.perf_counter() - start < 10
