@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerflow.llm.storage import stored
+from ledgerflow.llm.storage import stored, stored_by_key
 from ledgerflow.llm.texts import BLANK, SpanHashes, Texts, map_texts, slices
 
 GRAM = 16
@@ -208,9 +208,9 @@ def marked(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Record
     def spans(table: pa.Table) -> pa.RecordBatch:
         row, lo, hi = repeated_starts(table, length)
         start = table.column("start").to_numpy()[row]
-        picked = [table.column(c).combine_chunks().take(pa.array(row)) for c in ("_id", "_mark")]
+        picked = [table.column(c).combine_chunks().take(pa.array(row)) for c in ("_row",)]
         out = [*picked, pa.array(start + lo, pa.int32()), pa.array(start + hi + length - 1, pa.int32())]
-        return pa.RecordBatch.from_arrays(out, ["_id", "_mark", "start", "end"])
+        return pa.RecordBatch.from_arrays(out, ["_row", "start", "end"])
 
     held: list[pa.RecordBatch] = []
     for batch in batches:
@@ -228,14 +228,9 @@ def marked(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Record
         yield spans(pa.Table.from_batches(held))
 
 
-def repeated_spans(docs: DataFrame, length: int, id_column: str, text_column: str) -> DataFrame:
-    """``_id, _mark, spans``: the byte ranges of each text to remove, for texts that have any.
-
-    ``_id`` is the row's id and ``_mark`` a hash of its text, so rows that share an id by
-    mistake stay apart.
-    """
-    texts = docs.select(F.col(id_column).alias("_id"), F.coalesce(text_column, F.lit("")).alias("_text"))
-    texts = texts.where(F.octet_length("_text") >= length).withColumn("_mark", F.xxhash64("_text"))
+def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
+    """``_row, spans``: the byte ranges to remove from each of ``texts`` (``_row, _text``) that has any."""
+    texts = texts.where(F.octet_length("_text") >= length)
 
     def runs_of(slice_texts: Texts, rows: pa.RecordBatch) -> list[pa.Array]:
         owner, *columns = anchored_runs(slice_texts, length)
@@ -247,32 +242,31 @@ def repeated_spans(docs: DataFrame, length: int, id_column: str, text_column: st
         return [pa.ListArray.from_arrays(pa.array(offsets), runs)]
 
     signed = texts.withColumn("_digest", F.unhex(F.sha2("_text", 256)))
-    signed = map_texts(signed, "_text", StructType.fromDDL(f"runs {RUN}"), runs_of, ["_id", "_mark", "_digest"])
+    signed = map_texts(signed, "_text", StructType.fromDDL(f"runs {RUN}"), runs_of, ["_row", "_digest"])
     signed = stored(signed, "text-runs")
 
     # exact copies: all of each goes, and one stands for them in the search
-    alike = signed.groupBy("_digest").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("_id")).alias("one"))
+    alike = signed.groupBy("_digest").agg(F.count(F.lit(1)).alias("copies"), F.min("_row").alias("one"))
     copied = alike.where("copies > 1").select("_digest", "one")
-    copies = signed.select("_id", "_mark", "_digest").join(copied, "_digest")
-    whole = copies.select("_id", "_mark", F.lit(0).alias("start"), F.lit(2**31 - 1).alias("end"))
-    apart = signed.join(copied, "_digest", "left").where(F.col("one").isNull() | F.col("one._id").eqNullSafe(F.col("_id")))
+    copies = signed.select("_row", "_digest").join(copied, "_digest")
+    whole = copies.select("_row", F.lit(0).alias("start"), F.lit(2**31 - 1).alias("end"))
+    apart = signed.join(copied, "_digest", "left").where(F.col("one").isNull() | (F.col("one") == F.col("_row")))
 
-    runs = apart.select("_id", "_mark", F.explode("runs").alias("run")).select("_id", "_mark", "run.*")
+    runs = apart.select("_row", F.explode("runs").alias("run")).select("_row", "run.*")
     common = runs.groupBy("anchor").agg(F.sum("weight").alias("uses")).where("uses > 1")
-    wanted = runs.join(common, "anchor").groupBy("_id", "_mark")
+    wanted = runs.join(common, "anchor").groupBy("_row")
     wanted = wanted.agg(F.collect_list(F.struct("anchor", "start", "count", "uses")).alias("wanted"))
-    wanted = wanted.withColumnsRenamed({"_id": "_key", "_mark": "_key_mark"})
-    found = texts.join(wanted, F.col("_id").eqNullSafe(F.col("_key")) & (F.col("_mark") == F.col("_key_mark")))
-    pieces = stored(_pieces(found.select("_id", "_mark", "_text", "wanted"), length), "text-pieces")
+    found = texts.join(wanted, "_row")
+    pieces = stored(_pieces(found.select("_row", "_text", "wanted"), length), "text-pieces")
 
     by_anchor = pieces.where("body IS NOT NULL").drop("check").repartition("anchor").sortWithinPartitions("anchor")
-    marks_schema = pieces.select("_id", "_mark", F.lit(0).alias("start"), F.lit(0).alias("end")).schema
+    marks_schema = pieces.select("_row", F.lit(0).alias("start"), F.lit(0).alias("end")).schema
     near = by_anchor.mapInArrow(lambda batches: marked(batches, length), marks_schema)
     strings = pieces.where("body IS NULL")
     equal = strings.groupBy("anchor", "check").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     same = strings.join(equal, ["anchor", "check"])
-    same = same.select("_id", "_mark", "start", (F.col("start") + length).cast("int").alias("end"))
-    return whole.unionByName(near).unionByName(same).groupBy("_id", "_mark").agg(
+    same = same.select("_row", "start", (F.col("start") + length).cast("int").alias("end"))
+    return whole.unionByName(near).unionByName(same).groupBy("_row").agg(
         F.collect_list(F.struct("start", "end")).alias("spans")
     )
 
@@ -288,17 +282,13 @@ def word_borders(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return np.sort(np.concatenate([starts, own])), np.sort(np.concatenate([ends, own + 3]))
 
 
-def repeated_word_spans(docs: DataFrame, words: int, id_column: str, text_column: str) -> DataFrame:
+def repeated_word_spans(texts: DataFrame, words: int) -> DataFrame:
     """Like :func:`repeated_spans`, for strings of ``words`` whole words instead of a fixed length.
 
     The shortest such string has one byte per word and one between them.  Repeated strings of
     that length are found first; only the words inside them are compared.
     """
-    rough = repeated_spans(docs, 2 * words - 1, id_column, text_column)
-    rough = rough.withColumnsRenamed({"_id": "_key", "_mark": "_key_mark"})
-    texts = docs.select(F.col(id_column).alias("_id"), F.coalesce(text_column, F.lit("")).alias("_text"))
-    texts = texts.withColumn("_mark", F.xxhash64("_text"))
-    found = texts.join(rough, F.col("_id").eqNullSafe(F.col("_key")) & (F.col("_mark") == F.col("_key_mark")))
+    found = texts.join(repeated_spans(texts, 2 * words - 1), "_row")
 
     def strings_of(slice_texts: Texts, rows: pa.RecordBatch) -> list[pa.Array]:
         spans, bounds = rows.column("spans"), slice_texts.bounds
@@ -320,18 +310,18 @@ def repeated_word_spans(docs: DataFrame, words: int, id_column: str, text_column
         return [pa.ListArray.from_arrays(pa.array(offsets), strings)]
 
     added = StructType.fromDDL("strings array<struct<key:bigint,check:bigint,start:int,end:int>>")
-    strings = map_texts(found, "_text", added, strings_of, ["_id", "_mark", "spans"])
-    strings = stored(strings.select("_id", "_mark", F.explode("strings").alias("s")).select("_id", "_mark", "s.*"), "word-strings")
+    strings = map_texts(found, "_text", added, strings_of, ["_row", "spans"])
+    strings = stored(strings.select("_row", F.explode("strings").alias("s")).select("_row", "s.*"), "word-strings")
     equal = strings.groupBy("key", "check").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     same = strings.join(equal, ["key", "check"])
-    return same.groupBy("_id", "_mark").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    return same.groupBy("_row").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
 def _pieces(found: DataFrame, length: int) -> DataFrame:
     """One row per run with its text; for common anchors one row per string with its hashes only."""
     numbers = {"anchor": "long", "check": "long", "start": "int", "count": "int"}
     typed = [F.lit(0).cast(kind).alias(name) for name, kind in numbers.items()]
-    schema = found.select("_id", "_mark", *typed, F.lit(None).cast("binary").alias("body")).schema
+    schema = found.select("_row", *typed, F.lit(None).cast("binary").alias("body")).schema
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -356,7 +346,7 @@ def _pieces(found: DataFrame, length: int) -> DataFrame:
                     yield _rows(part, np.repeat(row[far], size), key, check, begin, np.ones(len(step)), None)
 
     def _rows(part, row, anchor, check, start, count, body) -> pa.RecordBatch:
-        ids = [part.column(c).take(pa.array(row)) for c in ("_id", "_mark")]
+        ids = [part.column(c).take(pa.array(row)) for c in ("_row",)]
         values = [pa.array(anchor, pa.int64()), pa.array(check, pa.int64()), pa.array(start.astype(np.int32)), pa.array(count.astype(np.int32))]
         body = pa.nulls(len(row), pa.binary()) if body is None else pa.array(body, pa.binary())
         return pa.RecordBatch.from_arrays([*ids, *values, body], schema.names)
@@ -390,16 +380,14 @@ def remove_repeated_text(
     ``kept`` are replaced.  With ``words``, strings of so many whole words count, whatever their
     length in bytes.
     """
-    if words is None:
-        spans = repeated_spans(docs, length, id_column, text_column)
-    else:
-        spans = repeated_word_spans(docs, words, id_column, text_column)
-    spans = spans.withColumnsRenamed({"_id": "_span_id", "_mark": "_span_mark", "spans": "_spans"})
     kept = [c for c in docs.columns if c not in ("removed", "kept")]
-    rows = docs.withColumn("_row_mark", F.xxhash64(F.coalesce(text_column, F.lit(""))))
-    rows = rows.join(
-        spans, F.col(id_column).eqNullSafe(F.col("_span_id")) & (F.col("_row_mark") == F.col("_span_mark")), "left"
-    )
+    text = F.coalesce(text_column, F.lit(""))
+    name = F.concat(F.coalesce(F.concat(F.lit("="), F.col(id_column).cast("string")), F.lit("")), F.lit("\0"), text)
+    # The texts meet what is found about them three times: they are dealt out once for all of it.
+    rows = stored_by_key(docs.select(*kept, F.unhex(F.md5(name.cast("binary"))).alias("_row")), "_row", "repeated-text")
+    texts = rows.select("_row", text.alias("_text"))
+    spans = repeated_spans(texts, length) if words is None else repeated_word_spans(texts, words)
+    rows = rows.join(spans.withColumnRenamed("spans", "_spans"), "_row", "left")
 
     def cut(texts: Texts, part: pa.RecordBatch) -> list[pa.Array]:
         removed, left = [], []

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 from ledgerflow.session import scratch_path
@@ -15,3 +17,15 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = scratch_path(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def stored_by_key(df: DataFrame, key: str, purpose: str) -> DataFrame:
+    """Write ``df`` once, dealt into buckets by ``key``, and read it back.
+
+    Joins on ``key`` then read the buckets where they are; only the other side is shuffled.
+    """
+    spark, name = df.sparkSession, f"t{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writer = df.repartition(buckets, key).write.format("parquet").bucketBy(buckets, key).sortBy(key)
+    writer.option("path", scratch_path(spark, purpose)).saveAsTable(name)
+    return spark.table(name)

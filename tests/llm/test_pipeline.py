@@ -3,6 +3,7 @@
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ledgerflow.llm import repeated_spans
@@ -44,6 +45,19 @@ def test_repeated_passages_of_over_fifty_words_go(spark):
     assert out == {i: text.replace(long, "").replace(signs, "") for i, text in enumerate(rows)}
 
 
+def test_other_columns_pass_every_stage(spark, tmp_path):
+    rows = [(i, prose(f"t{i}x", 40), "a" if i % 2 else "b") for i in range(40)]
+    docs = documents(spark, rows)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id BIGINT, quality INT").write.parquet(str(tmp_path / "labels.parquet"))
+    names = ["copies", "kept", "quality", "n_words", "removed", "_row", "fingerprint"]
+    docs = docs.select("*", *(F.concat(F.lit(f"{name} "), "doc_id").alias(name) for name in names))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        out = stage(spark, docs, str(tmp_path)).collect()
+        assert out and out[0].__fields__ == docs.columns, name
+        assert all(row[name] == f"{name} {row.doc_id}" for row in out for name in names)
+
+
 def test_repeated_words_match_brute_force(spark):
     rng = np.random.default_rng(3)
     base = rng.choice(["a", "b", "cd", "é"], 300).tolist()
