@@ -6,6 +6,9 @@ columns of ``documents``; results are written as Parquet between stages.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,17 +19,37 @@ from ledgerflow.llm.storage import stored
 from ledgerflow.llm.texts import row_key
 
 
+COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def keeping_columns(stage: Stage) -> Stage:
+    """``stage`` with all columns besides those of ``documents`` passed through it unchanged, also where
+    their names are ones that an operator uses itself."""
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        others = {c: f"_other{i}" for i, c in enumerate(docs.columns) if c not in COLUMNS}
+        out = stage(spark, docs.withColumnsRenamed(others), sf_dir)
+        return out.withColumnsRenamed({new: old for old, new in others.items()})
+
+    return run_stage
+
+
+@keeping_columns
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
     sample = labelled_sample(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"), "quality", SAMPLE)
     return quality_rules.apply_rules(docs, sample).where("kept").select(docs.columns)
 
 
+@keeping_columns
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
     return simhash.one_per_group(docs, words=3, radius=3)
 
 
+@keeping_columns
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove passages of over 50 words that repeat elsewhere; documents left without text go."""
     out = repeated_spans.remove_repeated_text(docs, words=51, as_text=True)
@@ -36,6 +59,7 @@ def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return out.where(~cut | F.col("text").rlike(r"\S")).select([F.col(c).cast(docs.schema[c].dataType) for c in docs.columns])
 
 
+@keeping_columns
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources meet their target weights."""
     # ids can be missing or shared, so rows are named by all their columns, and equal rows add up
