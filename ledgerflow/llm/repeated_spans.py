@@ -241,18 +241,15 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
         )
         return [pa.ListArray.from_arrays(pa.array(offsets), runs)]
 
-    signed = texts.withColumn("_digest", F.unhex(F.sha2("_text", 256)))
-    signed = map_texts(signed, "_text", StructType.fromDDL(f"runs {RUN}"), runs_of, ["_row", "_digest"])
-    signed = stored(signed, "text-runs")
-
     # exact copies: all of each goes, and one stands for them in the search
-    alike = signed.groupBy("_digest").agg(F.count(F.lit(1)).alias("copies"), F.min("_row").alias("one"))
-    copied = alike.where("copies > 1").select("_digest", "one")
-    copies = signed.select("_row", "_digest").join(copied, "_digest")
+    digests = texts.select("_row", F.unhex(F.sha2("_text", 256)).alias("_digest"))
+    alike = digests.groupBy("_digest").agg(F.count(F.lit(1)).alias("copies"), F.min("_row").alias("one"))
+    copies = stored(digests.join(alike.where("copies > 1"), "_digest").select("_row", "one"), "text-copies")
     whole = copies.select("_row", F.lit(0).alias("start"), F.lit(2**31 - 1).alias("end"))
-    apart = signed.join(copied, "_digest", "left").where(F.col("one").isNull() | (F.col("one") == F.col("_row")))
+    apart = texts.join(copies.where("_row != one").select("_row"), "_row", "left_anti")
 
-    runs = apart.select("_row", F.explode("runs").alias("run")).select("_row", "run.*")
+    apart = map_texts(apart, "_text", StructType.fromDDL(f"runs {RUN}"), runs_of, ["_row"])
+    runs = stored(apart, "text-runs").select("_row", F.explode("runs").alias("run")).select("_row", "run.*")
     common = runs.groupBy("anchor").agg(F.sum("weight").alias("uses")).where("uses > 1")
     wanted = runs.join(common, "anchor").groupBy("_row")
     wanted = wanted.agg(F.collect_list(F.struct("anchor", "start", "count", "uses")).alias("wanted"))
