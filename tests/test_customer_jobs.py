@@ -51,6 +51,7 @@ def test_unique_keys_equal_trying_all_sets(spark):
         rows = [tuple(rng.choice([None, *range(values)]) for _ in columns) for _ in range(n_rows)]
         df = spark.createDataFrame(rows + rows[:3], "a INT, b INT, c INT, d INT, e INT")
         assert set(unique_keys.unique_keys(df)) == all_smallest_keys(columns, rows)
+        assert set(unique_keys.unique_keys(df, slice_rows=15)) == all_smallest_keys(columns, rows)
 
 
 def test_active_customers_are_within_limits(spark, sf001):
