@@ -35,6 +35,22 @@ def test_near_equal_addresses_equal_all_pairs(spark):
     assert {(r.customerid, r.other_customerid): r.shared_words for r in found} == expected
 
 
+def test_places_that_share_a_few_words_are_not_compared(spark):
+    # made-up addresses in one street: same postal code, one of ten house numbers, different flats
+    rows = [(i, None, None, f"{i % 10} Elm Way flat{i}", "58701", "Eastvale") for i in range(400)]
+    words = [(i, 6, ["58701", f"flat{i}", str(i % 10), "eastvale", "elm", "way"]) for i, *_ in rows]
+    ranked = spark.createDataFrame(words, "class LONG, n INT, w ARRAY<STRING>")
+    assert near_addresses.candidate_pairs(ranked, 80).count() == 0
+    assert near_addresses.near_equal_addresses(spark.createDataFrame(rows, CUSTOMER_ACCOUNTS)).count() == 0
+
+
+def test_long_addresses_are_found(spark):
+    text = [f"w{i}" for i in range(30)]
+    rows = [(k, None, None, " ".join(text[:k]), None, None) for k in range(18, 31)]
+    found = near_addresses.near_equal_addresses(spark.createDataFrame(rows, CUSTOMER_ACCOUNTS)).collect()
+    assert {(r[0], r[1]) for r in found} == {(a, b) for a, b in combinations(range(18, 31), 2) if 5 * a >= 4 * b}
+
+
 def all_smallest_keys(columns, rows):
     rows, found = set(rows), []
     for size in range(1, len(columns) + 1):
