@@ -2,6 +2,7 @@
 
 import math
 import os
+import random
 import re
 import time
 from collections import Counter
@@ -172,6 +173,17 @@ def test_ids_equal_the_whole_tokenizer(name):
     assert max(map(len, own.known)) <= 32
 
 
+def test_latin_text_is_encoded_without_its_parts():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    reference, own = Tokenizer.from_file(path), TextTokenizer(path)
+    rng = random.Random(3)
+    pieces = ["Zürich", "sail", "?!", ".", "'", "''s", "don't", "4", "27", "-", "(a)", "</w>", "<|", "ÀÉ", "ÿ", " ", "  ", "\n", "\t"]
+    texts = ["".join(rng.choices(pieces, k=rng.randrange(12))) for _ in range(3000)]
+    for text, ids in zip(texts, own.encode(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == reference.encode(text, add_special_tokens=False).ids, text
+    assert not own.known
+
+
 def test_packing_is_whole(spark):
     folder, texts = os.environ["TOKENIZER_DIR"], ODD_TEXTS
     docs = spark.createDataFrame(list(enumerate(texts * 20)), "doc_id BIGINT, text STRING")
