@@ -61,6 +61,28 @@ def test_repeated_spans_match_brute_force(spark, monkeypatch, common):
         assert got[i] == bytes(x for x, g in zip(b, gone, strict=True) if not g)
 
 
+def test_a_passage_in_many_texts_is_not_listed_string_by_string(spark, monkeypatch):
+    monkeypatch.setattr(repeated_spans, "COMMON_ANCHOR", 20)
+    rows, stored = [], repeated_spans.stored
+
+    def counted(df, purpose):
+        out = stored(df, purpose)
+        rows.append(out.count())
+        return out
+
+    monkeypatch.setattr(repeated_spans, "stored", counted)
+    rng = draw(5)
+    around = ["".join(rng.choice(list("abcdefgh "), 900)) for _ in range(101)]
+    texts = [one[:450] + "\n" + around[-1] + "\n" + one[450:] for one in around[:-1]]
+    out = repeated_spans.remove_repeated_text(spark.createDataFrame(list(enumerate(texts)), "doc_id BIGINT, text STRING"))
+    seen = Counter(t[i : i + 400] for t in texts for i in range(len(t) - 399))
+    for row in out.collect():
+        text = texts[row["doc_id"]]
+        starts = [i for i in range(len(text) - 399) if seen[text[i : i + 400]] > 1]
+        assert bytes(row["kept"]).decode() == text[: starts[0]] + text[starts[-1] + 400 :]
+    assert max(rows) < 100 * len(texts)  # each text has over 500 repeated strings
+
+
 def test_suffix_order_is_sorted():
     symbols = np.append(draw().integers(0, 3, 400), 0)
     assert repeated_spans.suffix_order(symbols).tolist() == sorted(range(401), key=lambda i: symbols[i:].tolist())
