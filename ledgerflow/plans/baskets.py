@@ -2,42 +2,60 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.session import stored
 
 #: Products of an order whose pairs are made at once; larger orders are cut into blocks of this size.
 BLOCK = 128
+#: Order lines, and pairs, that a task handles; the number of tasks follows from it, so that the
+#: memory of a task does not grow with the tables.
+LINES_PER_TASK = 500_000
+PAIRS_PER_TASK = 2_000_000
 
 
-def _pairs(one: Column, other: Column) -> Column:
-    """Every pair of a product in ``one`` and a greater one in ``other``."""
-    return F.flatten(F.transform(one, lambda a: F.transform(
-        F.filter(other, lambda b: b > a), lambda b: F.struct(a.alias("a"), b.alias("b")))))
+def _tasks(spark: SparkSession, rows: int, rows_per_task: int) -> int:
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // rows_per_task))
 
 
-def product_pairs(lines: DataFrame, block: int = BLOCK) -> DataFrame:
-    """``a, b, n_orders``: for products a < b, the number of orders that hold both.
+def order_baskets(lines: DataFrame) -> DataFrame:
+    """``orderid, p``: each order's different products, in order.  They are at most the catalog, so they
+    fit in one row."""
+    tasks = _tasks(lines.sparkSession, lines.count(), LINES_PER_TASK)
+    known = lines.where("productid IS NOT NULL").select("orderid", "productid").repartition(tasks, "orderid")
+    return known.groupBy("orderid").agg(F.array_sort(F.collect_set("productid")).alias("p"))
 
-    An order's distinct products are at most the catalog, so they fit in one row.  Orders with more
-    than ``block`` of them are cut into blocks; each pair of blocks is a row of its own, dealt out
-    over the tasks, so no task makes all pairs of a large order.
-    """
-    orders = (lines.where("productid IS NOT NULL").groupBy("orderid")
-              .agg(F.array_sort(F.collect_set("productid")).alias("p")).where(F.size("p") > 1))
-    small = orders.where(F.size("p") <= block).select(F.explode(_pairs(F.col("p"), F.col("p"))).alias("pair"))
 
+def pair_tasks(baskets: DataFrame) -> int:
+    """Tasks over which to deal the pairs of ``baskets``."""
+    size = F.size("p").cast("long")
+    pairs = baskets.agg(F.sum(size * (size - 1)).alias("n")).first()["n"] or 0
+    return _tasks(baskets.sparkSession, pairs // 2, PAIRS_PER_TASK)
+
+
+def basket_pairs(baskets: DataFrame, tasks: int, block: int = BLOCK) -> DataFrame:
+    """``a, b, n_orders``: for products a < b, the number of ``baskets`` that hold both.
+
+    Baskets of more than ``block`` products are cut into blocks; each pair of blocks is a row of its
+    own, dealt out over the tasks, so no task makes all pairs of a large order.
+    """
     last = F.floor((F.size("p") - 1) / block).cast("int")
-    large = orders.where(F.size("p") > block).withColumn("i", F.explode(F.sequence(F.lit(0), last)))
-    large = large.withColumn("j", F.explode(F.sequence(F.col("i"), last)))
+    blocks = baskets.where(F.size("p") > 1).withColumn("i", F.explode(F.sequence(F.lit(0), last)))
+    blocks = blocks.withColumn("j", F.explode(F.sequence(F.col("i"), last)))
 
     def cut(number: str) -> Column:
         return F.slice("p", F.col(number) * block + 1, F.lit(block)).alias(f"p{number}")
 
-    blocks = large.select("orderid", "i", "j", cut("i"), cut("j")).repartition("orderid", "i", "j")
-    made = small.unionByName(blocks.select(F.explode(_pairs(F.col("pi"), F.col("pj"))).alias("pair")))
-    return made.groupBy("pair.a", "pair.b").agg(F.count(F.lit(1)).alias("n_orders"))
+    blocks = blocks.select("orderid", "i", "j", cut("i"), cut("j")).repartition(tasks, "orderid", "i", "j")
+    pairs = blocks.select(F.explode("pi").alias("a"), "pj").select("a", F.explode("pj").alias("b")).where("a < b")
+    return pairs.repartition(tasks, "a", "b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("n_orders"))
+
+
+def product_pairs(lines: DataFrame, block: int = BLOCK) -> DataFrame:
+    """``a, b, n_orders``: for products a < b, the number of orders that hold both."""
+    baskets = stored(order_baskets(lines), "baskets")
+    return basket_pairs(baskets, pair_tasks(baskets), block)
 
 
 def product_companions(lines: DataFrame, most: int = 5, block: int = BLOCK) -> DataFrame:
@@ -46,15 +64,18 @@ def product_companions(lines: DataFrame, most: int = 5, block: int = BLOCK) -> D
     The share is the number of orders with both products over those with at least one of them, so a
     bestseller is not everyone's first companion.  Ties go to the smaller id.
     """
-    pairs = stored(product_pairs(lines, block), "product-pairs")
-    known = lines.where("productid IS NOT NULL").groupBy("orderid", "productid").agg(F.lit(1).alias("_"))
-    sizes = known.groupBy("productid").agg(F.count(F.lit(1)).alias("n"))
-    sized = pairs.join(sizes.select(F.col("productid").alias("a"), F.col("n").alias("n_a")), "a")
-    sized = sized.join(sizes.select(F.col("productid").alias("b"), F.col("n").alias("n_b")), "b")
-    share = (F.col("n_orders") / (F.col("n_a") + F.col("n_b") - F.col("n_orders"))).alias("share")
+    baskets = stored(order_baskets(lines), "baskets")
+    tasks = pair_tasks(baskets)
+    sizes = baskets.select(F.explode("p").alias("productid")).groupBy("productid").agg(F.count(F.lit(1)).alias("n"))
+    sizes = stored(sizes, "product-orders")  # of known size, so that the pairs stay in place if it is small
+    sized = basket_pairs(baskets, tasks, block)
+    for side in "ab":
+        sized = sized.join(sizes.select(F.col("productid").alias(side), F.col("n").alias(f"n_{side}")), side)
+    either = (F.col("n_a") + F.col("n_b") - F.col("n_orders")).alias("n_either")
     sides = F.explode(F.array(F.struct(F.col("a").alias("productid"), F.col("b").alias("companion_id")),
                               F.struct(F.col("b").alias("productid"), F.col("a").alias("companion_id")))).alias("side")
-    both = sized.select(sides, "n_orders", share).select("side.*", "n_orders", "share")
+    both = sized.select(sides, "n_orders", either).select("side.*", "n_orders", "n_either").repartition(tasks, "productid")
+    both = both.withColumn("share", F.col("n_orders") / F.col("n_either"))
     best_first = Window.partitionBy("productid").orderBy(F.desc("share"), "companion_id")
     ranked = both.withColumn("position", F.row_number().over(best_first)).where(F.col("position") <= most)
     return ranked.select("productid", "position", "companion_id", "n_orders", "share")

@@ -19,6 +19,15 @@ def test_large_orders_are_cut_into_blocks(spark):
     assert {(r.a, r.b): r.n_orders for r in pairs.collect()} == {k: n for k, n in expected.items() if n}
 
 
+def test_tasks_for_pairs_grow_with_the_orders(spark, monkeypatch):
+    monkeypatch.setattr(baskets, "PAIRS_PER_TASK", 100)
+    lines = spark.createDataFrame([(o, (o * i) % 97, 1) for o in range(1, 97) for i in range(9)], ORDER_DETAILS)
+    pairs = baskets.product_pairs(lines)
+    held = [len(part) for part in pairs.rdd.glom().collect()]
+    assert sum(held) > 2000
+    assert max(held) < 200
+
+
 def test_near_equal_addresses_equal_all_pairs(spark):
     rng = random.Random(4)
     words = ["Main", "St", "old", "Old", "5", "Weg", "Zürich", "zÜrich", "a", "B"]
