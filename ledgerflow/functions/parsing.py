@@ -33,14 +33,7 @@ def strict_double(col: Column) -> Column:
 def strict_timestamp_ntz(col: Column) -> Column:
     """Exactly ``yyyy-MM-dd HH:mm:ss`` naming a real date and time, else NULL.  The result has
     no time zone, so no session setting can shift it."""
-    def part(pos: int, length: int) -> Column:
-        return F.substring(col, pos, length).cast("int")
-
-    return F.when(
-        col.rlike(TIMESTAMP_TEXT),
-        F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2),
-                                 part(12, 2), part(15, 2), part(18, 2)),
-    )
+    return F.when(col.rlike(TIMESTAMP_TEXT), col.try_cast("timestamp_ntz"))
 
 
 def leading_day(col: Column) -> Column:

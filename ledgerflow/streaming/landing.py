@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.operators.selection import desc, first_per_group
-from ledgerflow.plans.landing import HOLD_COLUMNS, LANDING_COLUMNS, accepted, route_landing
+from ledgerflow.plans.landing import HOLD_COLUMNS, LANDING_COLUMNS, accepted, route_landing, write_routed
 from ledgerflow.sources.files import attempt_folder, read_attempts
 from ledgerflow.sources.schemas import SALE_LANDING_RAW
 from ledgerflow.streaming.identity import stream_id
@@ -54,14 +54,8 @@ def start_routing_stream(spark: SparkSession, input_dir: str, accepted_dir: str,
     routed = route_landing(landing_stream(spark, input_dir, max_files_per_trigger))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            accepted(batch).select(*LANDING_COLUMNS).write.parquet(
-                batch_folder(spark, checkpoint_dir, accepted_dir, batch_id))
-            batch.where(F.col("Hold_Reason").isNotNull()).select(*HOLD_COLUMNS).write.parquet(
-                batch_folder(spark, checkpoint_dir, hold_dir, batch_id))
-        finally:
-            batch.unpersist()
+        write_routed(batch, batch_folder(spark, checkpoint_dir, accepted_dir, batch_id),
+                     batch_folder(spark, checkpoint_dir, hold_dir, batch_id))
 
     writer = routed.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
