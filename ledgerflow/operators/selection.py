@@ -59,22 +59,27 @@ def _reversed(col: Column, dtype: T.DataType) -> Column | None:
     return None
 
 
-def _sort_key(df: DataFrame, order: list[Order], maximise: bool) -> list[Column] | None:
-    """Fields whose struct order (ascending if not ``maximise``) is the wanted row order."""
+def _sort_key(df: DataFrame, order: list[Order], maximise: bool) -> tuple[list[Column], dict[str, str]] | None:
+    """Fields whose struct order (ascending if not ``maximise``) is the wanted row order, and the
+    names of the fields that hold a column as it is."""
     types = dict((f.name, f.dataType) for f in df.schema.fields)
-    fields = []
+    fields, unchanged = [], {}
     for i, o in enumerate(order):
         c = F.col(o.column)
-        # The NULL marker puts NULLs where wanted; struct comparison then sees NULLs only
-        # against NULLs.
+        # Struct comparison puts NULLs lowest.  Where that is not wanted, or the value is a
+        # changed one, a marker decides, and NULLs are only compared with NULLs.
         nulls_win = o.nulls_go_first
         marker = (c.isNull() if nulls_win else c.isNotNull()) if maximise else (
             c.isNotNull() if nulls_win else c.isNull())
         value = c if o.descending == maximise else _reversed(c, types[o.column])
         if value is None:
             return None
-        fields += [marker.alias(f"_n{i}"), value.alias(f"_v{i}")]
-    return fields
+        if o.descending != maximise or nulls_win == maximise:
+            fields.append(marker.alias(f"_n{i}"))
+        else:
+            unchanged[o.column] = f"_v{i}"
+        fields.append(value.alias(f"_v{i}"))
+    return fields, unchanged
 
 
 def first_per_group(df: DataFrame, keys: list[str], order: list[Order]) -> DataFrame:
@@ -83,21 +88,22 @@ def first_per_group(df: DataFrame, keys: list[str], order: list[Order]) -> DataF
     Rows that tie on every order column are broken by the remaining columns, so the result is
     deterministic.  The row is picked by ``min`` (or, when only that works for the column
     types, ``max``) of a struct; a ``row_number`` window is the fallback when neither works
-    (text ordered both ways).
+    (text ordered both ways).  A column that the sort key holds as it is is not carried twice.
     """
-    payload = [c for c in df.columns if c not in keys]
     for maximise in (False, True):
-        sort_key = _sort_key(df, order, maximise)
-        if sort_key is not None:
+        found = _sort_key(df, order, maximise)
+        if found is not None:
             break
     else:
         return _first_per_group_window(df, keys, order)
+    sort_key, unchanged = found
+    payload = [F.col(c) for c in df.columns if c not in keys and c not in unchanged]
     pick = F.max if maximise else F.min
     best = pick(F.struct(F.struct(*sort_key).alias("k"),
-                         F.struct(*[F.col(c) for c in payload]).alias("p"))).alias("_best")
+                         *([F.struct(*payload).alias("p")] if payload else []))).alias("_best")
     picked = df.groupBy(*keys).agg(best)
-    return picked.select(*[F.col(c) if c in keys else F.col(f"_best.p.{c}").alias(c)
-                           for c in df.columns])
+    place = {c: f"_best.k.{unchanged[c]}" if c in unchanged else f"_best.p.{c}" for c in df.columns}
+    return picked.select(*[F.col(c) if c in keys else F.col(place[c]).alias(c) for c in df.columns])
 
 
 def order_columns(order: list[Order]) -> list[Column]:

@@ -9,6 +9,7 @@ from ledgerflow.sources.schemas import ORDER_STATE, SALE_LANDING_RAW
 from ledgerflow.sources.snapshots import SnapshotStore
 from ledgerflow.streaming.landing import (read_daily_totals, read_routing_output,
                                           start_daily_totals_stream, start_routing_stream)
+from ledgerflow.streaming.latest_sales import read_latest_sales, start_latest_sales_stream
 from ledgerflow.streaming.orders import start_order_upsert_stream
 
 D = dt.date.fromisoformat
@@ -65,3 +66,24 @@ def test_landing_streams_match_batch_jobs(spark, tmp_path):
     assert rows(routed) == rows(landing.route_landing(raw))
     assert rows(read_daily_totals(spark, str(base / "totals"))) == rows(
         landing.landing_daily_currency_totals(raw))
+
+
+def test_latest_sales_state_is_on_disk_in_a_fixed_number_of_parts(spark, tmp_path):
+    landed = dt.datetime(2024, 6, 1, 12, 0, 0)
+    # Made-up landing records: s1 is corrected by the second file, s2 is sent again without change.
+    files = [
+        [("s1", "P1", "2", "V1", "2024-06-01 10:00:00", "10.5", "EUR", "f1", landed),
+         ("s2", "P1", "3", "V1", "2024-06-01 11:00:00", "1.0", None, "f1", landed)],
+        [("s1", "P1", "4", "V1", "2024-06-01 10:00:00", "21", "EUR", "f2", landed + dt.timedelta(days=90)),
+         ("s2", "P1", "3", "V1", "2024-06-01 11:00:00", "1.0", None, "f1", landed)],
+    ]
+    incoming, sales, ckpt = (str(tmp_path / n) for n in ("in", "sales", "ckpt"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    for f in files:
+        spark.createDataFrame(f, SALE_LANDING_RAW).coalesce(1).write.mode("append").parquet(incoming)
+        start_latest_sales_stream(spark, incoming, sales, ckpt, state_parts=3).awaitTermination()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    parts = [p for p in (tmp_path / "ckpt" / "state" / "0").iterdir() if p.name.isdigit()]
+    assert len(parts) == 3 and all(list(p.glob("*.changelog")) for p in parts)
+    raw = spark.createDataFrame([r for f in files for r in f], SALE_LANDING_RAW)
+    assert rows(read_latest_sales(spark, sales)) == rows(landing.landing_sale_latest_version(raw))
